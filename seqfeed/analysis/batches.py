@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from seqfeed.functions.masking import Masking
 from seqfeed.functions.scalars import expressions
-from seqfeed.functions.tokens import NO_LABEL, is_gene
+from seqfeed.functions.tokens import is_gene
 from seqfeed.operators.batching import Layout, assign_batches, assign_microbatches, with_width
-from seqfeed.operators.masking import mlm_labels
 from seqfeed.operators.ordering import train_test_split, with_positions
 from seqfeed.operators.running import Running, range_tiers, with_running
 from seqfeed.operators.samples import row_sizes, validate_samples
@@ -40,11 +39,16 @@ def feed_budget(
 
     Cells are validated, split and ordered as ``prepare_corpus`` does with the same seed.
     """
-    valid = validate_samples(cells, masking.vocab).where("reject_reason IS NULL")
-    sizes = mlm_labels(valid, masking).selectExpr(
-        "sample_id",
-        "size(input_ids) AS n_tokens",
-        f"size(array_remove(labels, {NO_LABEL})) AS n_targets",
+    sizes = (
+        validate_samples(cells, masking.vocab)
+        .where("reject_reason IS NULL")
+        .withColumn("key", masking.row_key("sample_id", "0"))
+        .selectExpr("sample_id", "key", "posexplode(input_ids) AS (index, id)")
+        .groupBy("sample_id")
+        .agg(
+            F.expr("count(*) AS n_tokens"),
+            F.count_if(masking.is_target("key", "index", "id")).alias("n_targets"),
+        )
     )
     return (
         assign_batches(train_test_split(materialize(sizes), test_size, masking.seed), layout)
@@ -187,13 +191,16 @@ def mask_coverage(rows: DataFrame, masking: Masking, epochs: int = 10) -> DataFr
 
 def profile_batch(batch: pa.Table) -> pa.Table:
     """Describe how much the rows of one batch have in common. Made for ``map_batches``."""
-    id_sets = [np.unique(row.values.to_numpy()) for row in batch["input_ids"]]
-    shared = (np.intersect1d(*pair, assume_unique=True) for pair in zip(id_sets, id_sets[1:]))
+    ids = batch["input_ids"].combine_chunks()
+    stride = batch.num_rows + 1
+    # Sorted by id and then row, two neighbouring rows that share an id are exactly 1 apart.
+    pairs = ids.flatten().to_numpy().astype(np.int64) * stride
+    pairs = np.sort(pairs + ids.value_parent_indices().to_numpy())
     profile = {
         "n_samples": batch.num_rows,
         "first_sample_id": batch["sample_id"][0].as_py(),
         "last_sample_id": batch["sample_id"][-1].as_py(),
-        "n_distinct_ids": len(np.unique(np.concatenate(id_sets))),
-        "neighbour_overlap": sum(map(len, shared)),
+        "n_distinct_ids": np.count_nonzero(np.diff(pairs // stride)) + min(1, len(pairs)),
+        "neighbour_overlap": np.count_nonzero(np.diff(pairs) == 1),
     }
     return pa.Table.from_pylist([profile])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqfeed.functions.scalars import expressions
+from seqfeed.functions.scalars import expressions, number_in
 from seqfeed.operators.joins import fits_broadcast, lookup
 from seqfeed.operators.running import Running, key_tiers, with_running
+from seqfeed.session import materialize
 
 # How the paths of checkpoint files end. The first group is the number of steps done.
 _FULL_FILE = r"/ep[0-9]+-ba([0-9]+)-rank0\.pt\z"
@@ -16,7 +17,7 @@ def resume_points(runs: DataFrame, listing: DataFrame, log: DataFrame) -> DataFr
     """Find each run's newest complete checkpoint, and the logged steps it would repeat."""
     small = fits_broadcast(runs)
     newest = (
-        _complete_checkpoints(_checkpoint_files(listing), runs, small)
+        _complete_checkpoints(runs, listing, small)
         .groupBy("run_id")
         .agg(
             *expressions(
@@ -43,10 +44,10 @@ def resume_points(runs: DataFrame, listing: DataFrame, log: DataFrame) -> DataFr
 
 def checkpoint_retention(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Mark the complete checkpoints that lie beyond a run's limit. Nothing is deleted."""
-    files = _checkpoint_files(listing)
+    complete = _complete_checkpoints(runs, listing, fits_broadcast(runs))
     return with_running(
-        _complete_checkpoints(files, runs, fits_broadcast(runs)),
-        key_tiers(files, "steps_done"),
+        complete,
+        key_tiers(complete, "steps_done"),
         Running("sum", "1", "n_older", overall="n_complete"),
         by=["run_id"],
     ).selectExpr(
@@ -58,26 +59,20 @@ def checkpoint_retention(runs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint_files(listing: DataFrame) -> DataFrame:
-    """Keep the files that belong to a checkpoint, and read their role off the path."""
-
-    def number(pattern: str, group: int) -> str:
-        return f"try_cast(regexp_extract(file_path, r'{pattern}', {group}) AS bigint)"
-
-    return listing.selectExpr(
-        "run_id",
-        "size_bytes",
-        f"coalesce({number(_FULL_FILE, 1)}, {number(_SHARDED_FILE, 1)}) AS steps_done",
-        f"{number(_SHARDED_FILE, 2)} AS device",
-        "endswith(file_path, '.pt') AS is_full",
-        "endswith(file_path, '.metadata') AS is_metadata",
-    ).where("steps_done IS NOT NULL")
-
-
-def _complete_checkpoints(files: DataFrame, runs: DataFrame, small: bool) -> DataFrame:
+def _complete_checkpoints(runs: DataFrame, listing: DataFrame, small: bool) -> DataFrame:
     """List the checkpoints that have their one file, or metadata and a piece from each device."""
+    is_full = F.expr("endswith(file_path, '.pt')")
+    roles = {
+        "is_full": is_full,
+        "is_metadata": F.expr("endswith(file_path, '.metadata')"),
+        "device": F.when(~is_full, number_in("file_path", _SHARDED_FILE, group=2)),
+        "steps_done": F.when(is_full, number_in("file_path", _FULL_FILE)).otherwise(
+            number_in("file_path", _SHARDED_FILE)
+        ),
+    }
     settings = runs.selectExpr("run_id", "world_size", "coalesce(checkpoints_to_keep, 1) AS keep")
-    return (
+    files = listing.withColumns(roles).where("steps_done IS NOT NULL")
+    return materialize(
         lookup(files, settings, "run_id", "steps_done", small, how="inner")
         .groupBy("run_id", "steps_done", "world_size", "keep")
         .agg(
@@ -86,7 +81,7 @@ def _complete_checkpoints(files: DataFrame, runs: DataFrame, small: bool) -> Dat
                 "sum(size_bytes) AS n_bytes",
                 "bool_or(size_bytes > 0 AND is_full) AS is_full",
                 "bool_or(size_bytes > 0 AND is_metadata) AS has_metadata",
-                "count(DISTINCT IF(size_bytes > 0 AND device < world_size, device, NULL)) AS pieces",
+                "count(DISTINCT IF(size_bytes > 0 AND device < world_size, device, NULL)) pieces",
             )
         )
         .where("is_full OR (has_metadata AND world_size >= 1 AND pieces = world_size)")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seqfeed.functions.scalars import expressions, finite, utc_date
 from seqfeed.operators.joins import fits_broadcast
+from seqfeed.operators.records import drop_copies
 from seqfeed.session import materialize
 from seqfeed.vocabulary import with_token_names
 
@@ -26,9 +27,31 @@ def is_usable() -> Column:
     return F.expr("label_id IS NOT NULL") & finite("label_logprob").isNotNull()
 
 
-def logprob_gap(first: str, second: str) -> Column:
-    """Return how far two log-probabilities differ; null unless both are finite."""
-    return F.abs(finite(first) - finite(second))
+def of_scorer(log: DataFrame, scorer: str) -> DataFrame:
+    """Keep the predictions of one scoring run."""
+    return log.where(log["scorer"] == scorer)
+
+
+def pair_predictions(first: DataFrame, second: DataFrame, *more: Column) -> DataFrame:
+    """Pair two logs by position. Works on tables or streams.
+
+    ``a`` and ``b`` hold each log's row, or null; ``top_changed`` and ``gap`` compare them, and
+    ``more`` are further aggregates. One aggregation both drops repeats and pairs the rows, where
+    a join would take three shuffles or, on streams, six state stores.
+    """
+    row = "struct(top_ids, label_logprob, scored_at) AS row"
+    both = first.selectExpr("*", row, "true AS is_first").unionByName(
+        second.selectExpr("*", row, "false AS is_first")
+    )
+    sides = expressions(
+        "first(IF(is_first, row, NULL), true) AS a", "first(IF(is_first, NULL, row), true) AS b"
+    )
+    return (
+        both.groupBy(*POSITION_KEY)
+        .agg(*sides, *more)
+        .selectExpr("*", "a.top_ids IS DISTINCT FROM b.top_ids AS top_changed")
+        .withColumn("gap", F.abs(finite("a.label_logprob") - finite("b.label_logprob")))
+    )
 
 
 def mlm_metrics(log: DataFrame) -> DataFrame:
@@ -54,11 +77,10 @@ def mlm_metrics(log: DataFrame) -> DataFrame:
 
 def daily_metrics(log: DataFrame) -> DataFrame:
     """Give each scorer's loss and accuracy per UTC day. Works on a table or a stream."""
+    dated = log.where(is_usable()).withColumn("scored_on", utc_date("scored_at"))
+    targets = dated.selectExpr("scorer", *POSITION_KEY, "scored_on", "label_logprob", _HIT)
     return (
-        log.where(is_usable())
-        .withColumn("scored_on", utc_date("scored_at"))
-        .selectExpr("scorer", *POSITION_KEY, "scored_on", "label_logprob", _HIT)
-        .dropDuplicates(["scorer", *POSITION_KEY])
+        drop_copies(targets, ["scorer", *POSITION_KEY])
         .groupBy("scorer", "scored_on")
         .agg(
             *expressions(
@@ -78,24 +100,12 @@ def compare_predictions(
     second: str = "registered",
     tolerance: float = DRIFT_TOLERANCE,
 ) -> DataFrame:
-    """Say for each position whether two scorers agree, and if not, how they differ.
-
-    One aggregation both drops repeats and pairs the scorers, where a join would need three.
-    """
-    scored = F.struct("top_ids", "label_logprob")
-    pairs = (
-        log.where(log["scorer"].isin(first, second))
-        .groupBy(*POSITION_KEY)
-        .agg(
-            F.first(F.when(log["scorer"] == first, scored), ignorenulls=True).alias("a"),
-            F.first(F.when(log["scorer"] == second, scored), ignorenulls=True).alias("b"),
-        )
-        .withColumn("gap", logprob_gap("a.label_logprob", "b.label_logprob"))
-    )
+    """Say for each position whether two scorers agree, and if not, how they differ."""
+    pairs = pair_predictions(of_scorer(log, first), of_scorer(log, second))
     status = (
         F.when(F.expr("b IS NULL"), f"only_{first}")
         .when(F.expr("a IS NULL"), f"only_{second}")
-        .when(F.expr("a.top_ids IS DISTINCT FROM b.top_ids"), "top_changed")
+        .when(F.col("top_changed"), "top_changed")
         .when(F.expr("gap IS NULL"), "unscored")
         .when(F.col("gap") > tolerance, "drift")
         .otherwise("same")
@@ -105,7 +115,7 @@ def compare_predictions(
 
 def gene_metrics(log: DataFrame, dictionary: DataFrame, scorer: str = "direct") -> DataFrame:
     """Show how well one scorer predicts each gene, and what it most often guesses instead."""
-    usable = log.where((log["scorer"] == scorer) & is_usable())
+    usable = of_scorer(log, scorer).where(is_usable())
     confusions = (
         _once(usable, "label_id", "label_logprob", "get(top_ids, 0) AS guess")
         .groupBy("label_id", "guess")

@@ -14,7 +14,7 @@ from seqfeed.functions.scalars import expressions, finite, quantile_rows, quanti
 from seqfeed.functions.schedules import duration_steps, schedule_factor
 from seqfeed.model.schedule import SCHEDULERS
 from seqfeed.operators.joins import fits_broadcast, lookup
-from seqfeed.operators.records import RECORD_KEY, latest_records
+from seqfeed.operators.records import RECORD_KEY, drop_copies, latest_records
 from seqfeed.operators.running import FAN_OUT, Running, key_tiers, with_running
 
 
@@ -260,9 +260,10 @@ def throughput_windows(log: DataFrame, length_s: int = 600, slide_s: int = 300)
     A step that another attempt logs again counts again, since the work was done.
     """
     window = F.window("logged_at", f"{length_s} seconds", f"{slide_s} seconds")
+    records = log.select(*RECORD_KEY, "logged_at", "n_samples", "n_tokens", "loss")
     return (
-        log.select(*RECORD_KEY, "logged_at", "n_samples", "n_tokens", finite("loss").alias("loss"))
-        .dropDuplicates(list(RECORD_KEY))
+        drop_copies(records, RECORD_KEY)
+        .withColumn("loss", finite("loss"))
         .groupBy("run_id", window["start"].alias("window_start"))
         .agg(
             *expressions(

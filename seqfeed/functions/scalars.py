@@ -15,6 +15,13 @@ def finite(value: str) -> Column:
     return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
+def number_in(text: str, pattern: str, kind: str = "bigint", group: int = 1) -> Column:
+    """Read a group of a regular expression as a number; null without a match or on overflow."""
+    # A failing try_cast raises and catches an exception, so non-matches are made null first.
+    matched = f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
+    return F.expr(f"try_cast({matched} AS {kind})")
+
+
 def utc_date(timestamp: str) -> Column:
     """Return the UTC date of an instant, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

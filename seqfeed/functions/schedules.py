@@ -6,20 +6,17 @@ Recorded settings are free text, so anything malformed gives null instead of an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seqfeed.functions.scalars import number_in
 from seqfeed.model.schedule import COUNT_PATTERN, FRACTION_PATTERN, LINEAR_DECAY_STEPS
 
 
 def duration_steps(duration: str, steps_per_epoch: str, total_steps: str = "NULL") -> Column:
     """Convert ``150ba`` (steps), ``10ep`` (epochs) or, given the total, ``0.06dur`` to steps."""
-
-    def number(pattern: str, unit: str, kind: str) -> str:
-        return rf"try_cast(regexp_extract({duration}, r'^({pattern}){unit}\z') AS {kind})"
-
-    return F.expr(
-        f"""coalesce(
-            {number(COUNT_PATTERN, "ba", "bigint")},
-            try_multiply({number(COUNT_PATTERN, "ep", "bigint")}, {steps_per_epoch}),
-            floor({number(FRACTION_PATTERN, "dur", "double")} * {total_steps}))"""
+    steps = number_in(duration, rf"^({COUNT_PATTERN})ba\z")
+    epochs = number_in(duration, rf"^({COUNT_PATTERN})ep\z")
+    fraction = number_in(duration, rf"^({FRACTION_PATTERN})dur\z", "double")
+    return F.coalesce(
+        steps, F.try_multiply(epochs, steps_per_epoch), F.floor(fraction * F.expr(total_steps))
     )
 
 

@@ -161,25 +161,18 @@ def pad_batches(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     return df.withColumns(padded)
 
 
-def collate_batches(masked: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Stack masked, unpadded rows into one row of rectangular matrices per batch."""
-    key = batch_key(masked)
-    width = F.col("width")
-
-    def matrix(name: str, line: Callable[[Column], Column]) -> Column:
-        return F.transform("lines", line).alias(name)
-
+def collate_batches(padded: DataFrame) -> DataFrame:
+    """Stack masked, padded rows into one row of rectangular matrices per batch, in slot order."""
+    key = batch_key(padded)
+    lines = "collect_list(struct(slot, sample_id, input_ids, attention_mask, labels))"
     return (
-        masked.groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(slot, sample_id, masked_ids, labels))) lines"))
-        .selectExpr("*", "array_max(transform(lines, line -> size(line.labels))) AS width")
-        .select(
+        padded.groupBy(*key)
+        .agg(F.expr(f"sort_array({lines}) AS lines"), F.expr("max(width) AS width"))
+        .selectExpr(
             *key,
-            F.expr("lines.sample_id AS sample_ids"),
-            width,
-            matrix("input_ids", lambda line: right_pad(line["masked_ids"], width, vocab.pad_id)),
-            matrix("attention_mask", lambda line: attention_mask(F.size(line["labels"]), width)),
-            matrix("labels", lambda line: right_pad(line["labels"], width, NO_LABEL)),
+            "lines.sample_id AS sample_ids",
+            "width",
+            *(f"lines.{name} AS {name}" for name in ("input_ids", "attention_mask", "labels")),
         )
     )
 

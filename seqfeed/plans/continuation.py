@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from seqfeed.model.architecture import Model
 from seqfeed.model.optimizer import Optimizer, TrainingState
+from seqfeed.model.schedule import to_steps
 from seqfeed.operators.gradients import loss_gradient
 from seqfeed.operators.requests import answerable_requests
 from seqfeed.operators.scoring import spread
@@ -23,16 +24,16 @@ def continue_training(
     model: Model,
     vocab: Vocabulary,
     output: str,
-    steps: int = 5,
+    duration: str = "5ba",
     optimizer: Optimizer = Optimizer(),
 ) -> DataFrame:
-    """Take ``steps`` full-batch steps at the peak rate, with fresh optimizer state.
+    """Take full-batch steps at the peak rate for ``duration``, with fresh optimizer state.
 
     Returns each step's ``n_targets``, ``loss`` and ``grad_norm``, measured before its update.
     A step is a pass over all the data, so each one is saved, and a rerun takes only the steps
     still missing. The result goes to ``<output>/model`` as the checkpoint ``ba<steps>``.
     """
-    spark = requests.sparkSession
+    spark, steps = requests.sparkSession, to_steps(duration, steps_per_epoch=1)
     store = CheckpointStore(spark, f"{output}/checkpoints")
     saved = store.latest(vocab)
     state = saved.state if saved else TrainingState.start(model)

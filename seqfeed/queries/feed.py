@@ -71,7 +71,8 @@ def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack each batch into the id, attention and label matrices that a trainer consumes."""
     rule = standard_masking(spark, data_dir)
     rows = batching.gather_batches(batching.assign_batches(positioned_rows(spark, data_dir)))
-    return batching.collate_batches(masking.mask_samples(rows, rule), rule.vocab)
+    masked = masking.as_model_inputs(masking.mask_samples(batching.with_width(rows), rule))
+    return batching.collate_batches(batching.pad_batches(masked, rule.vocab))
 
 
 def mask_coverage_epochs(spark: SparkSession, data_dir: str) -> DataFrame:

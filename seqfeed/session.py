@@ -7,12 +7,14 @@ import uuid
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from seqfeed.sources.storage import Storage
 
-_ARCHIVE_NAME = "seqfeed-package.zip"
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 _LOCAL_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -81,16 +83,15 @@ def task_count(spark: SparkSession) -> int:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
-        return
-    package = Path(__file__).parent
-    if not package.is_dir():  # Imported from an archive, which spark-submit has already shipped.
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package imported from an archive came through spark-submit, which has shipped it.
+    if context in _shipped_to or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Storage(spark, work_folder(spark, "package"))
-    folder.write_bytes(_ARCHIVE_NAME, content.getvalue())
-    context.addPyFile(folder.uri(_ARCHIVE_NAME))
+    folder, name = Storage(spark, shared_folder(spark)), f"seqfeed-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(folder.uri(name))
+    _shipped_to.add(context)

@@ -8,7 +8,7 @@ from pathlib import Path
 from typing import Any, get_args
 
 from seqfeed.model.optimizer import Optimizer
-from seqfeed.model.schedule import Schedule
+from seqfeed.model.schedule import Schedule, to_steps
 from seqfeed.operators.batching import Layout
 from seqfeed.sources.shards import SHARD_BYTES
 
@@ -83,6 +83,14 @@ class CheckpointSettings:
     autoresume: bool = True
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a folder is followed. Without an ``interval``, a job stops once it has caught up."""
+
+    files_per_trigger: int = 1000
+    interval: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings. ``pause_at`` ends an attempt early, as when its time on a cluster is up."""
@@ -92,7 +100,6 @@ class Settings:
     max_duration: str = "10ep"
     eval_interval: str | None = "5ep"
     pause_at: str | None = None
-    files_per_trigger: int = 1000
     paths: Paths = Paths()
     corpus: CorpusSettings = CorpusSettings()
     feed: FeedSettings = FeedSettings()
@@ -100,6 +107,12 @@ class Settings:
     optimizer: Optimizer = Optimizer()
     scheduler: Schedule = Schedule()
     checkpoints: CheckpointSettings = CheckpointSettings()
+    stream: StreamSettings = StreamSettings()
+
+    def __post_init__(self) -> None:
+        total = to_steps(self.max_duration, 1)
+        for duration in filter(None, (self.eval_interval, self.pause_at, self.checkpoints.interval)):
+            to_steps(duration, 1, total)
 
 
 # A quick run on 12 devices that never evaluates and saves a checkpoint piece per device.

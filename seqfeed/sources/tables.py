@@ -43,6 +43,14 @@ def read_as(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a token dictionary: a Parquet table, or a ``.json`` file that maps tokens to ids."""
+    if not path.endswith(".json"):
+        return read_as(spark, "token_dictionary", path)
+    entries = "explode(from_json(value, 'map<string, bigint>')) AS (token, token_id)"
+    return spark.read.text(path, wholetext=True).selectExpr(entries)
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 

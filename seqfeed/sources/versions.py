@@ -94,12 +94,15 @@ class VersionedTable:
         return self._folder.latest() is not None
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store ``rows``. A micro-batch that a restarted stream offers again is skipped."""
+        """Store ``rows``. A micro-batch that a restarted stream offers again is not stored."""
         latest = self._folder.latest()
         last_batch = latest.details["batch_id"] if latest else -1
-        if batch_id is None or batch_id > last_batch:
-            batch_id = last_batch if batch_id is None else batch_id
-            self._publish(rows, latest, keys=self._keys, batch_id=batch_id, whole=False)
+        if batch_id is not None and batch_id <= last_batch:
+            # It still has to be computed, because that is what commits the stream's state.
+            rows.write.save(format="noop", mode="append")
+            return
+        batch_id = last_batch if batch_id is None else batch_id
+        self._publish(rows, latest, keys=self._keys, batch_id=batch_id, whole=False)
 
     def compact(self) -> None:
         """Rewrite the table as one version, after which readers skip all earlier ones."""

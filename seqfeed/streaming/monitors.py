@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seqfeed.analysis.predictions import DRIFT_TOLERANCE, POSITION_KEY, daily_metrics, logprob_gap
+from seqfeed.analysis.predictions import (
+    DRIFT_TOLERANCE,
+    POSITION_KEY,
+    daily_metrics,
+    pair_predictions,
+)
 from seqfeed.analysis.runs import run_progress, throughput_windows
-from seqfeed.streaming.files import append_rows, upsert_rows
+from seqfeed.streaming.files import upsert_rows
 
 
 def stream_run_progress(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -37,21 +42,22 @@ def stream_compare_predictions(
     interval: str | None = None,
     tolerance: float = DRIFT_TOLERANCE,
 ) -> StreamingQuery:
-    """Pair two prediction streams by position, and append an alert wherever they disagree.
+    """Pair two prediction streams by position, and add an alert wherever they disagree.
 
-    Repeats are dropped before the join, so a position gives one pair however often it comes.
+    An alert is written in the micro-batch that completes its pair, and not again for repeats.
     """
-
-    def side(log: DataFrame, name: str) -> DataFrame:
-        logged = log.selectExpr(*POSITION_KEY, f"struct(top_ids, label_logprob, scored_at) {name}")
-        return logged.dropDuplicates(list(POSITION_KEY))
-
-    pairs = side(first, "a").join(side(second, "b"), list(POSITION_KEY))
-    compared = pairs.select(
-        *POSITION_KEY,
-        F.expr("a.top_ids IS DISTINCT FROM b.top_ids AS top_changed"),
-        logprob_gap("a.label_logprob", "b.label_logprob").alias("gap"),
-        F.expr("greatest(a.scored_at, b.scored_at) AS paired_at"),
+    # In a stream this is the time of the micro-batch, which a replay after a failure keeps.
+    stamped = (log.selectExpr("*", "current_timestamp() AS seen") for log in (first, second))
+    just_completed = F.expr(
+        """max(seen) = greatest(min(IF(is_first, seen, NULL)), min(IF(is_first, NULL, seen)))
+        AS just_completed"""
+    )
+    alerts = (
+        pair_predictions(*stamped, just_completed)
+        .where("a IS NOT NULL AND b IS NOT NULL AND just_completed")
+        .where(F.col("top_changed") | (F.col("gap") > tolerance))
+        .selectExpr(
+            *POSITION_KEY, "top_changed", "gap", "greatest(a.scored_at, b.scored_at) AS paired_at"
+        )
     )
-    alerts = compared.where(F.col("top_changed") | (F.col("gap") > tolerance))
-    return append_rows(alerts, output, interval)
+    return upsert_rows(alerts, output, interval, POSITION_KEY)

@@ -10,6 +10,7 @@ from seqfeed.functions.scalars import expressions
 from seqfeed.functions.tokens import count_of
 from seqfeed.model.architecture import Model
 from seqfeed.operators.masking import mask_samples
+from seqfeed.operators.records import drop_copies
 from seqfeed.operators.requests import is_well_formed
 from seqfeed.operators.samples import validate_samples
 from seqfeed.operators.scoring import array_mean, with_predictions
@@ -41,7 +42,7 @@ def stream_score_requests(
     Malformed requests do not stop the stream. They are quarantined in the table's partition
     ``status=rejected``, where ``rejected_request`` keeps what was sent.
     """
-    checked = requests.dropDuplicates(["request_id"]).withColumn("fit", is_well_formed(vocab))
+    checked = drop_copies(requests, ["request_id"]).withColumn("fit", is_well_formed(vocab))
     answers = with_predictions(checked, model, labels=F.expr("IF(fit, labels, NULL)")).select(
         "request_id",
         F.expr("IF(fit, 'scored', 'rejected') AS status"),
