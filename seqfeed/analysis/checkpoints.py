@@ -81,7 +81,8 @@ def _complete_checkpoints(runs: DataFrame, listing: DataFrame, small: bool) -> D
                 "sum(size_bytes) AS n_bytes",
                 "bool_or(size_bytes > 0 AND is_full) AS is_full",
                 "bool_or(size_bytes > 0 AND is_metadata) AS has_metadata",
-                "count(DISTINCT IF(size_bytes > 0 AND device < world_size, device, NULL)) pieces",
+                """count(DISTINCT IF(size_bytes > 0 AND device < world_size, device, NULL))
+                AS pieces""",
             )
         )
         .where("is_full OR (has_metadata AND world_size >= 1 AND pieces = world_size)")

@@ -116,9 +116,11 @@ def distinct_genes(cells: DataFrame, vocab: Vocabulary) -> DataFrame:
             )
         )
     )
+    no_cells = cells.sparkSession.sql("SELECT 'all' AS scope, 0L AS cells")
     return (
         words.groupingSets([["study_id", "word"], ["word"]], "study_id", "word")
         .agg(*expressions(_SCOPE, "bit_count(bit_or(bits)) AS genes", "sum(cells) AS cells"))
+        .unionByName(no_cells, allowMissingColumns=True)
         .groupBy("scope", "study_id")
         .agg(*expressions("sum(cells) AS n_samples", "coalesce(sum(genes), 0) AS n_genes"))
     )
@@ -126,19 +128,23 @@ def distinct_genes(cells: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def audit_shards(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Count each shard's unusable and lost rows. A row counts under every fault it has."""
-    return rows.groupBy("split", "shard").agg(
-        *expressions(
-            "count(*) AS n_samples",
-            "count_if(size(input_ids) = 0) AS n_empty",
-            f"count_if(size(input_ids) > {MAX_LENGTH}) AS n_too_long",
-        ),
-        F.count_if(has_unknown_id("input_ids", vocab)).alias("n_unknown"),
-        *expressions(
-            f"""count_if(array_contains(input_ids, {vocab.pad_id})
-                OR array_contains(input_ids, {vocab.mask_id})) AS n_special""",
-            "count_if(length != size(input_ids)) AS n_wrong_length",
-            "greatest(0, max(shard_row) + 1L) - count_if(shard_row >= 0) AS n_lost",
-        ),
+    faults = {
+        "n_empty": F.expr("size(input_ids) = 0"),
+        "n_too_long": F.expr(f"size(input_ids) > {MAX_LENGTH}"),
+        "n_unknown": has_unknown_id("input_ids", vocab),
+        "n_special": F.array_contains("input_ids", vocab.pad_id)
+        | F.array_contains("input_ids", vocab.mask_id),
+        "n_wrong_length": F.expr("length != size(input_ids)"),
+    }
+    # Row numbers are gathered in 64-bit words, which counts the distinct ones with little shuffle.
+    words = rows.groupBy("split", "shard", F.expr("shiftright(shard_row, 6) AS word")).agg(
+        *expressions("count(*) AS n_samples", "max(shard_row) AS last"),
+        F.expr("bit_or(shiftleft(1L, pmod(shard_row, 64))) AS bits"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+    )
+    return words.groupBy("split", "shard").agg(
+        *expressions(*(f"sum({name}) AS {name}" for name in ("n_samples", *faults))),
+        F.expr("greatest(0, max(last) + 1L) - sum(IF(word >= 0, bit_count(bits), 0)) AS n_lost"),
     )
 
 

@@ -174,11 +174,13 @@ def prediction_calibration(log: DataFrame) -> DataFrame:
     """Set a scorer's confidence in its best guess against its accuracy, in ten bands."""
     confident = log.withColumn("confidence", F.exp(finite("get(top_logprobs, 0)")))
     return (
-        _once(confident.where("label_id IS NOT NULL AND confidence IS NOT NULL"), "confidence", _HIT)
+        _once(confident.dropna(subset=["label_id", "confidence"]), "confidence", _HIT)
         .groupBy("scorer", F.expr("int(least(9, 10 * confidence)) AS band"))
         .agg(
             *expressions(
-                "count(*) AS n_targets", "avg(confidence) AS mean_confidence", "avg(hit) AS accuracy"
+                "count(*) AS n_targets",
+                "avg(confidence) AS mean_confidence",
+                "avg(hit) AS accuracy",
             )
         )
         .selectExpr("*", "n_targets / sum(n_targets) OVER (PARTITION BY scorer) AS target_share")
@@ -188,6 +190,7 @@ def prediction_calibration(log: DataFrame) -> DataFrame:
 def hardest_samples(log: DataFrame, rows: DataFrame, count: int = 20) -> DataFrame:
     """List each scorer's ``count`` samples of highest loss, with their place in the shards."""
     # Spark applies the rank filter in every task first, so a scorer's window stays short.
+    place = "row_number() OVER (PARTITION BY scorer ORDER BY loss DESC, sample_id)"
     hardest = materialize(
         _once(log.where(is_usable()), "label_logprob")
         .groupBy("scorer", "sample_id")
@@ -198,9 +201,9 @@ def hardest_samples(log: DataFrame, rows: DataFrame, count: int = 20) -> DataFra
                 "min_by(token_pos, struct(label_logprob, token_pos)) AS worst_pos",
             )
         )
-        .selectExpr("*", "row_number() OVER (PARTITION BY scorer ORDER BY loss DESC, sample_id) n")
-        .where(f"n <= {count}")
-        .drop("n")
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place <= {count}")
+        .drop("place")
     )
     places = rows.select("sample_id", "shard", "shard_row")
     if fits_broadcast(hardest):

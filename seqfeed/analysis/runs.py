@@ -53,7 +53,9 @@ def rolling_throughput(
     numbered = with_running(
         records, key_tiers(log, "step"), Running("sum", "1", "number"), by=["run_id"]
     )
+    stretches = f"sequence(number DIV {length}, (number + {reach}) DIV {length})"
     in_stretch = "OVER (PARTITION BY run_id, stretch ORDER BY number)"
+    so_far = "OVER (PARTITION BY run_id, stretch ORDER BY number ROWS UNBOUNDED PRECEDING)"
     spans = ", ".join(
         f"""struct({size} AS window_size,
             elapsed_s - lag(elapsed_s, {size}) {in_stretch} AS seconds,
@@ -62,10 +64,8 @@ def rolling_throughput(
         for size in windows
     )
     spanned = (
-        numbered.selectExpr(
-            "*", f"explode(sequence(number DIV {length}, (number + {reach}) DIV {length})) stretch"
-        )
-        .selectExpr("*", f"sum(n_samples) {in_stretch} samples", f"sum(n_tokens) {in_stretch} tokens")
+        numbered.selectExpr("*", f"explode({stretches}) AS stretch")
+        .selectExpr("*", f"sum(n_samples) {so_far} AS samples", f"sum(n_tokens) {so_far} AS tokens")
         .selectExpr("run_id", "step", "number", "stretch", f"array({spans}) AS spans")
         .where(f"stretch = number DIV {length}")
     )
@@ -90,7 +90,9 @@ def rolling_throughput(
 
 def remaining_time(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Estimate at every step how long the run still needs, from its pace since its first step."""
-    log = log.select(*RECORD_KEY, "elapsed_s")
+    # The join would add this filter to one of the two uses of the records. With it on both,
+    # they share their shuffle.
+    log = log.where("run_id IS NOT NULL").select(*RECORD_KEY, "elapsed_s")
     lengths = runs.select(
         "run_id", duration_steps("max_duration", "batches_per_epoch").alias("total_steps")
     )
@@ -221,19 +223,20 @@ def step_time_quantiles(
         log.selectExpr(*RECORD_KEY, "elapsed_s", "explode(array(0, 1)) AS ahead")
         .groupBy("run_id", "attempt", F.expr("step + ahead AS step"))
         .agg(
-            F.expr(
-                "max(IF(ahead = 0, elapsed_s, NULL)) - max(IF(ahead = 1, elapsed_s, NULL)) seconds"
-            )
+            F.expr("max(IF(ahead = 1, elapsed_s, NULL)) AS began"),
+            F.expr("max(IF(ahead = 0, elapsed_s, NULL)) AS ended"),
         )
+        .selectExpr("run_id", "step", "ended - began AS seconds")
         .where("seconds > 0")
     )
-    layouts = runs.select("run_id", "world_size", "train_batch_size").dropna()
+    layout = ("world_size", "train_batch_size")
+    layouts = runs.select("run_id", *layout).dropna()
     return (
         lookup(durations, layouts, "run_id", "step", small=fits_broadcast(runs), how="inner")
-        .groupBy("world_size", "train_batch_size")
+        .groupBy(*layout)
         .agg(F.expr("count(*) AS n_steps"), quantile_sketch("seconds", percents))
         .select("*", quantile_rows(percents))
-        .selectExpr("world_size", "train_batch_size", "percent", "n_steps", "quantile approx_seconds")
+        .selectExpr(*layout, "percent", "n_steps", "quantile AS approx_seconds")
     )
 
 
@@ -243,11 +246,12 @@ def run_progress(log: DataFrame) -> DataFrame:
     Every measure is a maximum or a minimum, so repeats and arrival order cannot change it and a
     stream needs only one row of state per run.
     """
-    current = "max(struct(attempt, step, epoch, logged_at, loss, lr)) AS current"
     return (
         log.groupBy("run_id")
         .agg(
-            *expressions(current, "max(step) furthest_step", "max(memory_bytes) peak_memory_bytes"),
+            F.expr("max(struct(attempt, step, epoch, logged_at, loss, lr)) AS current"),
+            F.expr("max(step) AS furthest_step"),
+            F.expr("max(memory_bytes) AS peak_memory_bytes"),
             F.min(finite("loss")).alias("best_loss"),
         )
         .selectExpr("run_id", "current.*", "furthest_step", "peak_memory_bytes", "best_loss")

@@ -23,9 +23,10 @@ def duration_steps(duration: str, steps_per_epoch: str, total_steps: str = "NULL
 def schedule_factor(scheduler: str, step: str, warmup: str, total: str, alpha_f: str) -> Column:
     """Return the share of the peak learning rate that a schedule prescribes at ``step``."""
     progress = f"least(1D, ({step} - {warmup}) / ({total} - {warmup}))"
+    cosine = f"(1 + cos(pi() * {progress})) / 2"
     after_warmup = f"""CASE {scheduler}
         WHEN 'constant_with_warmup' THEN 1D
-        WHEN 'cosine_with_warmup' THEN {alpha_f} + (1 - {alpha_f}) * (1 + cos(pi() * {progress})) / 2
+        WHEN 'cosine_with_warmup' THEN {alpha_f} + (1 - {alpha_f}) * {cosine}
         WHEN 'linear_decay_with_warmup' THEN 1 + ({alpha_f} - 1) * {progress}
     END"""
     return F.expr(

@@ -15,9 +15,11 @@ TOKEN_BYTES = 4
 
 def has_null(ids: str) -> Column:
     """Tell whether the array is null or holds a null."""
-    # The search for a value that no id has is undecided exactly when there is a null. Unlike
-    # exists(), it takes no lambda and so stays in generated code.
-    return F.expr(f"array_contains({ids}, {-(2**63)}L) IS NULL")
+    # The search for an absent value is undecided exactly when there is a null. Unlike exists(), it
+    # stays in generated code. The second search copies the array, but only dirty rows reach it.
+    return F.expr(
+        f"array_contains({ids}, -1) IS NOT FALSE AND array_contains({ids}, {-(2**63)}L) IS NULL"
+    )
 
 
 def has_unknown_id(ids: str, vocab: Vocabulary) -> Column:

@@ -49,7 +49,8 @@ class Baseline:
         n_tokens = sum(total for total, _ in bands)
         overall = f"({' + '.join(f'n{b}' for b in _BANDS)} + 1) / {n_tokens + vocab.size}"
         shares = ", ".join(
-            f"(n{b} + {kinds} * overall) / {total + kinds}" for b, (total, kinds) in enumerate(bands)
+            f"(n{b} + {kinds} * overall) / {total + kinds}"
+            for b, (total, kinds) in enumerate(bands)
         )
         priors = counts.selectExpr("*", f"{overall} AS overall")
         return cls(priors.selectExpr("token_id", f"array({shares}) AS shares"), vocab)

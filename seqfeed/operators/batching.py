@@ -140,7 +140,8 @@ def gather_batches(df: DataFrame) -> DataFrame:
 def with_width(df: DataFrame) -> DataFrame:
     """Add ``width``, the size of the longest row in the batch. ``row_sizes`` are enough."""
     size = "size(input_ids)" if "input_ids" in df.columns else "n_tokens"
-    return df.selectExpr("*", f"max({size}) OVER (PARTITION BY {', '.join(batch_key(df))}) AS width")
+    batch = ", ".join(batch_key(df))
+    return df.selectExpr("*", f"max({size}) OVER (PARTITION BY {batch}) AS width")
 
 
 def pad_batches(df: DataFrame, vocab: Vocabulary) -> DataFrame:

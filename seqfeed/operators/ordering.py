@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seqfeed.operators.running import FAN_OUT, Running, key_tiers, with_running
 from seqfeed.session import task_count
 
-SPLITS = ("train", "test")
-
 _READING_ORDER = ("shard", "shard_row", "sample_id")
 _MAX_TOP_ROWS = 10_000
 

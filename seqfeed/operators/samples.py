@@ -11,11 +11,10 @@ def conform_samples(df: DataFrame, key: str = "sample_id") -> DataFrame:
 
     A missing length becomes the number of ids. A wrong one stays, for validation to find.
     """
-    declared = "bigint(length)" if "length" in df.columns else "bigint(NULL)"
     return df.selectExpr(
         f"bigint({key}) AS {key}",
         "CAST(input_ids AS array<int>) AS input_ids",
-        f"coalesce({declared}, array_size(input_ids)) AS length",
+        f"coalesce({declared_length(df)}, array_size(input_ids)) AS length",
     )
 
 
@@ -26,7 +25,8 @@ def row_sizes(df: DataFrame) -> DataFrame:
 
 def validate_samples(df: DataFrame, vocab: Vocabulary, max_length: int = MAX_LENGTH) -> DataFrame:
     """Add ``reject_reason``, which is null for a valid cell. Nothing is repaired or cut."""
-    return df.withColumn("reject_reason", reject_reason("input_ids", vocab, "length", max_length))
+    reason = reject_reason("input_ids", vocab, declared_length(df), max_length)
+    return df.withColumn("reject_reason", reason)
 
 
 def usable_samples(df: DataFrame, vocab: Vocabulary, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -38,3 +38,8 @@ def unusable_samples(df: DataFrame, vocab: Vocabulary, max_length: int = MAX_LEN
     """Return the rows that ``usable_samples`` sets aside, with their ``reject_reason``."""
     reason = reject_reason("input_ids", vocab, max_length=max_length)
     return df.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL")
+
+
+def declared_length(df: DataFrame) -> str:
+    """Return SQL for the length that a row declares; null in a table that declares none."""
+    return "bigint(length)" if "length" in df.columns else "bigint(NULL)"

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seqfeed.operators.ordering import shuffle_tiers, train_test_split
-from seqfeed.operators.samples import conform_samples, validate_samples
+from seqfeed.operators.samples import conform_samples, declared_length, validate_samples
 from seqfeed.session import materialize
 from seqfeed.settings import CorpusSettings
 from seqfeed.sources.arrow_dataset import read_arrow_dataset
 from seqfeed.sources.shards import fill_dataset, finished_path, new_dataset, read_shards
 from seqfeed.vocabulary import Vocabulary
 
-_QUARANTINE_SCHEMA = "sample_id bigint, input_ids array<int>, length bigint, reject_reason string"
+_QUARANTINE_SCHEMA = (
+    "sample_id bigint, input_ids array<bigint>, length bigint, reject_reason string"
+)
 
 
 def prepare_corpus(
@@ -45,19 +47,24 @@ def prepare_cells(
     A finished ``output`` is refused. After a stop, simply run the job again.
     """
     spark = cells.sparkSession
-    checked = validate_samples(conform_samples(cells), vocab)
+    # Validating before the ids are retyped keeps the cast out of every test in the filter.
+    checked = validate_samples(cells, vocab)
     valid = "reject_reason IS NULL"
     with new_dataset(spark, output) as dataset:
         ledger = materialize(
             checked.selectExpr(
-                "sample_id", f"IF({valid}, NULL, input_ids) AS input_ids", "length", "reject_reason"
+                "bigint(sample_id) AS sample_id",
+                f"CAST(IF({valid}, NULL, input_ids) AS array<bigint>) AS input_ids",
+                "array_size(input_ids) AS n_tokens",
+                f"{declared_length(cells)} AS length",
+                "reject_reason",
             )
         )
-        sizes = ledger.where(valid).selectExpr("sample_id", "length AS n_tokens")
-        sizes = train_test_split(sizes, settings.test_size, seed).drop("pos", "split_rows")
+        sizes = train_test_split(ledger.where(valid), settings.test_size, seed)
+        sizes = sizes.select("sample_id", "split", "n_tokens")
         ledger.where(f"NOT {valid}").write.parquet(f"{dataset.path}/quarantine", compression="zstd")
-        tiers = shuffle_tiers(spark, seed)
-        fill_dataset(dataset, checked.where(valid), sizes, tiers, settings.shard_bytes)
+        samples = conform_samples(checked.where(valid))
+        fill_dataset(dataset, samples, sizes, shuffle_tiers(spark, seed), settings.shard_bytes)
     return read_shards(spark, output)
 
 

@@ -1,0 +1,84 @@
+"""The train rows, arranged so that fetching a step costs the same in a corpus of any size.
+
+They are written once to the shared folder, in legs of consecutive steps. Training reads, masks
+and caches one leg at a time; what a lost executor held is rebuilt from that table.
+"""
+
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from seqfeed.functions.masking import Masking
+from seqfeed.operators.masking import as_model_inputs, mask_samples
+from seqfeed.operators.ordering import with_positions
+from seqfeed.operators.samples import usable_samples
+from seqfeed.session import shared_folder
+from seqfeed.settings import FeedSettings
+from seqfeed.sources.storage import Storage
+
+_STEPS_PER_LEG = 64
+_SCHEMA = "step bigint, task int, sample_id bigint, input_ids array<int>"
+
+
+class TrainingSteps:
+    """The usable train rows, cut into steps of ``tasks`` partitions. Close it when done."""
+
+    def __init__(self, rows: DataFrame, masking: Masking, feed: FeedSettings, tasks: int):
+        self._spark = rows.sparkSession
+        self._masking = masking
+        self._tasks = tasks
+        self._shared = Storage(self._spark, shared_folder(self._spark))
+        self._table = f"training-steps-{uuid.uuid4().hex}"
+
+        layout, max_rows = feed.layout("train"), feed.max_rows("train")
+        train = with_positions(usable_samples(rows.where("split = 'train'"), masking.vocab))
+        if max_rows is not None:
+            train = train.where(f"pos < {max_rows}")
+        dealt = _deal_by_length(train, layout.step_rows, tasks)
+        dealt.write.parquet(self._shared.uri(self._table), partitionBy="leg", compression="zstd")
+        self.per_epoch = layout.steps(self._read(self._table).count())
+
+    def between(self, start: int, stop: int) -> Iterator[DataFrame]:
+        """Yield the masked rows of each step of the run from ``start`` up to ``stop``."""
+        while start < stop:
+            epoch, first = divmod(start, self.per_epoch)
+            leg = first // _STEPS_PER_LEG
+            end = min((leg + 1) * _STEPS_PER_LEG, self.per_epoch, first + stop - start)
+            cached = self._masked_leg(leg, epoch).persist()
+            try:
+                for step in range(first, end):
+                    yield cached.where(f"step = {step}")
+            finally:
+                cached.unpersist()
+            start += end - first
+
+    def close(self) -> None:
+        self._shared.remove(self._table)
+
+    def _masked_leg(self, leg: int, epoch: int) -> DataFrame:
+        rows = self._read(f"{self._table}/leg={leg}").repartitionById(self._tasks, "task")
+        rows = rows.sortWithinPartitions("step", "sample_id").selectExpr("*", f"{epoch} AS epoch")
+        masked = as_model_inputs(mask_samples(rows, self._masking))
+        return masked.selectExpr("*", "xxhash64(epoch, sample_id) AS draw_key")
+
+    def _read(self, name: str) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(self._shared.uri(name))
+
+
+def _deal_by_length(train: DataFrame, step_rows: int, tasks: int) -> DataFrame:
+    """Deal each step's rows to the tasks, longest first and back and forth.
+
+    The step's gradient is a sum, so the deal does not change it; but no task ends up with all
+    the long rows and keeps the others waiting.
+    """
+    turns = 2 * tasks
+    by_length = "PARTITION BY leg, step ORDER BY size(input_ids) DESC, pos"
+    return (
+        train.selectExpr("*", f"pos DIV {step_rows} AS step")
+        .selectExpr("*", f"step DIV {_STEPS_PER_LEG} AS leg")
+        .repartition("leg")
+        .selectExpr("*", f"(row_number() OVER ({by_length}) - 1) % {turns} AS turn")
+        .selectExpr("*", f"least(turn, {turns - 1} - turn) AS task")
+        .select("leg", "step", "task", "sample_id", "input_ids")
+    )

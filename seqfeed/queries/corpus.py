@@ -117,7 +117,8 @@ SELECT split, shard, count(*) AS n_samples,
        count(*) FILTER (len(input_ids) > 2048) AS n_too_long,
        count(*) FILTER (list_min(input_ids) < 0
                         OR list_max(input_ids) >= (SELECT vocab_size FROM vocab)) AS n_unknown,
-       count(*) FILTER (list_has_any(input_ids, (SELECT [pad_id, mask_id] FROM vocab))) AS n_special,
+       count(*) FILTER (list_has_any(input_ids, (SELECT [pad_id, mask_id] FROM vocab)))
+           AS n_special,
        count(*) FILTER (length != len(input_ids)) AS n_wrong_length,
        max(shard_row)::BIGINT + 1 - count(DISTINCT shard_row) AS n_lost
 FROM shard_rows GROUP BY split, shard

@@ -55,7 +55,9 @@ def mlm_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         corrupted.selectExpr("sample_id", "posexplode_outer(arrays_zip(labels, masked_ids))")
         .where(f"col.labels != {NO_LABEL}")
-        .selectExpr("sample_id", "pos token_pos", "col.labels label_id", "col.masked_ids shown_id")
+        .selectExpr(
+            "sample_id", "pos AS token_pos", "col.labels AS label_id", "col.masked_ids AS shown_id"
+        )
     )
 
 

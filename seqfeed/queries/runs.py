@@ -19,7 +19,8 @@ _LENGTHS_CTE = """lengths AS (
 
 _COMPLETE_CTE = r"""files AS (
     SELECT run_id, size_bytes, world_size, checkpoints_to_keep,
-           regexp_extract(file_path, 'ba([0-9]+)-(rank0\.pt|shards/[^/]*)$', 1)::BIGINT AS steps_done,
+           regexp_extract(file_path, 'ba([0-9]+)-(rank0\.pt|shards/[^/]*)$', 1)::BIGINT
+               AS steps_done,
            try_cast(regexp_extract(file_path, '__([0-9]+)_0\.distcp$', 1) AS BIGINT) AS device,
            file_path LIKE '%.pt' AS is_full, file_path LIKE '%.metadata' AS is_metadata
     FROM checkpoint_files JOIN train_runs USING (run_id)

@@ -1,5 +1,7 @@
 """Queries that run saved checkpoints over the test split or over clients' requests."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     masking = standard_masking(spark, data_dir)
     models = load_full_checkpoints(read_table(spark, data_dir, "full_weights"), masking.vocab)
     measures = infer.evaluate_model(stored_rows(spark, data_dir, "test"), models, masking)
-    return measures.selectExpr("model_name AS checkpoint_name", "* EXCEPT (model_name, top5_accuracy)")
+    return measures.drop("top5_accuracy")
 
 
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +104,12 @@ def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scoring.spread(answerable(spark, data_dir, vocab), "request_id")
     full = load_full_checkpoints(read_table(spark, data_dir, "full_weights"), vocab)
     sharded = load_sharded_checkpoint(read_table(spark, data_dir, "sharded_weights"), vocab)
-    columns = ("model_name AS checkpoint_name", "* EXCEPT (model_name, n_samples, n_tokens)")
-    full_measures = scoring.measure_models(rows, full).selectExpr("'full' AS kind", *columns)
-    sharded_measures = scoring.measure_models(rows, [("sharded", sharded)])
-    return full_measures.union(sharded_measures.selectExpr("'sharded' AS kind", *columns))
+
+    def measured(kind: str, models: Iterable[tuple[str, Model]]) -> DataFrame:
+        measures = scoring.measure_models(rows, models).drop("n_samples", "n_tokens")
+        return measures.select(F.lit(kind).alias("kind"), "*")
+
+    return measured("full", full).union(measured("sharded", [("sharded", sharded)]))
 
 
 def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

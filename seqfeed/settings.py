@@ -8,7 +8,7 @@ from pathlib import Path
 from typing import Any, get_args
 
 from seqfeed.model.optimizer import Optimizer
-from seqfeed.model.schedule import Schedule, to_steps
+from seqfeed.model.schedule import Clock, Schedule
 from seqfeed.operators.batching import Layout
 from seqfeed.sources.shards import SHARD_BYTES
 
@@ -110,9 +110,10 @@ class Settings:
     stream: StreamSettings = StreamSettings()
 
     def __post_init__(self) -> None:
-        total = to_steps(self.max_duration, 1)
-        for duration in filter(None, (self.eval_interval, self.pause_at, self.checkpoints.interval)):
-            to_steps(duration, 1, total)
+        clock = Clock.of(self.max_duration, per_epoch=1)
+        for duration in (self.eval_interval, self.pause_at, self.checkpoints.interval):
+            if duration is not None:
+                clock.steps(duration)  # Raises now, rather than hours into a run.
 
 
 # A quick run on 12 devices that never evaluates and saves a checkpoint piece per device.

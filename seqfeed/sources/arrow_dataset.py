@@ -133,8 +133,8 @@ def _split_files(spark: SparkSession, uris: list[str], task_bytes: int) -> DataF
         )
     )
     # One row per entry of the folder's own file list, which is already in memory.
-    totals = ranges.groupBy("file_no").agg(*expressions("count(*) parts", "sum(n_rows) n_rows"))
-    totals = totals.toArrow().sort_by("file_no")
+    sizes = expressions("count(*) AS parts", "sum(n_rows) AS n_rows")
+    totals = ranges.groupBy("file_no").agg(*sizes).toArrow().sort_by("file_no")
     parts, n_rows = totals["parts"].to_numpy(), totals["n_rows"].to_numpy()
     offsets = pa.table(
         {

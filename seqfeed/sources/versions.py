@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from seqfeed.sources.storage import Storage
 _MARKER = "_finished.json"
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
 _VERSION_COLUMN = "_version"
+_COMPACT_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class VersionedTable:
     """A Parquet table that takes all-or-nothing appends or, given ``keys``, upserts.
 
     A write stores only the changed rows, so it costs the same however large the table is.
-    Readers take each key's row from the newest version that has one.
+    Readers take each key's row from the newest version that has one. To keep that cheap, a keyed
+    table is compacted now and then; superseded versions stay on disk for readers in progress.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
@@ -91,24 +94,24 @@ class VersionedTable:
         self._keys = list(keys)
 
     def exists(self) -> bool:
-        return self._folder.latest() is not None
+        return self._latest is not None
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows``. A micro-batch that a restarted stream offers again is not stored."""
-        latest = self._folder.latest()
-        last_batch = latest.details["batch_id"] if latest else -1
+        last_batch = self._latest.details["batch_id"] if self._latest else -1
         if batch_id is not None and batch_id <= last_batch:
             # It still has to be computed, because that is what commits the stream's state.
             rows.write.save(format="noop", mode="append")
             return
         batch_id = last_batch if batch_id is None else batch_id
-        self._publish(rows, latest, keys=self._keys, batch_id=batch_id, whole=False)
+        self._publish(rows, keys=self._keys, batch_id=batch_id, whole=False)
+        if self._keys and self._latest.number % _COMPACT_EVERY == 0:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one version, after which readers skip all earlier ones."""
-        rows, latest = self.read(), self._folder.latest()
-        keys, batch_id = latest.details["keys"], latest.details["batch_id"]
-        self._publish(rows, latest, keys=keys, batch_id=batch_id, whole=True)
+        rows, details = self.read(), self._latest.details
+        self._publish(rows, keys=details["keys"], batch_id=details["batch_id"], whole=True)
 
     def read(self) -> DataFrame:
         versions = []
@@ -131,8 +134,14 @@ class VersionedTable:
             rows = rows.groupBy(*keys).agg(*newest)
         return rows.select(*columns)
 
-    def _publish(self, rows: DataFrame, after: Version | None, **details: Any) -> None:
-        number = after.number + 1 if after else 1
+    @cached_property
+    def _latest(self) -> Version | None:
+        """Listed once and then tracked, so that a long stream's writes do not slow down."""
+        return self._folder.latest()
+
+    def _publish(self, rows: DataFrame, **details: Any) -> None:
+        number = self._latest.number + 1 if self._latest else 1
         rows = rows.selectExpr("*", f"{number}L AS {_VERSION_COLUMN}")
         with self._folder.publish(number, schema=rows.schema.jsonValue(), **details) as version:
             rows.write.parquet(version.path, compression="zstd")
+        self._latest = version

@@ -9,11 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from seqfeed.sources.storage import Storage
 from seqfeed.sources.tables import SCHEMAS
 from seqfeed.sources.versions import VersionedTable
 
+_SCHEMA_FILE = "schema.json"
+
 # No late row may be dropped, so these jobs have no watermark and their state grows with the
 # number of keys. RocksDB keeps it off the heap, and a changelog makes each commit cost only what
 # the batch changed. Options that the session sets itself are left alone.
@@ -38,6 +41,9 @@ def append_rows(
     rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to the Parquet table ``<output>/table``."""
+    folder = Storage(rows.sparkSession, output)
+    if not folder.exists(_SCHEMA_FILE):
+        folder.write_json(_SCHEMA_FILE, rows.schema.jsonValue())
     writer = rows.writeStream.format("parquet").options(path=f"{output}/table", compression="zstd")
     return start(rows.sparkSession, writer.partitionBy(*partition_by), output, interval)
 
@@ -53,10 +59,11 @@ def upsert_rows(
 
 def read_output(spark: SparkSession, output: str, table: str = "table") -> DataFrame:
     """Read what a streaming job has committed to one of its tables."""
-    path = f"{output}/{table}"
-    if Storage(spark, path).exists("_spark_metadata"):
-        return spark.read.parquet(path)
-    return VersionedTable(spark, path).read()
+    folder = Storage(spark, output)
+    if folder.exists(_SCHEMA_FILE):
+        schema = StructType.fromJson(folder.read_json(_SCHEMA_FILE))
+        return spark.read.schema(schema).parquet(folder.uri(table))
+    return VersionedTable(spark, folder.uri(table)).read()
 
 
 def start(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqfeed.functions.masking import Masking
-from seqfeed.functions.scalars import expressions
 from seqfeed.functions.tokens import count_of
 from seqfeed.model.architecture import Model
 from seqfeed.operators.masking import mask_samples
@@ -42,6 +41,7 @@ def stream_score_requests(
     Malformed requests do not stop the stream. They are quarantined in the table's partition
     ``status=rejected``, where ``rejected_request`` keeps what was sent.
     """
+    as_sent = "struct(sent_at, input_ids, attention_mask, labels)"
     checked = drop_copies(requests, ["request_id"]).withColumn("fit", is_well_formed(vocab))
     answers = with_predictions(checked, model, labels=F.expr("IF(fit, labels, NULL)")).select(
         "request_id",
@@ -49,7 +49,7 @@ def stream_score_requests(
         F.when(F.col("fit"), count_of("attention_mask", 1)).cast("bigint").alias("n_tokens"),
         F.expr("bigint(array_size(predictions)) AS n_targets"),
         (-array_mean("predictions.label_logprob")).alias("loss"),
-        F.expr("IF(fit, NULL, struct(sent_at, input_ids, attention_mask, labels)) rejected_request"),
+        F.expr(f"IF(fit, NULL, {as_sent}) AS rejected_request"),
     )
     return append_rows(answers, output, interval, partition_by=["status"])
 
@@ -93,5 +93,13 @@ def _raised_counts(batch: DataFrame, counts: VersionedTable) -> DataFrame:
     )
     if counts.exists():
         parts = parts.unionByName(counts.read().selectExpr("*", "false AS is_new"))
-    totals = expressions("sum(n_samples) n_samples", "sum(n_tokens) n_tokens", "any(is_new) is_new")
-    return parts.groupBy("study_id", "verdict").agg(*totals).where("is_new").drop("is_new")
+    return (
+        parts.groupBy("study_id", "verdict")
+        .agg(
+            F.expr("sum(n_samples) AS n_samples"),
+            F.expr("sum(n_tokens) AS n_tokens"),
+            F.expr("any(is_new) AS is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -26,39 +26,31 @@ class Vocabulary:
     @classmethod
     def of(cls, dictionary: DataFrame) -> "Vocabulary":
         """Check a ``(token, token_id)`` table; raise ``ValueError`` if a model cannot use it."""
-        (summary,) = _summary(dictionary).collect()
-        if summary.fault:
-            raise ValueError(summary.fault)
-        return cls(summary.vocab_size, summary.pad_id, summary.mask_id)
+        entries = dictionary.limit(MAX_VOCAB_SIZE + 1).toArrow()
+        if entries.num_rows > MAX_VOCAB_SIZE:
+            raise ValueError(f"The dictionary has over {MAX_VOCAB_SIZE} tokens")
+        ids = dict(zip(entries["token"].to_pylist(), entries["token_id"].to_pylist()))
+        for special in (PAD_TOKEN, MASK_TOKEN):
+            if special not in ids:
+                raise ValueError(f"The dictionary lacks {special}")
+        if None in ids or len(ids) < entries.num_rows:
+            raise ValueError("The dictionary has a null or repeated token")
+        if set(ids.values()) != set(range(len(ids))):
+            raise ValueError("The dictionary has a repeated id or a gap in its ids")
+        return cls(len(ids), ids[PAD_TOKEN], ids[MASK_TOKEN])
 
 
 def describe_dictionary(dictionary: DataFrame) -> DataFrame:
-    """Return one row of ``vocab_size, n_genes, pad_id, mask_id``, or fail on a bad dictionary."""
-    return (
-        _summary(dictionary)
-        .where("CASE WHEN fault IS NULL THEN true ELSE raise_error(fault) END")
-        .selectExpr("vocab_size", "vocab_size - 2 AS n_genes", "pad_id", "mask_id")
+    """Check a dictionary, and return one row of ``vocab_size, n_genes, pad_id, mask_id``."""
+    Vocabulary.of(dictionary)
+    return dictionary.selectExpr(
+        "count(*) AS vocab_size",
+        f"count_if(token NOT IN ('{PAD_TOKEN}', '{MASK_TOKEN}')) AS n_genes",
+        f"max(token_id) FILTER (WHERE token = '{PAD_TOKEN}') AS pad_id",
+        f"max(token_id) FILTER (WHERE token = '{MASK_TOKEN}') AS mask_id",
     )
 
 
 def with_token_names(rows: DataFrame, dictionary: DataFrame, id_column: str) -> DataFrame:
     """Add ``token``, the name of the id in ``id_column``; null for an unknown id."""
     return rows.join(dictionary.selectExpr(f"token_id AS {id_column}", "token"), id_column, "left")
-
-
-def _summary(dictionary: DataFrame) -> DataFrame:
-    pad_id = f"max(IF(token = '{PAD_TOKEN}', bigint(token_id), NULL))"
-    mask_id = f"max(IF(token = '{MASK_TOKEN}', bigint(token_id), NULL))"
-    return dictionary.limit(MAX_VOCAB_SIZE + 1).selectExpr(
-        "count(*) AS vocab_size",
-        f"{pad_id} AS pad_id",
-        f"{mask_id} AS mask_id",
-        f"""'The dictionary ' || CASE
-            WHEN count(*) > {MAX_VOCAB_SIZE} THEN 'has over {MAX_VOCAB_SIZE} tokens'
-            WHEN {pad_id} IS NULL THEN 'lacks {PAD_TOKEN}'
-            WHEN {mask_id} IS NULL THEN 'lacks {MASK_TOKEN}'
-            WHEN size(collect_set(token)) < count(*) THEN 'has a null or repeated token'
-            WHEN size(collect_set(token_id)) < count(*) THEN 'has a null or repeated id'
-            WHEN min(token_id) != 0 OR max(token_id) != count(*) - 1 THEN 'has a gap in its ids'
-        END AS fault""",
-    )

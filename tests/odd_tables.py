@@ -87,7 +87,8 @@ def _dictionary():
 
 
 def _cells(rng):
-    arrays = [None, [1, None, VOCAB.size], [None], *_ODD_IDS] * 3 + [_genes(rng) for _ in range(300)]
+    arrays = [None, [1, None, VOCAB.size], [None], *_ODD_IDS] * 3
+    arrays += [_genes(rng) for _ in range(300)]
     cells = [
         {
             "sample_id": (number - 20) * 1000 if number % 2 else 2**61 + number,
@@ -149,7 +150,10 @@ def _requests(rng):
     for _ in range(70):
         genes, padding = _genes(rng), rng.randrange(4)
         labels = [gene if rng.random() < 0.3 else -100 for gene in genes]
-        shown = [g if label < 0 else rng.choice([mask, mask, g, 11]) for g, label in zip(genes, labels)]
+        shown = [
+            gene if label < 0 else rng.choice([mask, mask, gene, 11])
+            for gene, label in zip(genes, labels)
+        ]
         arrays.append(
             (shown + [pad] * padding, [1] * len(genes) + [0] * padding, labels + [-100] * padding)
         )
@@ -189,7 +193,8 @@ def _predictions(rng, shard_rows):
 
 def _train_runs(rng):
     durations = ["10ep", "40ba", "007ep"] * 4 + [None, "", "10EP", " 5ep", "5ep\n", "٣ep", "0ba"]
-    warmups = ["0.06dur", "0.29dur", ".5dur", "1ep", "5ba", "0ba"] * 2 + [None, "6%", "900ba", "1dur"]
+    warmups = ["0.06dur", "0.29dur", ".5dur", "1ep", "5ba", "0ba"] * 2
+    warmups += [None, "6%", "900ba", "1dur"]
     schedulers = ["constant_with_warmup", "cosine_with_warmup", "linear_decay_with_warmup"] * 3
     runs = [
         {
@@ -217,7 +222,8 @@ def _run_log(rng, run_ids):
     for run_id in run_ids:
         for attempt in rng.choice([[0], [0, 1], [1, 2, 5000]]):
             first = rng.randrange(10)
-            steps = [step for step in range(first, first + rng.randint(1, 45)) if rng.random() < 0.9]
+            taken = range(first, first + rng.randint(1, 45))
+            steps = [step for step in taken if rng.random() < 0.9]
             if run_id == _LONG_RUN and not records:
                 steps = [*range(4200), *range(30_000, 30_600), 2**25]
             clock, elapsed = _START + timedelta(seconds=rng.randrange(600)), 0.0

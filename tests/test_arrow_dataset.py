@@ -19,7 +19,8 @@ def save(folder, files, new_writer=pa.ipc.new_stream, legacy=False, features=FEA
     folder.mkdir(exist_ok=True)
     for name, arrays in files.items():
         tissue = pa.array(["lung"] * len(arrays), pa.string()).dictionary_encode()
-        table = pa.table({"tissue": tissue, "input_ids": pa.array(arrays, pa.large_list(pa.uint16()))})
+        ids = pa.array(arrays, pa.large_list(pa.uint16()))
+        table = pa.table({"tissue": tissue, "input_ids": ids})
         options = pa.ipc.IpcWriteOptions(use_legacy_format=legacy, compression="zstd")
         with new_writer(str(folder / name), table.schema, options=options) as writer:
             writer.write_table(table, max_chunksize=9)
@@ -54,7 +55,7 @@ def test_a_dataset_without_files_is_empty(spark, tmp_path):
     assert read_arrow_dataset(spark, save(tmp_path, {})).collect() == []
 
 
-def test_a_written_dataset_reads_back_unchanged_and_is_not_overwritten(spark, odd, odd_dir, tmp_path):
+def test_a_written_dataset_reads_back_and_is_not_overwritten(spark, odd, odd_dir, tmp_path):
     cells = read_table(spark, odd_dir, "cells")
     write_arrow_dataset(cells, str(tmp_path), "sample_id", batch_rows=10)
     ordered = sorted(odd["cells"], key=lambda cell: cell["sample_id"])

@@ -63,11 +63,12 @@ def test_a_paused_run_is_finished_then_evaluated_and_registered(spark, folder, r
     assert not (folder / "full" / "model").exists()
     trained = run("pretrain", "full")
 
-    scores = spark.read.parquet(run("infer", "scores", f"paths.weights={trained}/model") + "/scores")
+    scored = run("infer", "scores", f"paths.weights={trained}/model")
+    scores = spark.read.parquet(f"{scored}/scores")
     n_test = read_shards(spark, f"{folder}/shards", "test").count()
     assert scores.where("loss <=> reloaded_loss").count() == n_test
     measured = run("evaluate", "measures", f"paths.weights={trained}/checkpoints")
-    measures = spark.read.parquet(f"{measured}/scores").select("model_name", "n_samples")
+    measures = spark.read.parquet(f"{measured}/scores").select("checkpoint_name", "n_samples")
     assert sorted(measures.collect()) == [("ep1", n_test), ("ep2", n_test)]
 
 

@@ -76,7 +76,8 @@ def test_the_bootstrap_interval_matches_classic_resampling(spark, odd, odd_dir):
     usable = {
         (row["scorer"], row["sample_id"], row["token_pos"]): row["label_logprob"]
         for row in odd["scored_tokens"]
-        if None not in (row["label_id"], row["label_logprob"]) and math.isfinite(row["label_logprob"])
+        if None not in (row["label_id"], row["label_logprob"])
+        and math.isfinite(row["label_logprob"])
     }
     gains = defaultdict(list)
     for (scorer, sample_id, token_pos), logprob in usable.items():

@@ -13,12 +13,14 @@ from tests.support import assert_binomial, assert_same_rows, masked, rows_of
 
 
 def test_masks_equal_the_token_by_token_rule(spark, odd, odd_dir):
-    expected = []
-    for row in odd["shard_rows"]:
-        ids, labels = masked(row)
-        expected.append(
-            {"sample_id": row["sample_id"], "n_tokens": len(ids), "masked_ids": ids, "labels": labels}
-        )
+    expected = [
+        {
+            "sample_id": row["sample_id"],
+            "n_tokens": len(row["input_ids"]),
+            **dict(zip(("masked_ids", "labels"), masked(row))),
+        }
+        for row in odd["shard_rows"]
+    ]
     assert_same_rows(rows_of(feed.mask_samples(spark, odd_dir)), expected)
 
 

@@ -21,7 +21,7 @@ def expected_splits(odd) -> dict[str, list[dict]]:
     return {"test": cells[:cut], "train": cells[cut:]}
 
 
-def test_a_rerun_after_a_stop_gives_exactly_the_valid_cells(spark, odd, odd_dir, tmp_path, monkeypatch):
+def test_a_rerun_after_a_stop_gives_the_valid_cells(spark, odd, odd_dir, tmp_path, monkeypatch):
     source, output = str(tmp_path / "download"), str(tmp_path / "prepared")
     write_arrow_dataset(read_table(spark, odd_dir, "cells"), source, "sample_id")
 

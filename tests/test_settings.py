@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from seqfeed.settings import SHARDED_TRIAL, Settings, load_settings
@@ -45,3 +47,8 @@ def test_overrides_leave_the_rest_of_a_preset_alone():
 def test_a_bad_setting_is_refused(override, message):
     with pytest.raises(ValueError, match=message):
         load_settings(None, [override])
+
+
+def test_the_example_file_states_the_defaults():
+    example = load_settings(str(Path(__file__).parents[1] / "examples" / "pretrain.toml"))
+    assert example == Settings(paths=example.paths)

@@ -15,7 +15,8 @@ def expected_rows(odd, *splits):
 
 
 def test_shards_are_consecutive_and_near_the_size_limit(spark, odd, odd_dir):
-    cells = sorted((c["sample_id"], c["input_ids"]) for c in odd["cells"] if c["input_ids"] is not None)
+    exported = [cell for cell in odd["cells"] if cell["input_ids"] is not None]
+    cells = sorted((cell["sample_id"], cell["input_ids"]) for cell in exported)
     weights = [8 + 4 * len(ids) for _, ids in cells]
     limit = -(-sum(weights) // 16)
     written = sorted(corpus.write_shards(spark, odd_dir).collect())

@@ -8,10 +8,11 @@ from seqfeed.analysis.runs import lr_audit, restart_costs
 from seqfeed.model.architecture import Architecture, Model
 from seqfeed.model.encoder import Encoder, Sequence
 from seqfeed.model.optimizer import Optimizer, TrainingState
-from seqfeed.model.schedule import SCHEDULERS, Schedule
+from seqfeed.model.schedule import SCHEDULERS, Clock, Schedule
 from seqfeed.operators import gradients
 from seqfeed.plans.continuation import continue_training
-from seqfeed.plans.pretrain import pretrain, read_training_log
+from seqfeed.plans.monitor import read_training_log
+from seqfeed.plans.pretrain import pretrain
 from seqfeed.queries import training
 from seqfeed.queries.inputs import answerable, stored_rows, vocabulary
 from seqfeed.settings import CheckpointSettings, FeedSettings, ModelSettings, Settings
@@ -163,6 +164,29 @@ def test_a_crashed_run_resumes_to_the_same_bits(spark, odd_dir, tmp_path, monkey
         pretrain(rows, VOCAB, crashed, SHORT_RUN)
 
 
+def test_a_stop_before_epoch_7_resumes_from_the_checkpoint_of_epoch_5(spark, odd_dir, tmp_path):
+    rows, output = stored_rows(spark, odd_dir).where("shard = 2"), str(tmp_path)
+    settings = Settings(model=SHORT_RUN.model)
+    before = sorted(pretrain(rows, VOCAB, output, replace(settings, pause_at="7ep")).collect())
+    after = sorted(pretrain(rows, VOCAB, output, settings).collect())
+    assert (len(before), len(after)) == (7, 10)
+    assert after[:7] == before
+    repeated = read_training_log(spark, output).where("attempt = 1")
+    assert sorted(row.epoch for row in repeated.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_the_sharded_trial_sees_every_usable_row_in_each_epoch(spark, odd, tmp_path):
+    rows = [row for row in odd["shard_rows"] if row["shard"] == 2]
+    odd_tables.write("shard_rows", rows, tmp_path / "shard_rows.parquet")
+    dictionary = tmp_path / "token_dictionary.parquet"
+    odd_tables.write("token_dictionary", odd["token_dictionary"], dictionary)
+    train = [row["input_ids"] for row in rows if row["split"] == "train"]
+    sizes = [len(ids) for ids in train if is_usable(ids)]
+    chance = pytest.approx(math.log(VOCAB.size), abs=0.05)
+    curve = sorted(training.pretrain_sharded_model(spark, str(tmp_path)).collect())
+    assert curve == [(epoch, 1, len(sizes), sum(sizes), chance) for epoch in range(10)]
+
+
 def test_pretraining_beats_chance_on_held_out_cells(spark, data_dir):
     curve = sorted(training.pretrain_masked_model(spark, data_dir).collect())
     assert [row.epoch for row in curve if row.eval_loss is not None] == [4, 9]
@@ -175,7 +199,7 @@ def test_training_uses_the_rates_that_the_audit_expects(spark, odd, tmp_path, na
     run = {**odd["train_runs"][0], "scheduler": name, "max_duration": "200ba"}
     run.update(t_warmup="0.06dur", alpha_f=0.02, base_lr=1.0)
     log = [
-        {**odd["run_log"][0], "step": step, "lr": Schedule(name).factor(step, 10, 200)}
+        {**odd["run_log"][0], "step": step, "lr": Schedule(name).factor(step, Clock(10, 200))}
         for step in range(220)
     ]
     audit = lr_audit(
