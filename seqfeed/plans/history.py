@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqfeed.operators.joins import fits_broadcast
 from seqfeed.operators.records import STEP_KEY, latest_records
 from seqfeed.sources.versions import VersionedTable
 
@@ -11,22 +12,33 @@ def merge_run_log(delivery: DataFrame, path: str) -> None:
     """Upsert a delivery into the history at ``path``, which the first delivery creates.
 
     A record is stored if its step is new or its attempt is higher than the stored one, so the
-    result does not depend on how deliveries are cut, ordered or repeated. A merge reads three
-    narrow columns of the history and writes only the records that win. Until it has finished,
-    readers see the earlier table.
+    result does not depend on how deliveries are cut, ordered or repeated. A merge scans three
+    narrow columns of the history, shuffles only the steps within the delivery's range, and writes
+    only the records that win. Until it has finished, readers see the earlier table.
     """
     history = VersionedTable(delivery.sparkSession, path, STEP_KEY)
     winners = latest_records(delivery)
     if history.exists():
-        stored = history.read().select(*STEP_KEY, "attempt").alias("stored")
+        stored = _within_range(history.read().select(*STEP_KEY, "attempt"), delivery)
         outdated = F.expr(
             "new.run_id = stored.run_id AND new.step = stored.step "
             "AND new.attempt <= stored.attempt"
         )
-        winners = winners.alias("new").join(stored, outdated, "left_anti")
+        winners = winners.alias("new").join(stored.alias("stored"), outdated, "left_anti")
     history.write(winners)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Read the merged history: one record per run and step."""
     return VersionedTable(spark, path).read()
+
+
+def _within_range(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Drop, during the scan, the stored steps that the delivery cannot touch."""
+    ranges = delivery.groupBy(F.expr("run_id AS run")).agg(
+        F.expr("min(step) AS low"), F.expr("max(step) AS high")
+    )
+    if not fits_broadcast(ranges):
+        return stored
+    touched = F.expr("run_id = run AND step BETWEEN low AND high")
+    return stored.join(F.broadcast(ranges), touched, "left_semi")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from seqfeed.functions.scalars import expressions
@@ -28,6 +29,9 @@ from seqfeed.sources.storage import Storage
 _INFO_FILE = "dataset_info.json"
 _STATE_FILE = "state.json"
 
+# Beyond this many tasks per shuffle partition, a task reads several ranges.
+_WAVES = 4
+
 # Constants of the Arrow IPC format.
 _FILE_MAGIC = b"ARROW1\0\0"
 _CONTINUATION = b"\xff\xff\xff\xff"
@@ -110,7 +114,7 @@ def write_arrow_dataset(
 
 
 def _split_files(spark: SparkSession, uris: list[str], task_bytes: int) -> DataFrame:
-    """Return one row, in a partition of its own, for each range that a task is to read."""
+    """Return one row for each range of record batches, dealt evenly to the reading tasks."""
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in _rows(batches):
@@ -143,10 +147,11 @@ def _split_files(spark: SparkSession, uris: list[str], task_bytes: int) -> DataF
             "rows_before": n_rows.cumsum() - n_rows,
         }
     )
+    tasks = max(1, min(int(parts.sum()), _WAVES * task_count(spark)))
     return (
         ranges.join(spark.createDataFrame(offsets), "file_no")
-        .selectExpr("*", "rows_before + row AS first_row", "int(parts_before + part) AS task")
-        .repartitionById(max(1, int(parts.sum())), "task")
+        .selectExpr("*", "rows_before + row AS first_row")
+        .repartitionById(tasks, F.expr(f"int((parts_before + part) % {tasks})"))
     )
 
 
