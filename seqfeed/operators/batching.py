@@ -54,12 +54,12 @@ def assign_ranks(df: DataFrame, world_size: int = 8, even: bool = False) -> Data
     ``is_repeat`` marks the rows added for that.
     """
     if even:
-        last = f"split_rows + pmod(-split_rows, {world_size}) - 1"
-        df = df.withColumn("pos", F.expr(f"explode(sequence(pos, {last}, split_rows))"))
+        filled = f"split_rows + pmod(-split_rows, {world_size})"
+        df = df.withColumn("pos", F.expr(f"explode(sequence(pos, {filled} - 1, split_rows))"))
         df = df.selectExpr("*", "pos >= split_rows AS is_repeat")
-    return df.selectExpr(
-        "*", f"int(pos % {world_size}) AS rank_id", f"pos DIV {world_size} AS local_pos"
-    )
+        df = df.withColumn("split_rows", F.expr(filled))
+    rank_id, local_pos = F.expr(f"int(pos % {world_size})"), F.expr(f"pos DIV {world_size}")
+    return df.withColumns({"rank_id": rank_id, "local_pos": local_pos})
 
 
 def assign_batches(
@@ -71,12 +71,10 @@ def assign_batches(
     """
     size, devices = layout.batch_size, layout.world_size
     rank_rows = f"(split_rows - rank_id + {devices - 1}) DIV {devices}"
-    batches = assign_ranks(df, devices).selectExpr(
+    batches = _with_slots(df, layout).selectExpr(
         "*",
-        f"local_pos DIV {size} AS batch_id",
-        f"int(local_pos % {size}) AS slot",
-        f"int(local_pos DIV {size} % {num_workers}) AS worker",
-        f"int(least({size}, {rank_rows} - local_pos DIV {size} * {size})) AS batch_rows",
+        f"int(batch_id % {num_workers}) AS worker",
+        f"int(least({size}, {rank_rows} - batch_id * {size})) AS batch_rows",
     )
     return batches.where(f"batch_rows = {size}") if drop_last else batches
 
@@ -90,16 +88,17 @@ def assign_microbatches(df: DataFrame, sizes: Iterable[int] = (16,)) -> DataFram
 def limit_batches(rows: DataFrame, caps: Mapping[str, int], layout: Layout = Layout()) -> DataFrame:
     """Keep the stored rows of each split's leading batches. A cap of -1 keeps all batches."""
     kept = [leading_rows(rows, split, cap * layout.step_rows) for split, cap in caps.items()]
-    return assign_ranks(reduce(DataFrame.unionByName, kept), layout.world_size).selectExpr(
-        "*",
-        f"local_pos DIV {layout.batch_size} AS batch_id",
-        f"int(local_pos % {layout.batch_size}) AS slot",
-    )
+    return _with_slots(reduce(DataFrame.unionByName, kept), layout)
 
 
 def first_batch(rows: DataFrame, split: str = "test", batch_size: int = 16) -> DataFrame:
-    """Return the leading stored rows of a split, numbered by ``slot``."""
-    return leading_rows(rows, split, batch_size).selectExpr("*", "int(pos) AS slot")
+    """Return the leading stored rows of a split, numbered by ``slot``.
+
+    Their last shard is found on the keys alone, so the scan skips the arrays of later shards.
+    """
+    ((last_shard,),) = leading_rows(rows, split, batch_size).selectExpr("max(shard)").collect()
+    early = rows.where(rows["shard"] <= last_shard)
+    return leading_rows(early, split, batch_size).selectExpr("*", "int(pos) AS slot")
 
 
 def repeat_epochs(df: DataFrame, epochs: Iterable[int] = range(10)) -> DataFrame:
@@ -157,8 +156,9 @@ def pad_batches(df: DataFrame, vocab: Vocabulary) -> DataFrame:
         "input_ids": right_pad(ids, width, vocab.pad_id),
         "attention_mask": attention_mask(F.size(ids), width),
     }
-    if "labels" in df.columns:
-        padded["labels"] = right_pad(F.col("labels"), width, NO_LABEL)
+    for name, filler in (("masked_ids", vocab.pad_id), ("labels", NO_LABEL)):
+        if name in df.columns:
+            padded[name] = right_pad(F.col(name), width, filler)
     return df.withColumns(padded)
 
 
@@ -199,6 +199,14 @@ def map_batches(
     return gather_batches(df).groupBy(*key).applyInArrow(in_slot_order, keyed)
 
 
+def _with_slots(df: DataFrame, layout: Layout) -> DataFrame:
+    return assign_ranks(df, layout.world_size).selectExpr(
+        "*",
+        f"local_pos DIV {layout.batch_size} AS batch_id",
+        f"int(local_pos % {layout.batch_size}) AS slot",
+    )
+
+
 def _for_each(df: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
     listed = ", ".join(map(str, values))
     return df.selectExpr("*", f"explode(CAST(array({listed}) AS array<int>)) AS {name}")

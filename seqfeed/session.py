@@ -1,6 +1,5 @@
 """What the jobs need from a Spark session: a shared folder, a task count and this package."""
 
-import io
 import os
 import tempfile
 import uuid
@@ -9,11 +8,9 @@ from collections.abc import Mapping
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from seqfeed.sources.storage import Storage
-
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 _LOCAL_OPTIONS = {
@@ -53,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="seqfeed-")
     if in_use is None:
@@ -77,21 +74,28 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution merges partitions by bytes, which would leave model passes on a few cores.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or "0"
+    # Spark's default of 200 partitions suits a cluster that is still growing, but not a laptop.
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
     return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application."""
+    """Make this package importable by the Python workers, once per application.
+
+    The archive joins the application's own files, which Spark serves to every executor, also to
+    one that replaces a lost one.
+    """
     context, package = spark.sparkContext, Path(__file__).parent
     # A package imported from an archive came through spark-submit, which has shipped it.
     if context in _shipped_to or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), f"seqfeed-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "x") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, name = Storage(spark, shared_folder(spark)), f"seqfeed-{uuid.uuid4().hex}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile(folder.uri(name))
+    context.addPyFile(str(path))
     _shipped_to.add(context)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -37,16 +37,13 @@ class Storage:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        self.write_bytes(name, json.dumps(content, indent=2).encode())
-
-    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         if self.exists(name):
             raise FileExistsError(self.uri(name))
         draft = self._path(f"{name}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(draft, False)
         try:
-            stream.write(content)
+            stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
         if not self._files.rename(draft, self._path(name)):
