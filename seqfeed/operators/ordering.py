@@ -6,11 +6,12 @@ size of that split. Devices, batches and resume points are all arithmetic on the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqfeed.operators.running import FAN_OUT, Running, key_tiers, with_running
+from seqfeed.operators.running import Running, key_tiers, range_tiers, with_running
 from seqfeed.session import task_count
 
 _READING_ORDER = ("shard", "shard_row", "sample_id")
 _MAX_TOP_ROWS = 10_000
+_BLOCKS_PER_TASK = 16
 
 
 def shuffle_key(seed: int) -> str:
@@ -22,10 +23,13 @@ def shuffle_key(seed: int) -> str:
 
 
 def shuffle_tiers(spark: SparkSession, seed: int) -> list[str]:
-    """Cut the shuffle key into tiers. It is uniform, so its top bits make even blocks."""
-    blocks = max(FAN_OUT // 16, 16 * task_count(spark))
-    key = shuffle_key(seed)
-    return [f"shiftright({key}, {64 - (blocks - 1).bit_length()})", key]
+    """Cut the shuffle key into tiers without looking at the data.
+
+    The key is uniform, so its top bits make even blocks, many for each task.
+    """
+    key, bits = shuffle_key(seed), (_BLOCKS_PER_TASK * task_count(spark)).bit_length()
+    half = 2 ** (bits - 1)
+    return [*range_tiers(f"shiftright({key}, {64 - bits})", -half, half - 1), key]
 
 
 def shuffle_samples(df: DataFrame, seed: int = 42) -> DataFrame:

@@ -119,7 +119,5 @@ def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.sampled_evaluation(sent, _checkpoint(spark, data_dir, vocab), vocab)
 
 
-def _checkpoint(
-    spark: SparkSession, data_dir: str, vocab: Vocabulary, name: str = ModelSettings.checkpoint_name
-) -> Model:
+def _checkpoint(spark: SparkSession, data_dir: str, vocab: Vocabulary, name: str = "ep10") -> Model:
     return load_full_checkpoint(read_table(spark, data_dir, "full_weights"), name, vocab)

@@ -61,7 +61,10 @@ class FeedSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The encoder to train, or the saved one to load and the name to register it under."""
+    """The encoder to train, or the saved one to load and the name to register it under.
+
+    ``checkpoint_name`` is needed only where the table of weights holds several checkpoints.
+    """
 
     width: int = 256
     layers: int = 6
@@ -69,7 +72,7 @@ class ModelSettings:
     heads: int = 4
     init_deviation: float = 0.02
     dropout: float = 0.02
-    checkpoint_name: str = "ep10"
+    checkpoint_name: str | None = None
     registered_name: str = "masked_genes"
 
 

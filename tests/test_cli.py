@@ -25,7 +25,6 @@ train_batch_size = 100
 width = 8
 layers = 1
 feed_forward = 8
-checkpoint_name = "ep2"
 [checkpoints]
 interval = "1ep"
 keep = -1

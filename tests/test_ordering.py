@@ -37,13 +37,14 @@ def test_split_sizes_are_exact(spark, count, share, n_test):
     assert (splits.count("test"), splits.count("train")) == (n_test, count - n_test)
 
 
-def test_only_the_seed_decides_the_order(spark):
-    def order(partitions, seed):
+def test_only_the_seed_decides_the_order(spark, monkeypatch):
+    def order(partitions, seed, cluster_tasks=3):
+        monkeypatch.setattr("seqfeed.operators.ordering.task_count", lambda _: cluster_tasks)
         split = train_test_split(samples(spark, 2000, partitions), seed=seed)
         return [row.sample_id for row in split.where("split = 'train'").orderBy("pos").collect()]
 
     first = order(1, 42)
-    assert first == order(7, 42) != order(7, 43)
+    assert first == order(7, 42, cluster_tasks=20_000) != order(7, 43)
     assert abs(np.corrcoef(first, range(len(first)))[0, 1]) < 5 / math.sqrt(len(first))
 
 
