@@ -164,31 +164,32 @@ def split_balance(rows: DataFrame) -> DataFrame:
         .groupBy(F.expr("pos = 0 AS is_size"), "value")
         .agg(*expressions("count_if(in_train) AS train", "count_if(in_test) AS test"))
     )
-    ((n_train, n_test, train_ids, test_ids, longest),) = counts.selectExpr(
-        *(
-            f"coalesce(sum({split}) FILTER (WHERE {kind}), 0)"
-            for kind in ("is_size", "NOT is_size")
-            for split in ("train", "test")
-        ),
-        "coalesce(max(value) FILTER (WHERE is_size), 0)",
+    (totals,) = counts.selectExpr(
+        "coalesce(sum(train) FILTER (WHERE is_size), 0) AS train_rows",
+        "coalesce(sum(test) FILTER (WHERE is_size), 0) AS test_rows",
+        "coalesce(sum(train) FILTER (WHERE NOT is_size), 0) AS train_ids",
+        "coalesce(sum(test) FILTER (WHERE NOT is_size), 0) AS test_ids",
+        "coalesce(max(value) FILTER (WHERE is_size), 0) AS longest",
     ).collect()
     sizes = with_running(
         counts.where("is_size"),
-        range_tiers("value", 0, longest),
+        range_tiers("value", 0, totals.longest),
         Running("sum", "train", "train_below"),
         Running("sum", "test", "test_below"),
     ).selectExpr(
-        f"""abs(try_divide(train_below + train, {n_train})
-            - try_divide(test_below + test, {n_test})) AS length_gap"""
+        f"""abs(try_divide(train_below + train, {totals.train_rows})
+            - try_divide(test_below + test, {totals.test_rows})) AS length_gap"""
     )
     ids = counts.where("NOT is_size").selectExpr(
-        f"abs(try_divide(train, {train_ids}) - try_divide(test, {test_ids})) AS token_gap",
+        f"""abs(try_divide(train, {totals.train_ids})
+            - try_divide(test, {totals.test_ids})) AS token_gap""",
         "train = 0 AND test > 0 AS test_only",
     )
     return sizes.unionByName(ids, allowMissingColumns=True).selectExpr(
-        f"{n_train}L AS n_train",
-        f"{n_test}L AS n_test",
+        f"{totals.train_rows}L AS n_train",
+        f"{totals.test_rows}L AS n_test",
         "max(length_gap) AS length_distance",
+        # For splits with no id in common, rounding can lift the sum just above 2.
         "IF(sum(token_gap) > 2, 1, sum(token_gap) / 2) AS token_distance",
         "count_if(test_only) AS n_test_only_ids",
     )

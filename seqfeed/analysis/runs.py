@@ -23,6 +23,7 @@ def run_summary(log: DataFrame) -> DataFrame:
     records = latest_records(log).withColumns(
         {f"finite_{name}": finite(name) for name in ("loss", "lr", "grad_norm")}
     )
+    sound = "loss <=> finite_loss AND grad_norm <=> finite_grad_norm"
     return records.groupBy("run_id").agg(
         *expressions(
             "count(*) AS n_steps",
@@ -32,7 +33,7 @@ def run_summary(log: DataFrame) -> DataFrame:
             "avg(memory_bytes) AS mean_memory_bytes",
             "avg(finite_grad_norm) AS mean_grad_norm",
             "max(finite_grad_norm) AS max_grad_norm",
-            "count_if(NOT (loss <=> finite_loss AND grad_norm <=> finite_grad_norm)) n_nonfinite",
+            f"count_if(NOT ({sound})) AS n_nonfinite",
             "max_by(lr, step) FILTER (WHERE finite_lr IS NOT NULL) AS last_lr",
             "max_by(loss, step) FILTER (WHERE finite_loss IS NOT NULL) AS last_loss",
         )
@@ -44,36 +45,16 @@ def rolling_throughput(
 ) -> DataFrame:
     """Give batches, samples and tokens per second over trailing windows of records.
 
-    A run's records are numbered and cut into stretches. Each stretch also gets a copy of the
-    records just before it, so that its windows are complete without the rest of the run.
+    A window counts records, not steps, so lost steps are simply absent. Rates are null where no
+    time passed.
     """
-    reach = max(windows)
-    length = max(FAN_OUT, 8 * reach)
     records = latest_records(log.select(*RECORD_KEY, "elapsed_s", "n_samples", "n_tokens"))
     numbered = with_running(
         records, key_tiers(log, "step"), Running("sum", "1", "number"), by=["run_id"]
     )
-    stretches = f"sequence(number DIV {length}, (number + {reach}) DIV {length})"
-    in_stretch = "OVER (PARTITION BY run_id, stretch ORDER BY number)"
-    so_far = "OVER (PARTITION BY run_id, stretch ORDER BY number ROWS UNBOUNDED PRECEDING)"
-    spans = ", ".join(
-        f"""struct({size} AS window_size,
-            elapsed_s - lag(elapsed_s, {size}) {in_stretch} AS seconds,
-            samples - lag(samples, {size}) {in_stretch} AS samples,
-            tokens - lag(tokens, {size}) {in_stretch} AS tokens)"""
-        for size in windows
-    )
-    spanned = (
-        numbered.selectExpr("*", f"explode({stretches}) AS stretch")
-        .selectExpr("*", f"sum(n_samples) {so_far} AS samples", f"sum(n_tokens) {so_far} AS tokens")
-        .selectExpr("run_id", "step", "number", "stretch", f"array({spans}) AS spans")
-        .where(f"stretch = number DIV {length}")
-    )
     devices = runs.where("world_size > 0").select("run_id", "world_size")
     return (
-        lookup(spanned, devices, "run_id", "step", small=fits_broadcast(runs))
-        .selectExpr("run_id", "step", "number", "world_size", "inline(spans)")
-        .where("number >= window_size")
+        lookup(_trailing_totals(numbered, windows), devices, "run_id", "step", fits_broadcast(runs))
         .withColumn("seconds", F.expr("IF(seconds > 0, seconds, NULL)"))
         .selectExpr(
             "run_id",
@@ -88,6 +69,40 @@ def rolling_throughput(
     )
 
 
+def _trailing_totals(numbered: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Give the seconds, samples and tokens of each complete window that ends at a record.
+
+    A run's numbered records are cut into stretches. Each stretch also gets a copy of the records
+    just before it, so that its windows are complete without the rest of the run. A window's total
+    is the difference of two running sums, which costs the same for any window size.
+    """
+    reach = max(windows)
+    length = max(FAN_OUT, 8 * reach)
+    stretches = f"sequence(number DIV {length}, (number + {reach}) DIV {length})"
+    in_order = "PARTITION BY run_id, stretch ORDER BY number"
+
+    def totals(size: int) -> str:
+        rises = (
+            f"{name} - lag({name}, {size}) OVER ({in_order}) AS {name}"
+            for name in ("seconds", "samples", "tokens")
+        )
+        return f"struct({size} AS window_size, {', '.join(rises)})"
+
+    return (
+        numbered.selectExpr("*", f"explode({stretches}) AS stretch")
+        .selectExpr(
+            "*",
+            "elapsed_s AS seconds",
+            f"sum(n_samples) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS samples",
+            f"sum(n_tokens) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS tokens",
+        )
+        .selectExpr("*", f"array({', '.join(map(totals, windows))}) AS totals")
+        .where(f"stretch = number DIV {length}")
+        .selectExpr("run_id", "step", "number", "inline_outer(totals)")
+        .where("number >= window_size")
+    )
+
+
 def remaining_time(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Estimate at every step how long the run still needs, from its pace since its first step."""
     # The join would add this filter to one of the two uses of the records. With it on both,

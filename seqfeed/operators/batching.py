@@ -5,13 +5,15 @@ number says how far an epoch has come. Assignment is arithmetic and moves no dat
 that need a whole batch shuffle by batch, whose size the layout bounds.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seqfeed.functions.tokens import NO_LABEL, attention_mask, right_pad
@@ -189,14 +191,20 @@ def map_batches(
     key = batch_key(df)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     keyed = StructType([*(df.schema[name] for name in key), *declared.fields])
-
-    def in_slot_order(batch: pa.Table) -> pa.Table:
-        result = collate(batch.sort_by("slot"))
-        for place, name in enumerate(key):
-            result = result.add_column(place, name, pa.repeat(batch[name][0], result.num_rows))
-        return result
-
-    return gather_batches(df).groupBy(*key).applyInArrow(in_slot_order, keyed)
+    arrow_schema = to_arrow_schema(declared)
+
+    def collate_each(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in filter(len, chunks):
+            batches = (pa.Table.from_struct_array(rows.values) for rows in chunk["rows"])
+            results = [collate(batch).cast(arrow_schema) for batch in batches]
+            keys = chunk.select(key).take(np.repeat(range(len(chunk)), list(map(len, results))))
+            columns = [*keys.columns, *pa.concat_tables(results).combine_chunks().columns]
+            yield from pa.table(columns, names=keyed.names).to_batches()
+
+    # Batches travel to Python as rows, many at a time. A grouped map would open an Arrow stream
+    # for each of them, which costs more than most work on a handful of rows.
+    rows = "array_sort(collect_list(struct(*)), (a, b) -> a.slot - b.slot) AS rows"
+    return gather_batches(df).groupBy(*key).agg(F.expr(rows)).mapInArrow(collate_each, keyed)
 
 
 def _with_slots(df: DataFrame, layout: Layout) -> DataFrame:

@@ -122,7 +122,7 @@ class Settings:
 # A quick run on 12 devices that never evaluates and saves a checkpoint piece per device.
 SHARDED_TRIAL = Settings(
     eval_interval=None,
-    feed=FeedSettings(world_size=12, train_batch_size=12, eval_batch_size=12),
+    feed=FeedSettings(world_size=12, train_batch_size=12, train_batches=150),
     optimizer=Optimizer(name="adamw", lr=3e-5, weight_decay=3e-6),
     scheduler=Schedule(name="linear"),
     checkpoints=CheckpointSettings(keep=-1, sharded=True),

@@ -3,35 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # The corpus as downloaded: one row per cell, its gene ids from most to least expressed.
     "cells": "sample_id bigint, input_ids array<int>, length bigint, study_id bigint",
+    # Gene names and the two special tokens. Ids are row numbers of the model's matrices.
     "token_dictionary": "token string, token_id bigint",
+    # An export as training reads it. Within a split, shard and shard_row give the reading order.
     "shard_rows": (
         "sample_id bigint, split string, shard bigint, shard_row int, input_ids array<int>, "
         "length bigint"
     ),
+    # Masked rows that clients send. Labels are -100 except at targets; retries repeat a row.
     "score_requests": (
         "request_id bigint, sent_at timestamp, input_ids array<int>, attention_mask array<int>, "
         "labels array<int>"
     ),
+    # Prediction logs: the best guesses of each scoring run at each target, best first.
     "scored_tokens": (
         "sample_id bigint, token_pos int, scorer string, label_id int, top_ids array<int>, "
         "top_logprobs array<double>, label_logprob double, scored_at timestamp"
     ),
+    # The recorded settings of each training run.
     "train_runs": (
         "run_id bigint, started_at timestamp, run_name string, world_size int, "
         "train_batch_size int, batches_per_epoch bigint, max_duration string, scheduler string, "
         "t_warmup string, alpha_f double, base_lr double, checkpoints_to_keep int"
     ),
+    # One record per training step and attempt. A restart logs some steps again.
     "run_log": (
         "run_id bigint, attempt int, step bigint, epoch int, logged_at timestamp, "
         "elapsed_s double, n_samples bigint, n_tokens bigint, loss double, lr double, "
         "memory_bytes bigint, grad_norm double"
     ),
+    # Timed system readings of a run's devices and host.
     "device_metrics": "run_id bigint, sampled_at timestamp, metric string, reading double",
+    # A storage listing of the runs' checkpoint folders.
     "checkpoint_files": "file_path string, run_id bigint, size_bytes bigint, written_at timestamp",
+    # Checkpoints with one row per tensor, its values in row-major order.
     "full_weights": (
         "checkpoint_name string, tensor_name string, shape array<int>, vals array<float>"
     ),
+    # One checkpoint as its devices saved it: a stretch of each tensor's values per device.
     "sharded_weights": (
         "tensor_name string, rank_id int, shape array<int>, first_index bigint, vals array<float>"
     ),

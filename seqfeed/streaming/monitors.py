@@ -15,6 +15,7 @@ from seqfeed.analysis.predictions import (
     pair_predictions,
 )
 from seqfeed.analysis.runs import run_progress, throughput_windows
+from seqfeed.functions.scalars import expressions
 from seqfeed.streaming.files import upsert_rows
 
 
@@ -46,15 +47,14 @@ def stream_compare_predictions(
 
     An alert is written in the micro-batch that completes its pair, and not again for repeats.
     """
-    # In a stream this is the time of the micro-batch, which a replay after a failure keeps.
+    # In a stream the current time is that of the micro-batch, and a replay keeps it.
     stamped = (log.selectExpr("*", "current_timestamp() AS seen") for log in (first, second))
-    just_completed = F.expr(
-        """max(seen) = greatest(min(IF(is_first, seen, NULL)), min(IF(is_first, NULL, seen)))
-        AS just_completed"""
+    first_seen = expressions(
+        "min(IF(is_first, seen, NULL)) AS a_seen", "min(IF(is_first, NULL, seen)) AS b_seen"
     )
     alerts = (
-        pair_predictions(*stamped, just_completed)
-        .where("a IS NOT NULL AND b IS NOT NULL AND just_completed")
+        pair_predictions(*stamped, *first_seen)
+        .where("a IS NOT NULL AND b IS NOT NULL AND current_timestamp() IN (a_seen, b_seen)")
         .where(F.col("top_changed") | (F.col("gap") > tolerance))
         .selectExpr(
             *POSITION_KEY, "top_changed", "gap", "greatest(a.scored_at, b.scored_at) AS paired_at"
