@@ -32,24 +32,27 @@ def continue_training(
     Returns each step's ``n_targets``, ``loss`` and ``grad_norm``, measured before its update.
     A step is a pass over all the data, so each one is saved, and a rerun takes only the steps
     still missing. The result goes to ``<output>/model`` as the checkpoint ``ba<steps>``.
+
+    Everything in between is in double precision. A ReLU makes the gradient jump, so rounding the
+    weights after a step can move the next norm in its third digit.
     """
     spark, steps = requests.sparkSession, to_steps(duration, steps_per_epoch=1)
     store = CheckpointStore(spark, f"{output}/checkpoints")
     saved = store.latest(vocab)
-    state = saved.state if saved else TrainingState.start(model)
+    state = saved.state if saved else TrainingState.start(model.astype("float64"))
     history = saved.notes["history"] if saved else []
 
     rows = spread(answerable_requests(requests, vocab), "request_id")
     rows = materialize(rows.sortWithinPartitions("request_id"))
     while state.step < steps:
-        gradient = loss_gradient(rows, state.model.astype("float64"), task_count(spark))
+        gradient = loss_gradient(rows, state.model, task_count(spark))
         if not gradient.n_targets:
             break
-        state = optimizer.update(state, gradient.values.astype(model.values.dtype), optimizer.lr)
+        state = optimizer.update(state, gradient.values, optimizer.lr)
         measures = (state.step, gradient.n_targets, gradient.loss, gradient.norm)
         history.append(dict(zip(_HISTORY.names, measures)))
         store.save(state, f"ba{state.step}", history=history)
 
     with VersionedFolder(spark, f"{output}/model").publish() as version:
-        write_model(spark, state.model, version.path, f"ba{state.step}")
+        write_model(spark, state.model.astype("float32"), version.path, f"ba{state.step}")
     return spark.createDataFrame(pa.Table.from_pylist(history, _HISTORY))

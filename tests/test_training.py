@@ -102,7 +102,7 @@ def test_continued_training_follows_adamw_also_across_a_stop(spark, odd, odd_dir
         for step, (n_targets, loss, gradient, _) in enumerate(steps, 1)
     ]
     uninterrupted = rows_of(training.continue_training(spark, odd_dir))
-    assert_same_rows(uninterrupted, expected, 1e-6)
+    assert_same_rows(uninterrupted, expected)
 
     sent = read_table(spark, odd_dir, "score_requests")
     continue_training(sent, start, VOCAB, str(tmp_path), "1ba")
