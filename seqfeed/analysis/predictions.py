@@ -19,6 +19,9 @@ from seqfeed.vocabulary import with_token_names
 POSITION_KEY = ("sample_id", "token_pos")
 DRIFT_TOLERANCE = 1e-4
 
+# Up to this rank, Spark applies a rank filter in every task first, which keeps the window short.
+_MAX_RANK_FILTER = 1000
+
 _HIT = "int(get(top_ids, 0) <=> label_id) AS hit"
 
 
@@ -189,7 +192,8 @@ def prediction_calibration(log: DataFrame) -> DataFrame:
 
 def hardest_samples(log: DataFrame, rows: DataFrame, count: int = 20) -> DataFrame:
     """List each scorer's ``count`` samples of highest loss, with their place in the shards."""
-    # Spark applies the rank filter in every task first, so a scorer's window stays short.
+    if count > _MAX_RANK_FILTER:
+        raise ValueError(f"At most {_MAX_RANK_FILTER} samples per scorer can be listed")
     place = "row_number() OVER (PARTITION BY scorer ORDER BY loss DESC, sample_id)"
     hardest = materialize(
         _once(log.where(is_usable()), "label_logprob")

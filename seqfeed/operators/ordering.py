@@ -5,6 +5,7 @@ size of that split. Devices, batches and resume points are all arithmetic on the
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqfeed.operators.running import Running, key_tiers, range_tiers, with_running
 from seqfeed.session import task_count
@@ -66,14 +67,25 @@ def with_positions(rows: DataFrame) -> DataFrame:
 def leading_rows(rows: DataFrame, split: str, count: int) -> DataFrame:
     """Return the first ``count`` stored rows of a split with their ``pos``; all if negative.
 
-    Stored positions let the scan skip files. Without them, a short prefix is a top-k, in which
-    each task passes on its own first rows and nothing else is shuffled.
+    Stored positions let the scan skip files. Without them, the end of a short prefix is looked up
+    on the keys alone, to the same effect.
     """
     rows = rows.where(rows["split"] == split)
     if "pos" not in rows.columns:
         if 0 <= count <= _MAX_TOP_ROWS:
             number = f"row_number() OVER (PARTITION BY split ORDER BY {', '.join(_READING_ORDER)})"
-            top = rows.orderBy(*_READING_ORDER).limit(count)
+            top = _leading_blocks(rows, count).orderBy(*_READING_ORDER).limit(count)
             return top.selectExpr("*", f"{number} - 1L AS pos")
         rows = with_positions(rows)
     return (rows if count < 0 else rows.where(f"pos < {count}")).drop("split_rows")
+
+
+def _leading_blocks(rows: DataFrame, count: int) -> DataFrame:
+    """Cut a split off after the block of row numbers in which its first ``count`` rows end."""
+    blocks = rows.groupBy("shard", F.expr(f"shard_row | {FAN_OUT - 1} AS last_row")).count()
+    seen = 0
+    for shard, last_row, n_rows in blocks.orderBy("shard", "last_row").take(count):
+        seen += n_rows
+        if seen >= count:
+            return rows.where(f"shard < {shard}L OR (shard = {shard}L AND shard_row <= {last_row})")
+    return rows

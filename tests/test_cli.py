@@ -4,12 +4,13 @@ import pytest
 
 from seqfeed.cli import main
 from seqfeed.plans.feed import read_feed
+from seqfeed.plans.history import read_history
 from seqfeed.sources.arrow_dataset import write_arrow_dataset
 from seqfeed.sources.shards import read_shards
 from seqfeed.sources.tables import read_table
 from seqfeed.streaming.files import read_output
 from tests import odd_tables
-from tests.support import is_valid
+from tests.support import grouped, is_valid
 
 SETTINGS = """
 max_duration = "2ep"
@@ -52,6 +53,10 @@ def run(spark, odd_dir, folder):
     return command
 
 
+def saved_model(tables):
+    return f"paths.weights={tables}/full_weights.parquet", "model.checkpoint_name=ep5"
+
+
 def test_prepared_shards_are_fed(spark, odd, run):
     fed = read_feed(spark, run("feed", "feed")).where("epoch = 1")
     assert fed.count() == sum(map(is_valid, odd["cells"]))
@@ -81,10 +86,36 @@ def test_a_sharded_run_saves_a_piece_per_device_that_inference_reads(spark, fold
         run("pretrain-sharded", "sharded")
 
 
-def test_a_stream_command_catches_up_and_ends(spark, odd, tmp_path):
-    odd_tables.write("run_log", odd["run_log"][:10], tmp_path / "landing" / "0.parquet")
-    main(["stream-progress", f"paths.input={tmp_path}/landing", f"paths.output={tmp_path}/out"])
-    assert [row.step for row in read_output(spark, f"{tmp_path}/out").collect()] == [9]
+def test_continued_weights_can_be_evaluated(spark, odd_dir, run):
+    inputs = f"paths.input={odd_dir}/score_requests.parquet", *saved_model(odd_dir)
+    continued = run("continue", "continued", *inputs, "max_duration=1ba")
+    measured = run("evaluate", "continued-measures", f"paths.weights={continued}/checkpoints")
+    assert spark.read.parquet(f"{measured}/scores").first().checkpoint_name == "ba1"
+
+
+def test_a_delivery_is_merged(spark, odd, odd_dir, run):
+    history = run("merge-log", "history", f"paths.input={odd_dir}/run_log.parquet")
+    assert read_history(spark, history).count() == len(grouped(odd["run_log"], "run_id", "step"))
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "result", "column"),
+    [
+        ("stream-cells", "cells", "counts", "verdict"),
+        ("stream-shards", "shard_rows", "table", "masked_ids"),
+        ("stream-requests", "score_requests", "table", "status"),
+        ("stream-progress", "run_log", "table", "furthest_step"),
+        ("stream-throughput", "run_log", "table", "window_start"),
+        ("stream-metrics", "scored_tokens", "table", "perplexity"),
+        ("stream-alerts", "scored_tokens", "table", "paired_at"),
+    ],
+)
+def test_a_stream_command_catches_up_and_ends(
+    spark, odd, odd_dir, run, tmp_path, command, table, result, column
+):
+    odd_tables.write(table, odd[table], tmp_path / "0.parquet")
+    output = run(command, command, f"paths.input={tmp_path}", *saved_model(odd_dir))
+    assert read_output(spark, output, result).select(column).dropna().count() > 0
 
 
 def test_a_query_is_shown_without_an_output_path(spark, odd_dir, capsys):

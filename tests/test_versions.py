@@ -24,7 +24,7 @@ def test_only_own_versions_are_ever_removed(spark, tmp_path):
     assert [version.number for version in current.newest_first()] == [4, 1]
 
 
-def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path):
+def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path, monkeypatch):
     def rows(values):
         return spark.sql(f"SELECT int(key), string(value) FROM VALUES {values} AS t(key, value)")
 
@@ -36,6 +36,8 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path):
     table.compact()
     assert all("v00000003" in file for file in table.read().inputFiles())
     table.write(rows("(1, 'offered again')"), batch_id=1)
+    monkeypatch.setattr("seqfeed.sources.versions._COMPACT_EVERY", 4)
     table.write(rows("(3, 'e')"), batch_id=2)
     reopened = VersionedTable(spark, str(tmp_path))
+    assert all("v00000005" in file for file in reopened.read().inputFiles())
     assert dict(reopened.read().collect()) == {1: "a", 2: None, 3: "e", None: "d"}
