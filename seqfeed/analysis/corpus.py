@@ -116,6 +116,7 @@ def distinct_genes(cells: DataFrame, vocab: Vocabulary) -> DataFrame:
             )
         )
     )
+    # Grouping sets give no row for an empty table, but the corpus is always reported.
     no_cells = cells.sparkSession.sql("SELECT 'all' AS scope, 0L AS cells")
     return (
         words.groupingSets([["study_id", "word"], ["word"]], "study_id", "word")
