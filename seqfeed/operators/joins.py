@@ -15,6 +15,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.count() <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has few enough; else leave it to a shuffle.
+
+    ``df`` is counted unless ``n_rows`` says how many narrow rows it amounts to.
+    """
+    small = fits_broadcast(df) if n_rows is None else n_rows <= MAX_BROADCAST_ROWS
+    return F.broadcast(df) if small else df
+
+
 def lookup(
     rows: DataFrame, facts: DataFrame, key: str, spread_by: str, small: bool, how: str = "left"
 ) -> DataFrame:

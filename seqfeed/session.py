@@ -69,6 +69,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that each reader scans only what it uses."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the partition count for stages that cost far more than their input size suggests.
 
