@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # For rows of a few fixed-width columns this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Against that limit, so many bytes of text count as one more row.
+NARROW_ROW_BYTES = 32
 
 _SALTS = 4096
 _VALUES_PER_SALT = 1024

@@ -10,9 +10,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, chain
-from pathlib import Path
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from seqfeed.functions.scalars import expressions
 from seqfeed.session import materialize, ship_package, task_count
-from seqfeed.sources.storage import Storage
+from seqfeed.sources.storage import Storage, arrow_location
 
 _INFO_FILE = "dataset_info.json"
 _STATE_FILE = "state.json"
@@ -103,7 +101,7 @@ def write_arrow_dataset(
         if first is None:
             return
         name = f"data-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.arrow"
-        files, target = _locate(f"{root}/{name}")
+        files, target = arrow_location(f"{root}/{name}")
         with files.open_output_stream(target) as sink, pa.ipc.new_stream(sink, first.schema) as out:
             for batch in chain([first], batches):
                 out.write_table(pa.table(batch), max_chunksize=batch_rows)
@@ -225,7 +223,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
 
 
 def _require_files(folder: str, names: list[str]) -> None:
-    files, root = _locate(folder)
+    files, root = arrow_location(folder)
     present = {info.path for info in files.get_file_info(fs.FileSelector(root, recursive=True))}
     for name in names:
         if f"{root}/{name}" not in present:
@@ -233,18 +231,10 @@ def _require_files(folder: str, names: list[str]) -> None:
 
 
 def _open(uri: str) -> pa.NativeFile:
-    files, path = _locate(uri)
+    files, path = arrow_location(uri)
     return files.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Translate a Hadoop location into PyArrow's terms."""
-    scheme = urlsplit(uri).scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), str(Path(uri.removeprefix("file:")))
-    return fs.FileSystem.from_uri(uri.replace(scheme, "s3", 1) if scheme == "s3a" else uri)
-
-
 def _arrow_type(feature: dict[str, Any]) -> pa.DataType:
     if "feature" in feature:
         return pa.list_(_arrow_type(feature["feature"]))

@@ -2,8 +2,11 @@
 
 import json
 import uuid
+from pathlib import Path
 from typing import Any
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -54,3 +57,11 @@ class Storage:
 
     def _path(self, name: str):
         return self._path_type(self.uri(name))
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Translate a Hadoop location into PyArrow's terms, for tasks that open files themselves."""
+    scheme = urlsplit(uri).scheme
+    if scheme == "file":
+        return fs.LocalFileSystem(), str(Path(uri.removeprefix("file:")))
+    return fs.FileSystem.from_uri(uri.replace(scheme, "s3", 1) if scheme == "s3a" else uri)
