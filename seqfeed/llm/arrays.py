@@ -110,6 +110,11 @@ def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Flag the bytes that are ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def split_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Split texts at ASCII white space; return all the words and each text's bounds in them."""
     parts = pc.ascii_split_whitespace(strings)
@@ -119,6 +124,12 @@ def split_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(filled), bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
 
 
+def join_words(words: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Join words with a space after each; return the bytes and the words' bounds in them."""
+    data, bounds = raw_bytes(words)
+    return np.insert(data, bounds[1:], ord(" ")).tobytes(), bounds + np.arange(len(bounds))
+
+
 def distinct(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the different strings, in order of appearance, and each string's index among them."""
     encoded = strings.dictionary_encode()

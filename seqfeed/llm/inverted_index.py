@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqfeed.llm.corpus import texts
-from seqfeed.operators.joins import broadcast_if_small
+from seqfeed.operators.joins import NARROW_ROW_BYTES, broadcast_if_small
 from seqfeed.session import materialize, spread
 
 _POSTINGS = "term string, doc_id bigint, position int"
@@ -20,9 +20,6 @@ _MATCH = ("phrase_id", "length", "doc_id", "start")
 _TERM = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# For the broadcast limit, so many bytes of a term weigh as much as one more narrow row.
-_ROW_BYTES = 32
-
 
 def raw_terms(text: str) -> Column:
     """Split a text into terms, before ``fold_case``."""
@@ -71,7 +68,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
             "phrase_id", "size(terms) AS length", "posexplode(terms) AS (shift, term)"
         )
     )
-    weight = slots.selectExpr(f"sum(1 + octet_length(term) DIV {_ROW_BYTES})").first()[0] or 0
+    weight = slots.selectExpr(f"sum(1 + octet_length(term) DIV {NARROW_ROW_BYTES})").first()[0] or 0
 
     def postings_of(some_slots: DataFrame) -> DataFrame:
         wanted = broadcast_if_small(some_slots.select("term").distinct(), weight)

@@ -8,10 +8,17 @@ DuckDB's dialect, and the tests compare the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfeed.llm.corpus import read_table
+from seqfeed.llm.corpus import read_table, words
 from seqfeed.llm.decontamination import measure_contamination
+from seqfeed.llm.packing import pack_by_powers_of_two
+from seqfeed.llm.phrase_dedup import remove_repeated_passages
 from seqfeed.llm.quality import judge_quality
+from seqfeed.llm.simhash import near_duplicates
 from seqfeed.llm.suffix_dedup import remove_repeats
+from seqfeed.llm.token_store import read_token_store, write_token_store
+from seqfeed.llm.tokenizing import tokenizer_path
+from seqfeed.llm.warc import read_warc, write_warc
+from seqfeed.session import work_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +76,69 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of 4-word shingles chain at 4 or fewer differing bits."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, shingle_words=4, max_distance=4).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 13-word window that an earlier document has, and describe what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(F.array_join(words("text"), " "), 256)
+    return remove_repeated_passages(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
+    )
+
+
+KEPT_WORDS_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), ahead AS (
+        SELECT *, count(*) OVER w AS n, string_agg(word, ' ') OVER w AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split)
+        WINDOW w AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    ), judged AS (
+        SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY i ROWS 12 PRECEDING) AS removed
+        FROM (SELECT *, n = 13 AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS seen
+              FROM ahead)
+    )
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
+def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document into unpadded sequences of up to 4096 tokens; each is a single piece."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    return pack_by_powers_of_two(docs, tokenizer, end_id=2, max_length=4096).selectExpr(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "0L AS offset"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, copies as revisits, and describe the records read back from the files."""
+    archive = work_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), archive, min_revisit_bytes=0)
+    return read_warc(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document's token ids as grammars, and describe the ids decoded from the files."""
+    docs, path = read_table(spark, data_dir, "documents"), work_folder(spark, "tokens")
+    write_token_store(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    return read_token_store(spark, path).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents of which a twentieth or more is 13-word windows of the benchmark."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
