@@ -8,8 +8,9 @@ DuckDB's dialect, and the tests compare the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfeed.llm.corpus import read_table, words
+from seqfeed.llm.corpus import held_out, read_table, words
 from seqfeed.llm.decontamination import measure_contamination
+from seqfeed.llm.lm_scoring import score_documents
 from seqfeed.llm.packing import pack_by_powers_of_two
 from seqfeed.llm.phrase_dedup import remove_repeated_passages
 from seqfeed.llm.quality import judge_quality
@@ -17,6 +18,7 @@ from seqfeed.llm.simhash import near_duplicates
 from seqfeed.llm.suffix_dedup import remove_repeats
 from seqfeed.llm.token_store import read_token_store, write_token_store
 from seqfeed.llm.tokenizing import tokenizer_path
+from seqfeed.llm.toxicity import fit_toxicity, score_toxicity
 from seqfeed.llm.warc import read_warc, write_warc
 from seqfeed.session import work_folder
 
@@ -84,6 +86,39 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of two folds in three, and score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where(~held_out(folds=3)))
+    return score_toxicity(docs, model, threshold=0.7).select(
+        "doc_id", held_out(folds=3), "score", "predicted"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a recurrent language model from four folds in five, and score every document."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out(folds=5))
+
+
+# DuckDB has no crc32 of its own, so the connection must define one.
+UNIGRAM_SCORES_SQL = r"""
+    WITH tokens AS (
+        SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(regexp_extract_all(
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') || [' end']) AS token
+        FROM documents
+    ), counts AS (
+        SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+    ), totals AS (
+        SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+    )
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+           sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 13-word window that an earlier document has, and describe what is left."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +99,7 @@ def read_column(folder: str, table: str, column: str) -> dict:
 def assert_matches_sql(df, sql: str, folder: str) -> None:
     """Compare the columns that the SQL states."""
     with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         for table in SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = connection.sql(sql).to_arrow_table()
