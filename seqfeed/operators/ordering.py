@@ -33,8 +33,19 @@ def shuffle_tiers(spark: SparkSession, seed: int) -> list[str]:
     return [*range_tiers(f"shiftright({key}, {64 - bits})", -half, half - 1), key]
 
 
+def require_unique(df: DataFrame, *key: str) -> None:
+    """Raise ``ValueError`` if a key is null or repeats. This runs a job over the key alone."""
+    has_null = " OR ".join(f"{name} IS NULL" for name in key)
+    if fault := df.groupBy(*key).count().where(f"count > 1 OR {has_null}").first():
+        raise ValueError(f"A key is null or repeated: {fault.asDict()}")
+
+
 def shuffle_samples(df: DataFrame, seed: int = 42) -> DataFrame:
-    """Position all rows in a random order that depends only on the seed and their ids."""
+    """Position all rows in a random order that depends only on the seed and their ids.
+
+    A null or repeated ``sample_id`` is refused: such rows would tie, and share their masks.
+    """
+    require_unique(df, "sample_id")
     tiers = shuffle_tiers(df.sparkSession, seed)
     return with_running(df, tiers, Running("sum", "1", "pos", "split_rows"))
 

@@ -3,28 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqfeed.operators.joins import fits_broadcast
+from seqfeed.operators.joins import MAX_BROADCAST_ROWS
 from seqfeed.operators.records import STEP_KEY, latest_records
+from seqfeed.session import task_count
 from seqfeed.sources.versions import VersionedTable
 
+# A long run is spread over the buckets in stretches of this many steps.
+_STEPS_PER_STRETCH = 4096
 
-def merge_run_log(delivery: DataFrame, path: str) -> None:
+
+def merge_run_log(delivery: DataFrame, path: str, n_buckets: int | None = None) -> None:
     """Upsert a delivery into the history at ``path``, which the first delivery creates.
 
     A record is stored if its step is new or its attempt is higher than the stored one, so the
-    result does not depend on how deliveries are cut, ordered or repeated. A merge scans three
-    narrow columns of the history, shuffles only the steps within the delivery's range, and writes
-    only the records that win. Until it has finished, readers see the earlier table.
+    result does not depend on how deliveries are cut, ordered or repeated. Until a merge has
+    finished, readers see the earlier table.
+
+    The history is kept in ``n_buckets`` buckets by run and stretch of steps; by default one for
+    each task of the session that creates it. A merge opens only the delivery's buckets, scans three
+    narrow columns of them, and writes only the records that win.
     """
-    history = VersionedTable(delivery.sparkSession, path, STEP_KEY)
+    spark = delivery.sparkSession
+    stretch = f"xxhash64(bigint(run_id), step DIV {_STEPS_PER_STRETCH})"
+    history = VersionedTable(
+        spark, path, STEP_KEY, f"pmod({stretch}, {n_buckets or task_count(spark)})"
+    )
     winners = latest_records(delivery)
     if history.exists():
-        stored = _within_range(history.read().select(*STEP_KEY, "attempt"), delivery)
         outdated = F.expr(
             "new.run_id = stored.run_id AND new.step = stored.step "
             "AND new.attempt <= stored.attempt"
         )
-        winners = winners.alias("new").join(stored.alias("stored"), outdated, "left_anti")
+        stored = _within_reach(history, delivery).alias("stored")
+        winners = winners.alias("new").join(stored, outdated, "left_anti")
     history.write(winners)
 
 
@@ -33,12 +44,17 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
-def _within_range(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Drop, during the scan, the stored steps that the delivery cannot touch."""
+def _within_reach(history: VersionedTable, delivery: DataFrame) -> DataFrame:
+    """Read the stored steps that the delivery may touch, skipping other buckets and row groups."""
+    buckets, first_run, last_run, n_runs = delivery.selectExpr(
+        f"collect_set({history.bucket})", "min(run_id)", "max(run_id)", "count(DISTINCT run_id)"
+    ).first()
+    stored = history.read(set(buckets)).select(*STEP_KEY, "attempt")
+    stored = stored.where(F.col("run_id").between(first_run, last_run))
+    if n_runs > MAX_BROADCAST_ROWS:
+        return stored
     ranges = delivery.groupBy(F.expr("run_id AS run")).agg(
         F.expr("min(step) AS low"), F.expr("max(step) AS high")
     )
-    if not fits_broadcast(ranges):
-        return stored
     touched = F.expr("run_id = run AND step BETWEEN low AND high")
     return stored.join(F.broadcast(ranges), touched, "left_semi")

@@ -1,8 +1,10 @@
 """Turn a downloaded corpus into shuffled train and test shards."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seqfeed.operators.ordering import shuffle_tiers, train_test_split
+from seqfeed.operators.ordering import require_unique, shuffle_tiers, train_test_split
 from seqfeed.operators.samples import conform_samples, declared_length, validate_samples
 from seqfeed.session import materialize
 from seqfeed.settings import CorpusSettings
@@ -44,7 +46,8 @@ def prepare_cells(
 
     The corpus is read twice and shuffled once. The first read leaves a ledger of a few bytes per
     valid cell, on which the order, the split and the cuts between shards are all decided.
-    A finished ``output`` is refused. After a stop, simply run the job again.
+    A finished ``output`` is refused, as is a null or repeated ``sample_id``. After a stop, simply
+    run the job again.
     """
     spark = cells.sparkSession
     # Validating before the ids are retyped keeps the cast out of every test in the filter.
@@ -60,11 +63,13 @@ def prepare_cells(
                 "reject_reason",
             )
         )
+        require_unique(ledger, "sample_id")
         sizes = train_test_split(ledger.where(valid), settings.test_size, seed)
         sizes = sizes.select("sample_id", "split", "n_tokens")
         ledger.where(f"NOT {valid}").write.parquet(f"{dataset.path}/quarantine", compression="zstd")
         samples = conform_samples(checked.where(valid))
         fill_dataset(dataset, samples, sizes, shuffle_tiers(spark, seed), settings.shard_bytes)
+        dataset.details["settings"] = {"seed": seed, "corpus": asdict(settings)}
     return read_shards(spark, output)
 
 

@@ -7,10 +7,12 @@ needs no folder rename, so it also holds on object stores. One writer at a time
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from seqfeed.sources.storage import Storage
 _MARKER = "_finished.json"
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
 _VERSION_COLUMN = "_version"
-_COMPACT_EVERY = 100
+_BUCKET_COLUMN = "_bucket"
+_MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,10 @@ class VersionedFolder:
         self._storage = Storage(spark, path)
         self._published: list[str] = []
 
+    def was_started(self) -> bool:
+        """Tell whether any write has begun here, finished or not."""
+        return any(map(_FOLDER_NAME.fullmatch, self._storage.children("v*")))
+
     def newest_first(self) -> Iterator[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._storage.children("v*")))
         for number, name in sorted(((int(m[1]), m[0]) for m in matches), reverse=True):
@@ -82,66 +89,95 @@ def newest_path(spark: SparkSession, path: str) -> str:
 class VersionedTable:
     """A Parquet table that takes all-or-nothing appends or, given ``keys``, upserts.
 
-    A write stores only the changed rows, so it costs the same however large the table is.
-    Readers take each key's row from the newest version that has one. To keep that cheap, a keyed
-    table is compacted now and then; superseded versions stay on disk for readers in progress.
+    A write stores only the changed rows, as a new layer, and its marker lists all live layers; so
+    opening the table reads one marker. Readers take each key's row from the newest layer with one.
+
+    ``bucket`` is SQL for a small number that follows from the keys; the first write fixes it. A
+    reader may open only some buckets, and a bucket is compacted alone once it has many layers.
+    Superseded files stay on disk for readers in progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), bucket: str | None = None
+    ):
         self._spark = spark
         self._path = path
         self._folder = VersionedFolder(spark, path)
-        self._keys = list(keys)
+        self._when_new = {"keys": list(keys), "bucket": bucket, "batch_id": -1, "layers": {}}
 
     def exists(self) -> bool:
         return self._latest is not None
 
+    @property
+    def bucket(self) -> str:
+        """SQL for the bucket that a row belongs to."""
+        return self._details["bucket"] or "0"
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows``. A micro-batch that a restarted stream offers again is not stored."""
-        last_batch = self._latest.details["batch_id"] if self._latest else -1
-        if batch_id is not None and batch_id <= last_batch:
+        if batch_id is not None and batch_id <= self._details["batch_id"]:
             # It still has to be computed, because that is what commits the stream's state.
             rows.write.save(format="noop", mode="append")
             return
-        batch_id = last_batch if batch_id is None else batch_id
-        self._publish(rows, keys=self._keys, batch_id=batch_id, whole=False)
-        if self._keys and self._latest.number % _COMPACT_EVERY == 0:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as one version, after which readers skip all earlier ones."""
-        rows, details = self.read(), self._latest.details
-        self._publish(rows, keys=details["keys"], batch_id=details["batch_id"], whole=True)
-
-    def read(self) -> DataFrame:
-        versions = []
-        for version in self._folder.newest_first():
-            versions.append(version)
-            if version.details["whole"]:
-                break
-        if not versions:
+        self._publish(rows, self._details["layers"], batch_id)
+        depths = Counter(chain.from_iterable(self._details["layers"].values()))
+        deep = {bucket for bucket, depth in depths.items() if depth > _MAX_LAYERS}
+        if deep and self._details["keys"]:
+            self.compact(deep)
+
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Rewrite some buckets, or all, as one layer."""
+        others = self._layers(lambda bucket: buckets is not None and bucket not in buckets)
+        self._publish(self.read(buckets), others)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Read some buckets, or all. No file of another bucket is listed or opened."""
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self._path}")
-        schema = StructType.fromJson(versions[0].details["schema"])
-        keys = versions[0].details["keys"]
-        columns = [name for name in schema.names if name != _VERSION_COLUMN]
-        rows = self._spark.read.schema(schema).parquet(*(version.path for version in versions))
-        if keys and len(versions) > 1:
+        schema, keys = StructType.fromJson(self._details["schema"]), self._details["keys"]
+        layers = self._layers(lambda bucket: buckets is None or bucket in buckets)
+        parts = [(name, bucket) for name, held in layers.items() for bucket in held]
+        rows = self._spark.read.schema(schema).parquet(
+            *(f"{self._path}/{name}/{_BUCKET_COLUMN}={bucket}" for name, bucket in parts)
+        )
+        if keys and len(parts) > len({bucket for _, bucket in parts}):
             newest = [
                 F.expr(f"max_by(`{name}`, {_VERSION_COLUMN}) AS `{name}`")
                 for name in schema.names
                 if name not in keys
             ]
             rows = rows.groupBy(*keys).agg(*newest)
-        return rows.select(*columns)
+        return rows.select(*(name for name in schema.names if name != _VERSION_COLUMN))
 
     @cached_property
     def _latest(self) -> Version | None:
         """Listed once and then tracked, so that a long stream's writes do not slow down."""
         return self._folder.latest()
 
-    def _publish(self, rows: DataFrame, **details: Any) -> None:
+    @property
+    def _details(self) -> dict[str, Any]:
+        return self._latest.details if self._latest else self._when_new
+
+    def _layers(self, wanted: Callable[[int], bool]) -> dict[str, list[int]]:
+        """Map the names of the live layers to those of their buckets that are ``wanted``."""
+        layers = self._details["layers"].items()
+        return {name: some for name, held in layers if (some := list(filter(wanted, held)))}
+
+    def _publish(
+        self, rows: DataFrame, below: dict[str, list[int]], batch_id: int | None = None
+    ) -> None:
         number = self._latest.number + 1 if self._latest else 1
         rows = rows.selectExpr("*", f"{number}L AS {_VERSION_COLUMN}")
-        with self._folder.publish(number, schema=rows.schema.jsonValue(), **details) as version:
-            rows.write.parquet(version.path, compression="zstd")
+        details = self._details | {"schema": rows.schema.jsonValue(), "layers": dict(below)}
+        if batch_id is not None:
+            details["batch_id"] = batch_id
+        rows = rows.selectExpr("*", f"{self.bucket} AS {_BUCKET_COLUMN}")
+        if details["bucket"]:
+            rows = rows.hint("rebalance", _BUCKET_COLUMN)
+            rows = rows.sortWithinPartitions(_BUCKET_COLUMN, *details["keys"])
+        with self._folder.publish(number, **details) as version:
+            rows.write.parquet(version.path, partitionBy=_BUCKET_COLUMN, compression="zstd")
+            if folders := Storage(self._spark, version.path).children(f"{_BUCKET_COLUMN}=*"):
+                buckets = [int(folder.partition("=")[2]) for folder in folders]
+                version.details["layers"][version.path.rpartition("/")[2]] = buckets
         self._latest = version

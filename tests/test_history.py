@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from seqfeed.plans.history import merge_run_log, read_history
 from seqfeed.sources.storage import Storage
+from seqfeed.sources.versions import VersionedTable
 from tests.support import assert_same_rows, grouped, rows_of, table_of
 
 
@@ -32,3 +34,31 @@ def test_deliveries_may_be_cut_anyhow_repeated_and_interrupted(spark, odd, tmp_p
     for delivery in (second, third, first):
         merge_run_log(delivery, path)
     assert_same_rows(rows_of(read_history(spark, path)), winners(records))
+
+
+def test_a_delivery_opens_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    def delivery(n_runs, attempt):
+        steps = spark.range(10 * n_runs)
+        return steps.selectExpr("id DIV 10 AS run_id", "id % 10 AS step", f"{attempt} AS attempt")
+
+    def buckets(files):
+        return {re.search(r"_bucket=\d+", file)[0] for file in files}
+
+    def watched(table, *chosen):
+        opened.extend(read(table, *chosen).inputFiles())
+        return read(table, *chosen)
+
+    path, read, opened = str(tmp_path), VersionedTable.read, []
+    merge_run_log(delivery(100, 0), path, n_buckets=8)
+    before = set(read_history(spark, path).inputFiles())
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", watched)
+        patch.setattr("seqfeed.sources.versions._MAX_LAYERS", 2)
+        for n_runs, attempt in ((1, 1), (0, 5), (1, 2)):
+            merge_run_log(delivery(n_runs, attempt), path)
+
+    history = read_history(spark, path)
+    assert len(buckets(before)) == len(history.inputFiles()) == 8
+    assert len(buckets(opened)) == 1
+    assert buckets(before ^ set(history.inputFiles())) == buckets(opened)
+    assert dict(history.groupBy("attempt").count().collect()) == {0: 990, 2: 10}

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from seqfeed.operators.ordering import train_test_split
+from seqfeed.operators.ordering import shuffle_samples, train_test_split
+from seqfeed.plans.prepare import prepare_cells
 from seqfeed.queries import corpus
+from tests.odd_tables import VOCAB
 from tests.support import assert_same_rows, rows_of, shuffled
 
 
@@ -52,3 +54,11 @@ def test_only_the_seed_decides_the_order(spark, monkeypatch):
 def test_a_share_outside_the_open_unit_interval_is_refused(spark, share):
     with pytest.raises(ValueError, match="strictly between"):
         train_test_split(samples(spark, 5), share)
+
+
+@pytest.mark.parametrize("key", ["nullif(id, 3)", "least(id, 3)"])
+def test_a_null_or_repeated_id_is_refused(spark, tmp_path, key):
+    cells = spark.range(5).selectExpr(f"{key} AS sample_id", "array(5) AS input_ids")
+    for job in (shuffle_samples, train_test_split, lambda df: prepare_cells(df, str(tmp_path), VOCAB)):
+        with pytest.raises(ValueError, match="null or repeated"):
+            job(cells)

@@ -1,6 +1,9 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
+from seqfeed.cli import main
 from seqfeed.queries import corpus
 from seqfeed.queries.inputs import positioned_rows, stored_rows
 from seqfeed.sources import shards
@@ -60,9 +63,72 @@ def test_one_split_of_a_plain_export_is_read_without_the_other(spark, odd, odd_d
     assert_same_rows(rows_of(test.select(*COLUMNS)), expected_rows(odd, "test"))
 
 
-def test_a_repeated_key_leaves_no_finished_dataset(spark, tmp_path):
+def assert_unusable(spark, odd_dir, folder, error, message):
+    """Require that a dataset can be neither read nor fed."""
+    with pytest.raises(error, match=message):
+        shards.read_shards(spark, str(folder))
+    paths = {"input": folder, "output": folder.parent / "feed"}
+    paths["dictionary"] = f"{odd_dir}/token_dictionary.parquet"
+    with pytest.raises(error, match=message):
+        main(["feed", *(f"paths.{name}={path}" for name, path in paths.items())])
+    assert not paths["output"].exists()
+
+
+def test_plain_train_and_test_folders_are_read_whole(spark, odd, odd_dir, tmp_path):
+    root = tmp_path / "export"
+    stored_rows(spark, odd_dir, "train").drop("split").write.parquet(f"{root}/train")
+    assert_unusable(spark, odd_dir, root, FileNotFoundError, "test is missing")
+    stored_rows(spark, odd_dir, "test").write.parquet(f"{root}/test", partitionBy="shard")
+
+    test = shards.read_shards(spark, str(root), "test")
+    assert all("/export/test/" in file for file in test.inputFiles())
+    assert_same_rows(rows_of(test.select(*COLUMNS)), expected_rows(odd, "test"))
+    both = shards.read_shards(spark, str(root)).select(*COLUMNS)
+    assert_same_rows(rows_of(both), expected_rows(odd, "train", "test"))
+    (root / "train" / "_temporary").mkdir()
+    assert_unusable(spark, odd_dir, root, ValueError, "still being written")
+
+
+def test_a_dataset_that_lost_a_shard_or_was_never_finished_is_refused(spark, odd_dir, tmp_path):
+    root = tmp_path / "dataset"
+    shards.write_shards(positioned_rows(spark, odd_dir), str(root), shard_bytes=5000)
+    shutil.rmtree(*root.glob("*/shards/split=train/shard=1"))
+    assert_unusable(spark, odd_dir, root, ValueError, "Shard 1 of train")
+    assert shards.read_shards(spark, str(root), "test").count() > 0
+    next(root.glob("*/_finished.json")).unlink()
+    assert_unusable(spark, odd_dir, root, FileNotFoundError, "no finished dataset")
+
+
+def test_unknown_layouts_are_refused(spark, odd_dir, tmp_path):
+    stored_rows(spark, odd_dir).drop("split").write.parquet(f"{tmp_path}/export/training")
+    assert_unusable(spark, odd_dir, tmp_path / "export", ValueError, "known layout")
+    assert_unusable(spark, odd_dir, tmp_path / "export" / "training", ValueError, "lack the columns")
+
+
+def test_a_repeated_key_leaves_no_finished_dataset(spark, odd_dir, tmp_path):
     rows = spark.range(4).selectExpr("1L AS sample_id", "array(1, 2) AS input_ids", "2L AS length")
-    with pytest.raises(ValueError, match="lost or repeated"):
-        shards.write_shards(rows, str(tmp_path), shard_bytes=20)
+    with pytest.raises(ValueError, match="null or repeated"):
+        shards.write_shards(rows, f"{tmp_path}/dataset", shard_bytes=20)
     with pytest.raises(FileNotFoundError):
-        shards.read_index(spark, str(tmp_path))
+        shards.read_index(spark, f"{tmp_path}/dataset")
+    assert_unusable(spark, odd_dir, tmp_path / "dataset", FileNotFoundError, "is missing")
+
+
+def test_hashed_ids_need_one_route_per_shard(spark, tmp_path, monkeypatch):
+    route, n_routes = shards._route, []
+
+    def counted(cut, per_split):
+        n_routes.append(cut.count())
+        return route(cut, per_split)
+
+    monkeypatch.setattr(shards, "_route", counted)
+    rows = spark.range(10_000).selectExpr("xxhash64(id) sample_id", "array(1) input_ids", "1L length")
+    shards.write_shards(rows, str(tmp_path), shard_bytes=12_000)
+    written = shards.read_shards(spark, str(tmp_path)).sort("sample_id").collect()
+    assert n_routes == [10]
+    assert [(row.pos, row.shard) for row in written] == [(i, i // 1000) for i in range(10_000)]
+
+
+def test_an_empty_dataset_reads_back_empty(spark, odd_dir, tmp_path):
+    shards.write_shards(stored_rows(spark, odd_dir).where("sample_id IS NULL"), str(tmp_path))
+    assert shards.read_shards(spark, str(tmp_path)).collect() == []

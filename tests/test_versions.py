@@ -1,5 +1,6 @@
 import pytest
 
+from seqfeed.sources.storage import Storage
 from seqfeed.sources.versions import VersionedFolder, VersionedTable
 
 
@@ -36,8 +37,17 @@ def test_upserts_replace_whole_rows_and_survive_compaction(spark, tmp_path, monk
     table.compact()
     assert all("v00000003" in file for file in table.read().inputFiles())
     table.write(rows("(1, 'offered again')"), batch_id=1)
-    monkeypatch.setattr("seqfeed.sources.versions._COMPACT_EVERY", 4)
+    monkeypatch.setattr("seqfeed.sources.versions._MAX_LAYERS", 1)
     table.write(rows("(3, 'e')"), batch_id=2)
     reopened = VersionedTable(spark, str(tmp_path))
     assert all("v00000005" in file for file in reopened.read().inputFiles())
     assert dict(reopened.read().collect()) == {1: "a", 2: None, 3: "e", None: "d"}
+
+
+def test_opening_a_table_of_many_appends_reads_one_marker(spark, tmp_path, monkeypatch):
+    table, read_json, opened = VersionedTable(spark, str(tmp_path)), Storage.read_json, []
+    for size in range(6):
+        table.write(spark.range(size))
+    monkeypatch.setattr(Storage, "read_json", lambda *args: opened.append(args) or read_json(*args))
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 15
+    assert len(opened) == 1
