@@ -84,8 +84,7 @@ def _prepare(job: _Job) -> None:
 
 def _feed(job: _Job) -> None:
     """Write masked, padded batches per epoch and device, from the saved position on."""
-    rows = shards.read_shards(job.spark, job.path("input"))
-    feed.run_feed(rows, job.vocab, job.path("output"), job.settings)
+    feed.run_feed(job.stored_rows(), job.vocab, job.path("output"), job.settings)
 
 
 def _pretrain(job: _Job) -> None:

@@ -65,15 +65,22 @@ def assign_ranks(df: DataFrame, world_size: int = 8, even: bool = False) -> Data
 
 
 def assign_batches(
-    df: DataFrame, layout: Layout = Layout(), drop_last: bool = False, num_workers: int = 32
+    df: DataFrame,
+    layout: Layout = Layout(),
+    drop_last: bool = False,
+    num_workers: int = 32,
+    test_batch_size: int | None = None,
 ) -> DataFrame:
     """Add each row's device, ``batch_id``, ``slot``, loader ``worker`` and ``batch_rows``.
 
-    A device's last batch may be short; ``drop_last`` leaves such batches out.
+    A device's last batch may be short; ``drop_last`` leaves such batches out. The split ``test``
+    may have a batch size of its own.
     """
     size, devices = layout.batch_size, layout.world_size
+    if test_batch_size not in (None, size):
+        size = f"IF(split = 'test', {test_batch_size}, {size})"
     rank_rows = f"(split_rows - rank_id + {devices - 1}) DIV {devices}"
-    batches = _with_slots(df, layout).selectExpr(
+    batches = _with_slots(df, devices, size).selectExpr(
         "*",
         f"int(batch_id % {num_workers}) AS worker",
         f"int(least({size}, {rank_rows} - batch_id * {size})) AS batch_rows",
@@ -90,7 +97,7 @@ def assign_microbatches(df: DataFrame, sizes: Iterable[int] = (16,)) -> DataFram
 def limit_batches(rows: DataFrame, caps: Mapping[str, int], layout: Layout = Layout()) -> DataFrame:
     """Keep the stored rows of each split's leading batches. A cap of -1 keeps all batches."""
     kept = [leading_rows(rows, split, cap * layout.step_rows) for split, cap in caps.items()]
-    return _with_slots(reduce(DataFrame.unionByName, kept), layout)
+    return _with_slots(reduce(DataFrame.unionByName, kept), layout.world_size, layout.batch_size)
 
 
 def first_batch(rows: DataFrame, split: str = "test", batch_size: int = 16) -> DataFrame:
@@ -202,11 +209,9 @@ def map_batches(
     return gather_batches(df).groupBy(*key).agg(F.expr(rows)).mapInArrow(collate_each, keyed)
 
 
-def _with_slots(df: DataFrame, layout: Layout) -> DataFrame:
-    return assign_ranks(df, layout.world_size).selectExpr(
-        "*",
-        f"local_pos DIV {layout.batch_size} AS batch_id",
-        f"int(local_pos % {layout.batch_size}) AS slot",
+def _with_slots(df: DataFrame, world_size: int, batch_size: int | str) -> DataFrame:
+    return assign_ranks(df, world_size).selectExpr(
+        "*", f"local_pos DIV {batch_size} AS batch_id", f"int(local_pos % {batch_size}) AS slot"
     )
 
 

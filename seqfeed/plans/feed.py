@@ -1,14 +1,17 @@
 """Turn shards into the masked, padded batches that each device reads in each epoch.
 
-Rows are shuffled once, while they are small. Epochs, masks and padding, which multiply the data
-about a hundredfold, are added in the task that writes them. A written feed is laid out as::
+Rows are shuffled while they are small: once if their positions are stored, else once more to find
+these. Epochs, masks and padding, which multiply the data about a hundredfold, are added in the
+task that writes them. A written feed is laid out as::
 
     split=train/epoch=0/rank_id=3/part=0/...parquet
 
 so a device reads its own folder, part after part, and finds the batches in order.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +19,35 @@ from pyspark.sql import functions as F
 from seqfeed.functions.masking import Masking
 from seqfeed.functions.scalars import expressions
 from seqfeed.functions.tokens import NO_LABEL, count_of
-from seqfeed.model.schedule import to_epochs
-from seqfeed.operators.batching import assign_batches, pad_batches, resume_feed
+from seqfeed.model.schedule import Clock
+from seqfeed.operators import batching
 from seqfeed.operators.masking import mask_samples
-from seqfeed.session import task_count
-from seqfeed.settings import FeedSettings, Settings
-from seqfeed.sources.versions import VersionedFolder
+from seqfeed.operators.ordering import with_positions
+from seqfeed.session import session_options, task_count
+from seqfeed.settings import FeedSettings, Settings, require_same
+from seqfeed.sources.shards import SPLITS
+from seqfeed.sources.versions import Version, VersionedFolder
 from seqfeed.vocabulary import Vocabulary
 
+# A task writes one file per epoch. Up to this many stay open side by side, each buffering a row
+# group; for more epochs the task sorts its rows by epoch instead.
+_MAX_OPEN_FILES = 16
+_ROW_GROUP_BYTES = 16 << 20
+
 _FOLDERS = ("split", "epoch", "rank_id", "part")
 _COLUMNS = {
     "split": "string",
     "epoch": "int",
     "rank_id": "int",
     "part": "bigint",
+    "step": "bigint",
     "batch_id": "bigint",
     "slot": "int",
+    "worker": "int",
+    "microbatch": "int",
     "sample_id": "bigint",
     "pos": "bigint",
+    "is_repeat": "boolean",
     "width": "int",
     "n_tokens": "bigint",
     "n_targets": "bigint",
@@ -68,22 +82,38 @@ def load_position(spark: SparkSession, output: str) -> FeedPosition:
 def run_feed(
     rows: DataFrame, vocab: Vocabulary, output: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Write the feed from the saved position on, and return the rows written."""
-    spark = rows.sparkSession
-    feed = training_feed(rows, vocab, settings, load_position(spark, output))
-    with VersionedFolder(spark, f"{output}/batches").publish() as version:
+    """Write the feed from the saved position on, with a record of its settings; return its rows.
+
+    A feed is not resumed with another seed, masking rate, dictionary or number of rows than it was
+    begun with. Its layout may change, because a position counts rows.
+    """
+    spark, sizes = rows.sparkSession, _split_sizes(rows)
+    start, feeds = load_position(spark, output), VersionedFolder(spark, f"{output}/batches")
+    record = {"settings": asdict(settings), "draws": settings.draws(vocab, sizes)}
+    if start != FeedPosition() and (begun := feeds.latest()):
+        require_same(begun.details["draws"], record["draws"])
+
+    side_by_side = _clock(settings, sizes).epochs <= _MAX_OPEN_FILES
+    feed = _feed(rows, vocab, settings, start, sizes, sort_epochs=not side_by_side)
+    # Spark falls back to a sort of its own as soon as a task reaches the limit.
+    options = {"spark.sql.maxConcurrentOutputFileWriters": side_by_side * (_MAX_OPEN_FILES + 1)}
+    with feeds.publish(**record) as version, session_options(spark, options):
         writer = feed.write.option("maxRecordsPerFile", 0).partitionBy(*_FOLDERS)
-        writer.parquet(version.path, compression="zstd")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
+            version.path, compression="zstd"
+        )
     return read_feed(spark, output)
 
 
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
     """Read the feed written last. Filters on split, epoch and device select folders."""
-    version = VersionedFolder(spark, f"{output}/batches").latest()
-    if version is None:
-        raise FileNotFoundError(f"No feed has been written to {output}")
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return spark.read.schema(schema).parquet(version.path).selectExpr(*_COLUMNS)
+    return spark.read.schema(schema).parquet(_last_feed(spark, output).path).selectExpr(*_COLUMNS)
+
+
+def read_feed_settings(spark: SparkSession, output: str) -> dict[str, Any]:
+    """Return the resolved settings of the feed written last, shaped like a settings file."""
+    return _last_feed(spark, output).details["settings"]
 
 
 def training_feed(
@@ -92,24 +122,13 @@ def training_feed(
     settings: Settings = Settings(),
     start: FeedPosition = FeedPosition(),
 ) -> DataFrame:
-    """Return one masked, padded row per epoch and positioned sample, from ``start`` on.
+    """Return one masked, padded row per epoch and stored sample, from ``start`` on.
 
-    The train split comes in every epoch, always in the same order but with fresh masks. The test
-    split follows the last epoch of each evaluation interval.
+    The train split comes in every epoch, always in the same order but with fresh masks, until the
+    run's duration in epochs or steps is over. The test split follows each epoch in which an
+    evaluation interval ends; its ``step`` is null.
     """
-    batches = _gather_parts(rows, settings.feed)
-    epochs = range(to_epochs(settings.max_duration))
-    interval = to_epochs(settings.eval_interval) if settings.eval_interval else 0
-    eval_epochs = epochs[interval - 1 :: interval] if interval else []
-    train, test = (", ".join(map(str, numbers)) for numbers in (epochs, eval_epochs))
-    repeated = batches.selectExpr(
-        "*",
-        f"explode(CAST(IF(split = 'train', array({train}), array({test})) AS array<int>)) AS epoch",
-    )
-    consumed = F.expr(f"IF(split = 'train', {start.rows_consumed}, 0)")
-    ahead = resume_feed(repeated, start.epoch, consumed).sortWithinPartitions(*_FOLDERS, "pos")
-    masked = mask_samples(ahead, Masking(vocab, settings.feed.mlm_probability, settings.seed))
-    return pad_batches(_with_mask_counts(masked, vocab), vocab).selectExpr(*_COLUMNS)
+    return _feed(rows, vocab, settings, start, _split_sizes(rows))
 
 
 def summarize_batches(feed: DataFrame) -> DataFrame:
@@ -127,25 +146,86 @@ def summarize_batches(feed: DataFrame) -> DataFrame:
     )
 
 
-def _gather_parts(rows: DataFrame, feed: FeedSettings) -> DataFrame:
-    """Assign batches, deal the files they will go to evenly over the tasks, and add ``width``."""
+def _last_feed(spark: SparkSession, output: str) -> Version:
+    version = VersionedFolder(spark, f"{output}/batches").latest()
+    if version is None:
+        raise FileNotFoundError(f"No feed has been written to {output}")
+    return version
+
+
+def _split_sizes(rows: DataFrame) -> dict[str, int]:
+    return rows.selectExpr(*(f"count_if(split = '{s}') AS {s}" for s in SPLITS)).first().asDict()
+
 
-    def batches_of(split: str) -> DataFrame:
-        chosen, max_rows = rows.where(f"split = '{split}'"), feed.max_rows(split)
-        if max_rows is not None:
-            chosen = chosen.where(f"pos < {max_rows}")
-        return assign_batches(chosen, feed.layout(split))
+def _clock(settings: Settings, sizes: Mapping[str, int]) -> Clock:
+    return Clock.of(settings.max_duration, max(settings.feed.steps("train", sizes["train"]), 1))
 
-    tasks = task_count(rows.sparkSession)
+
+def _feed(
+    rows: DataFrame,
+    vocab: Vocabulary,
+    settings: Settings,
+    start: FeedPosition,
+    sizes: Mapping[str, int],
+    sort_epochs: bool = False,
+) -> DataFrame:
+    clock = _clock(settings, sizes)
+    epochs = range(clock.epochs), clock.epochs_ending(settings.eval_interval)
+    listed = _by_split(*(f"array({', '.join(map(str, numbers))})" for numbers in epochs))
+    repeated = (
+        _gather_parts(_batches(rows, settings.feed), settings.feed, sizes)
+        .selectExpr("*", f"explode(CAST({listed} AS array<int>)) AS epoch")
+        .selectExpr("*", _by_split(f"epoch * {clock.per_epoch}L + batch_id", "NULL") + " AS step")
+        .where(f"step IS NULL OR step < {clock.total}")
+    )
+    ahead = batching.resume_feed(repeated, start.epoch, F.expr(_by_split(start.rows_consumed, 0)))
+    if sort_epochs:
+        ahead = ahead.sortWithinPartitions(*_FOLDERS, "pos")
+    masked = mask_samples(ahead, Masking(vocab, settings.feed.mlm_probability, settings.seed))
+    return batching.pad_batches(_with_mask_counts(masked, vocab), vocab).selectExpr(*_COLUMNS)
+
+
+def _by_split(train: str | int, test: str | int) -> str:
+    return f"IF(split = 'train', {train}, {test})"
+
+
+def _batches(rows: DataFrame, feed: FeedSettings) -> DataFrame:
+    """Deal the rows of both splits to devices, batches, loader workers and microbatches."""
+    if "pos" not in rows.columns:
+        rows = with_positions(rows)
+    train, test = (feed.max_rows(split) for split in SPLITS)
+    train, test = (2**62 if cap is None else cap for cap in (train, test))
+    rows = rows.where(f"split = 'train' AND pos < {train} OR split = 'test' AND pos < {test}")
+    rows = rows.withColumn("split_rows", F.expr(f"least(split_rows, {_by_split(train, test)})"))
+    if feed.even:
+        rows = batching.assign_ranks(rows, feed.world_size, even=True)
+    else:
+        rows = rows.withColumn("is_repeat", F.lit(False))
+    batches = batching.assign_batches(
+        rows, feed.layout("train"), feed.drop_last, feed.num_workers, feed.eval_batch_size
+    )
+    return batching.assign_microbatches(batches, [feed.microbatch_size])
+
+
+def _gather_parts(batches: DataFrame, feed: FeedSettings, sizes: Mapping[str, int]) -> DataFrame:
+    """Give each device's part of a split a task of its own, rows in order, and add ``width``.
+
+    Parts are even, and small enough for a file and for every core to get one.
+    """
+    steps = [max(feed.steps(split, sizes[split]), 1) for split in SPLITS]
+    fair_share = -(-max(steps) * feed.world_size // task_count(batches.sparkSession))
+    parts = [-(-n // min(fair_share, feed.batches_per_file)) for n in steps]
+    task = f"int(({_by_split(0, parts[0])} + part) * {feed.world_size} + rank_id)"
+    batch = (
+        "PARTITION BY task, batch_id ORDER BY pos "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    )
     return (
-        batches_of("train")
-        .union(batches_of("test"))
-        .selectExpr("*", f"batch_id DIV {feed.batches_per_file} AS part")
-        .selectExpr("*", f"int((part * {feed.world_size} + rank_id) % {tasks}) AS task")
-        .repartitionById(tasks, "task")
-        .selectExpr(
-            "*", "max(size(input_ids)) OVER (PARTITION BY task, split, rank_id, batch_id) AS width"
-        )
+        batches.selectExpr("*", f"batch_id * {_by_split(*parts)} DIV {_by_split(*steps)} AS part")
+        .selectExpr("*", f"{task} AS task")
+        .repartitionById(sum(parts) * feed.world_size, "task")
+        .selectExpr("*", f"max(size(input_ids)) OVER ({batch}) AS width")
+        .sortWithinPartitions("task", "batch_id", "pos")
     )
 
 

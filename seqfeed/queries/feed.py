@@ -26,17 +26,17 @@ def feed_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ten epochs of masked, padded batches for 8 devices, and describe each batch."""
-    rows, vocab = positioned_rows(spark, data_dir), vocabulary(spark, data_dir)
+    rows, vocab = stored_rows(spark, data_dir), vocabulary(spark, data_dir)
     return feed.summarize_batches(feed.run_feed(rows, vocab, work_folder(spark, "feed")))
 
 
 def resume_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the position of an interrupted run, and write the feed that it has yet to consume."""
     output, layout = work_folder(spark, "feed"), batching.Layout()
-    steps_done = layout.steps(stored_rows(spark, data_dir, "train").count()) // 2
+    train = stored_rows(spark, data_dir, "train")
+    steps_done = layout.steps(train.count()) // 2
     position = feed.FeedPosition(INTERRUPTED_EPOCH, steps_done * layout.step_rows)
     feed.save_position(spark, output, position)
-    train = positioned_rows(spark, data_dir, "train")
     return feed.run_feed(train, vocabulary(spark, data_dir), output).select(
         "epoch", "sample_id", "pos", "rank_id", "batch_id", "slot", "width", "n_targets"
     )

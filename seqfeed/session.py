@@ -4,7 +4,8 @@ import os
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -41,6 +42,22 @@ def job_session() -> SparkSession:
     return local_session()
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
+    """Set SQL options for the length of a block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

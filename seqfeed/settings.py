@@ -3,7 +3,7 @@
 import json
 import tomllib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
+from dataclasses import asdict, dataclass, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any, get_args
 
@@ -11,6 +11,7 @@ from seqfeed.model.optimizer import Optimizer
 from seqfeed.model.schedule import Clock, Schedule
 from seqfeed.operators.batching import Layout
 from seqfeed.sources.shards import SHARD_BYTES
+from seqfeed.vocabulary import Vocabulary
 
 try:
     import yaml
@@ -39,16 +40,29 @@ class CorpusSettings:
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """How rows reach the devices. The two caps count batches per epoch; -1 keeps all."""
+    """How rows reach the devices. The two caps count batches per epoch; -1 keeps all.
+
+    ``even`` repeats leading rows until all devices have equally many, and ``drop_last`` leaves out
+    a device's short last batch.
+    """
 
     world_size: int = 8
     train_batch_size: int = 16
     eval_batch_size: int = 16
     train_batches: int = -1
     eval_batches: int = -1
+    microbatch_size: int = 16
+    num_workers: int = 32
+    even: bool = False
+    drop_last: bool = False
     mlm_probability: float = 0.15
     batches_per_file: int = 4096
 
+    def __post_init__(self) -> None:
+        batch_sizes = (self.train_batch_size, self.eval_batch_size, self.microbatch_size)
+        if min(*batch_sizes, self.world_size, self.num_workers, self.batches_per_file) < 1:
+            raise ValueError(f"Devices, workers and batch sizes must be positive: {self}")
+
     def layout(self, split: str) -> Layout:
         batch_size = self.train_batch_size if split == "train" else self.eval_batch_size
         return Layout(self.world_size, batch_size)
@@ -58,6 +72,14 @@ class FeedSettings:
         cap = self.train_batches if split == "train" else self.eval_batches
         return None if cap < 0 else cap * self.layout(split).step_rows
 
+    def steps(self, split: str, n_rows: int) -> int:
+        """Return the steps that one pass over a split of ``n_rows`` takes."""
+        layout, max_rows = self.layout(split), self.max_rows(split)
+        n_rows = n_rows if max_rows is None else min(n_rows, max_rows)
+        if self.drop_last:
+            return -(-n_rows // layout.world_size) // layout.batch_size
+        return layout.steps(n_rows)
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -118,6 +140,22 @@ class Settings:
             if duration is not None:
                 clock.steps(duration)  # Raises now, rather than hours into a run.
 
+    def draws(self, vocab: Vocabulary, sizes: Mapping[str, int]) -> dict[str, Any]:
+        """List what decides the rows and masks of an epoch, given the sizes of the splits."""
+        return {
+            "seed": self.seed,
+            "mlm_probability": self.feed.mlm_probability,
+            "dictionary": asdict(vocab),
+            **{f"{split}_rows": n_rows for split, n_rows in sizes.items()},
+        }
+
+
+def require_same(saved: Mapping[str, Any], current: Mapping[str, Any]) -> None:
+    """Refuse to resume a job whose record differs from the one that it was begun with."""
+    changes = [f"{k} was {v}, not {current.get(k)}" for k, v in saved.items() if current.get(k) != v]
+    if changes:
+        raise ValueError(f"Cannot resume: {'; '.join(changes)}")
+
 
 # A quick run on 12 devices that never evaluates and saves a checkpoint piece per device.
 SHARDED_TRIAL = Settings(

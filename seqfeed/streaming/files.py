@@ -4,13 +4,13 @@ Every job keeps its progress in ``<output>/progress``, beside its tables, so sta
 with the same ``output`` goes on where it stopped.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from seqfeed.session import session_options
 from seqfeed.sources.storage import Storage
 from seqfeed.sources.tables import SCHEMAS
 from seqfeed.sources.versions import VersionedTable
@@ -71,18 +71,7 @@ def start(
 ) -> StreamingQuery:
     """Start a job. It runs every ``interval`` or, without one, until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
+    unset = {name: v for name, v in _STATE_OPTIONS.items() if spark.conf.get(name, None) is None}
+    # A query copies the session's options when it starts.
+    with session_options(spark, unset):
         return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set the state options just while a query starts, which is when it copies them."""
-    unset = [name for name in _STATE_OPTIONS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_OPTIONS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
