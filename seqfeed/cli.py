@@ -13,7 +13,7 @@ from seqfeed.analysis.predictions import of_scorer
 from seqfeed.functions.masking import Masking
 from seqfeed.model.architecture import Model
 from seqfeed.operators.samples import unusable_samples
-from seqfeed.plans import continuation, feed, history, infer, prepare, pretrain
+from seqfeed.plans import annotate, continuation, feed, history, infer, prepare, pretrain
 from seqfeed.queries.catalog import catalog
 from seqfeed.session import job_session
 from seqfeed.settings import SHARDED_TRIAL, Settings, load_settings
@@ -136,6 +136,26 @@ def _evaluate(job: _Job) -> None:
     job.save_scores(infer.evaluate_model(job.stored_rows("test"), models, job.masking()))
 
 
+def _score(job: _Job) -> None:
+    """Mask and score a whole raw corpus with a model that is already registered."""
+    cells, settings = read_as(job.spark, "cells", job.path("input")), job.settings
+    annotate.score_corpus(
+        cells,
+        ModelRegistry(job.spark, job.path("registry")),
+        settings.model.registered_name,
+        settings.model.registered_version,
+        job.path("output"),
+        settings.feed.mlm_probability,
+        settings.seed,
+    )
+
+
+def _embed(job: _Job) -> None:
+    """Turn every valid cell of a raw corpus into one vector, with a full checkpoint."""
+    cells = read_as(job.spark, "cells", job.path("input"))
+    annotate.embed_corpus(cells, job.full_checkpoint(), job.vocab, job.path("output"))
+
+
 def _merge_log(job: _Job) -> None:
     """Upsert a delivery of monitor records into the stored history of runs."""
     history.merge_run_log(read_as(job.spark, "run_log", job.path("input")), job.path("output"))
@@ -187,6 +207,8 @@ _COMMANDS: dict[str, Callable[[_Job], None]] = {
     "infer": _infer,
     "infer-sharded": _infer_sharded,
     "evaluate": _evaluate,
+    "score": _score,
+    "embed": _embed,
     "merge-log": _merge_log,
     "stream-shards": _stream_shards,
     "stream-requests": _stream_requests,

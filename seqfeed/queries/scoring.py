@@ -1,6 +1,6 @@
 """Queries that run saved checkpoints over the test split or over clients' requests."""
 
-from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqfeed.analysis import requests
 from seqfeed.model.architecture import Model
 from seqfeed.operators import scoring
-from seqfeed.plans import infer
+from seqfeed.plans import annotate, infer
 from seqfeed.queries.inputs import answerable, standard_masking, stored_rows, vocabulary
 from seqfeed.session import work_folder
 from seqfeed.settings import ModelSettings
@@ -82,12 +82,8 @@ def score_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register two checkpoints as versions of a model, and call both by name to fill in masks."""
     vocab = vocabulary(spark, data_dir)
-    dictionary = read_table(spark, data_dir, "token_dictionary")
-    registry = ModelRegistry(spark, work_folder(spark, "registry"))
-    calls = []
-    for checkpoint_name in ("ep5", "ep10"):
-        model = _checkpoint(spark, data_dir, vocab, checkpoint_name)
-        version = registry.register(_MODEL_NAME, model, dictionary, vocab)
+    registry, calls = _registry(spark, data_dir, vocab), []
+    for version in (1, 2):
         registry.function(_MODEL_NAME, version)
         calls.append(f"{version}, {_MODEL_NAME}_v{version}(input_ids, attention_mask)")
     return (
@@ -104,12 +100,26 @@ def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scoring.spread(answerable(spark, data_dir, vocab), "request_id")
     full = load_full_checkpoints(read_table(spark, data_dir, "full_weights"), vocab)
     sharded = load_sharded_checkpoint(read_table(spark, data_dir, "sharded_weights"), vocab)
+    models = chain(((f"full/{name}", model) for name, model in full), [("sharded/sharded", sharded)])
+    return scoring.measure_models(rows, models).selectExpr(
+        "split(checkpoint_name, '/', 2)[0] AS kind",
+        "split(checkpoint_name, '/', 2)[1] AS checkpoint_name",
+        "* EXCEPT (checkpoint_name, n_samples, n_tokens)",
+    )
+
+
+def score_new_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register two checkpoints, then score the raw corpus knowing only a name and a version."""
+    registry = _registry(spark, data_dir, vocabulary(spark, data_dir))
+    cells, output = read_table(spark, data_dir, "cells"), work_folder(spark, "scores")
+    return annotate.score_corpus(cells, registry, _MODEL_NAME, 2, output)
 
-    def measured(kind: str, models: Iterable[tuple[str, Model]]) -> DataFrame:
-        measures = scoring.measure_models(rows, models).drop("n_samples", "n_tokens")
-        return measures.select(F.lit(kind).alias("kind"), "*")
 
-    return measured("full", full).union(measured("sharded", [("sharded", sharded)]))
+def embed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every valid cell into one vector with the last checkpoint, and store the vectors."""
+    vocab = vocabulary(spark, data_dir)
+    cells, model = read_table(spark, data_dir, "cells"), _checkpoint(spark, data_dir, vocab)
+    return annotate.embed_corpus(cells, model, vocab, work_folder(spark, "embeddings"))
 
 
 def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +129,14 @@ def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.sampled_evaluation(sent, _checkpoint(spark, data_dir, vocab), vocab)
 
 
+def _registry(spark: SparkSession, data_dir: str, vocab: Vocabulary) -> ModelRegistry:
+    """Start a registry with the checkpoints of epochs 5 and 10 as versions 1 and 2."""
+    dictionary = read_table(spark, data_dir, "token_dictionary")
+    registry = ModelRegistry(spark, work_folder(spark, "registry"))
+    for name in ("ep5", "ep10"):
+        registry.register(_MODEL_NAME, _checkpoint(spark, data_dir, vocab, name), dictionary, vocab)
+    return registry
+
+
 def _checkpoint(spark: SparkSession, data_dir: str, vocab: Vocabulary, name: str = "ep10") -> Model:
     return load_full_checkpoint(read_table(spark, data_dir, "full_weights"), name, vocab)

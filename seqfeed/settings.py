@@ -86,6 +86,7 @@ class ModelSettings:
     """The encoder to train, or the saved one to load and the name to register it under.
 
     ``checkpoint_name`` is needed only where the table of weights holds several checkpoints.
+    ``registered_version`` picks a registered model to score with; by default the newest.
     """
 
     width: int = 256
@@ -96,6 +97,7 @@ class ModelSettings:
     dropout: float = 0.02
     checkpoint_name: str | None = None
     registered_name: str = "masked_genes"
+    registered_version: int | None = None
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,18 @@ class CheckpointSettings:
     autoresume: bool = True
 
 
+@dataclass(frozen=True)
+class AveragingSettings:
+    """How many replicas train side by side (by default one per core), and how often they meet."""
+
+    replicas: int | None = None
+    per_epoch: int = 1
+
+    def __post_init__(self) -> None:
+        if self.per_epoch < 1 or (self.replicas is not None and self.replicas < 1):
+            raise ValueError(f"Replicas and averagings per epoch must be positive: {self}")
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a folder is followed. Without an ``interval``, a job stops once it has caught up."""
@@ -118,7 +132,7 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings. ``pause_at`` ends an attempt early, as when its time on a cluster is up."""
+    """All settings. With ``pause_at``, training stops at the first averaging from there on."""
 
     seed: int = 42
     run_id: int = 0
@@ -131,6 +145,7 @@ class Settings:
     model: ModelSettings = ModelSettings()
     optimizer: Optimizer = Optimizer()
     scheduler: Schedule = Schedule()
+    averaging: AveragingSettings = AveragingSettings()
     checkpoints: CheckpointSettings = CheckpointSettings()
     stream: StreamSettings = StreamSettings()
 
@@ -157,12 +172,12 @@ def require_same(saved: Mapping[str, Any], current: Mapping[str, Any]) -> None:
         raise ValueError(f"Cannot resume: {'; '.join(changes)}")
 
 
-# A quick run on 12 devices that never evaluates and saves a checkpoint piece per device.
+# A run on 12 devices that never evaluates and saves a checkpoint piece per device.
 SHARDED_TRIAL = Settings(
     eval_interval=None,
-    feed=FeedSettings(world_size=12, train_batch_size=12, train_batches=150),
+    feed=FeedSettings(world_size=12, train_batch_size=12),
     optimizer=Optimizer(name="adamw", lr=3e-5, weight_decay=3e-6),
-    scheduler=Schedule(name="linear"),
+    scheduler=Schedule(t_warmup="0ba", alpha_f=0.0),
     checkpoints=CheckpointSettings(keep=-1, sharded=True),
 )
 

@@ -132,7 +132,11 @@ def padded(values: list[int], width: int, filler: int) -> list[int]:
 
 
 def logprobs(model, ids, attention_mask=None) -> np.ndarray:
-    """Run the encoder by the book: all positions, padding included, in double precision."""
+    return by_the_book(model, ids, attention_mask)[1]
+
+
+def by_the_book(model, ids, attention_mask=None) -> tuple[np.ndarray, np.ndarray]:
+    """Give final states and log-probabilities at all positions, in double precision."""
     weights = model.astype("float64").tensors()
     attended = np.array(attention_mask or [1] * len(ids), bool)
 
@@ -164,9 +168,9 @@ def logprobs(model, ids, attention_mask=None) -> np.ndarray:
         x = norm(f"{layer}.attention.output", x + dense(f"{layer}.attention.output.dense", mixed))
         wide = dense(f"{layer}.intermediate.dense", x).clip(0)
         x = norm(f"{layer}.output", x + dense(f"{layer}.output.dense", wide))
-    x = norm("cls.predictions.transform", dense("cls.predictions.transform.dense", x).clip(0))
+    y = norm("cls.predictions.transform", dense("cls.predictions.transform.dense", x).clip(0))
     embeddings = weights["bert.embeddings.word_embeddings.weight"]
-    return log_softmax(x @ embeddings.T + weights["cls.predictions.bias"])
+    return x, log_softmax(y @ embeddings.T + weights["cls.predictions.bias"])
 
 
 def targets(model, request: dict) -> list[tuple[int, int, np.ndarray]]:

@@ -3,11 +3,13 @@
 import pytest
 
 from seqfeed.cli import main
+from seqfeed.plans.annotate import read_annotations
 from seqfeed.plans.feed import read_feed
 from seqfeed.plans.history import read_history
 from seqfeed.sources.arrow_dataset import write_arrow_dataset
 from seqfeed.sources.shards import read_shards
 from seqfeed.sources.tables import read_table
+from seqfeed.sources.versions import VersionedFolder
 from seqfeed.streaming.files import read_output
 from tests import odd_tables
 from tests.support import grouped, is_valid
@@ -93,6 +95,26 @@ def test_continued_weights_can_be_evaluated(spark, odd_dir, run):
     assert spark.read.parquet(f"{measured}/scores").first().checkpoint_name == "ba1"
 
 
+def test_a_registered_model_scores_a_corpus_without_registering_again(spark, odd, odd_dir, folder, run):
+    cells, named = f"paths.input={odd_dir}/cells.parquet", "model.registered_name=stable"
+    run("infer", "stable-scores", named, *saved_model(odd_dir))
+    scored = run("score", "corpus-scores", cells, named, "paths.dictionary=none", "seed=3")
+    assert read_annotations(spark, scored).count() == len(odd["cells"])
+    record = {"model_name": "stable", "model_version": 1, "seed": 3, "mlm_probability": 0.15}
+    assert VersionedFolder(spark, scored).latest().details == record
+    assert len(list((folder / "registry" / "stable").iterdir())) == 1
+    for unknown in ([named, "model.registered_version=2"], ["model.registered_name=other"]):
+        with pytest.raises(LookupError):
+            run("score", "no-scores", cells, *unknown)
+
+
+def test_cells_are_embedded_or_set_aside(spark, odd, odd_dir, run):
+    output = run("embed", "vectors", f"paths.input={odd_dir}/cells.parquet", *saved_model(odd_dir))
+    n_valid = sum(map(is_valid, odd["cells"]))
+    assert read_annotations(spark, output).count() == n_valid
+    assert read_annotations(spark, output, "set_aside").count() == len(odd["cells"]) - n_valid
+
+
 def test_a_delivery_is_merged(spark, odd, odd_dir, run):
     history = run("merge-log", "history", f"paths.input={odd_dir}/run_log.parquet")
     assert read_history(spark, history).count() == len(grouped(odd["run_log"], "run_id", "step"))

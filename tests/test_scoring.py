@@ -5,13 +5,17 @@ import math
 import numpy as np
 import pytest
 
+from seqfeed.operators import scoring as operators
 from seqfeed.queries import scoring
+from seqfeed.queries.inputs import answerable
 from seqfeed.sources.registry import ModelRegistry
 from seqfeed.sources.tables import read_table
-from tests.odd_tables import VOCAB, model
+from tests.odd_tables import VOCAB, model, write
 from tests.support import (
     assert_same_rows,
+    by_the_book,
     is_usable,
+    is_valid,
     logprobs,
     masked,
     mean_loss,
@@ -166,3 +170,54 @@ def test_a_registered_model_is_callable_from_sql_and_dataframes(spark, odd, odd_
         registry.load("genes", 2)
     with pytest.raises(ValueError, match="identifier"):
         registry.load("../genes")
+
+
+def test_models_are_broadcast_in_bounded_groups_over_rows_computed_once(spark, odd_dir, monkeypatch):
+    broadcast, sent, most_alive = operators.broadcast_model, [], []
+    passes = spark.sparkContext.accumulator(0)
+
+    def watched(*arguments):
+        sent.append(broadcast(*arguments))
+        most_alive.append(sum(each._jbroadcast.isValid() for each in sent))
+        return sent[-1]
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    monkeypatch.setattr(operators, "broadcast_model", watched)
+    monkeypatch.setattr(operators, "MAX_GROUP_BYTES", 2 * model("ep5").values.nbytes)
+    rows = answerable(spark, odd_dir, VOCAB).coalesce(1)
+    models = ((str(number), model("ep5")) for number in range(5))
+    measured = operators.measure_models(rows.mapInArrow(counted, rows.schema), models).collect()
+    assert sorted(row.checkpoint_name for row in measured) == list("01234")
+    assert (most_alive, passes.value) == ([1, 2, 1, 2, 1], 1)
+
+
+def test_a_raw_corpus_is_scored_by_a_registered_version(spark, odd, odd_dir):
+    later = ["n_tokens", "masked_ids", "labels", "predicted_ids", "loss"]
+    expected = []
+    for cell in odd["cells"]:
+        row = {"sample_id": cell["sample_id"], **dict.fromkeys(later)}
+        if is_valid(cell):
+            row = inferred("ep10", cell | dict(zip(("input_ids", "labels"), masked(cell))))
+            guesses = zip(row["predicted_ids"], row["labels"])
+            row["predicted_ids"] = [guess for guess, label in guesses if label != -100]
+        expected.append(row | {"model_version": 2, "rejected": not is_valid(cell)})
+    scores = scoring.score_new_corpus(spark, odd_dir)
+    scores = scores.selectExpr("* EXCEPT (reject_reason)", "reject_reason IS NOT NULL AS rejected")
+    assert_same_rows(rows_of(scores), expected, SINGLE_PRECISION)
+
+
+def test_each_valid_cell_is_embedded_by_the_mean_state_of_its_genes(spark, odd, tmp_path):
+    only_special = {"sample_id": -1, "input_ids": [VOCAB.pad_id], "length": 1, "study_id": None}
+    tables = odd | {"cells": [*odd["cells"], only_special]}
+    for name in ("cells", "token_dictionary", "full_weights"):
+        write(name, tables[name], tmp_path / f"{name}.parquet")
+    vectors = {row.sample_id: row for row in scoring.embed_cells(spark, str(tmp_path)).collect()}
+    for cell in filter(is_valid, tables["cells"]):
+        row, ids = vectors.pop(cell["sample_id"]), cell["input_ids"]
+        states = by_the_book(model("ep10"), ids)[0][~np.isin(ids, [VOCAB.pad_id, VOCAB.mask_id])]
+        assert (row.study_id, row.n_genes) == (cell["study_id"], len(states))
+        assert row.embedding == (pytest.approx(states.mean(0), abs=1e-5) if len(states) else None)
+    assert not vectors

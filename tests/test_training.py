@@ -9,15 +9,27 @@ from seqfeed.model.architecture import Architecture, Model
 from seqfeed.model.encoder import Encoder, Sequence
 from seqfeed.model.optimizer import Optimizer, TrainingState
 from seqfeed.model.schedule import SCHEDULERS, Clock, Schedule
-from seqfeed.operators import gradients
+from seqfeed.operators import gradients, vectors
 from seqfeed.plans.continuation import continue_training
-from seqfeed.plans.monitor import read_training_log
+from seqfeed.plans.monitor import Monitor, read_training_log
 from seqfeed.plans.pretrain import pretrain
 from seqfeed.queries import training
 from seqfeed.queries.inputs import answerable, stored_rows, vocabulary
-from seqfeed.settings import CheckpointSettings, FeedSettings, ModelSettings, Settings
+from seqfeed.settings import (
+    SHARDED_TRIAL,
+    AveragingSettings,
+    CheckpointSettings,
+    FeedSettings,
+    ModelSettings,
+    Settings,
+)
 from seqfeed.sources.tables import read_table
-from seqfeed.sources.weights import load_full_checkpoint, read_full_checkpoints
+from seqfeed.sources.weights import (
+    CheckpointStore,
+    load_full_checkpoint,
+    load_sharded_checkpoint,
+    read_full_checkpoints,
+)
 from tests import odd_tables
 from tests.odd_tables import VOCAB
 from tests.support import (
@@ -38,8 +50,24 @@ SHORT_RUN = Settings(
     feed=FeedSettings(world_size=3, train_batch_size=100),
     model=ModelSettings(width=8, layers=1, feed_forward=8),
     optimizer=Optimizer(lr=0.01),
+    averaging=AveragingSettings(replicas=3, per_epoch=2),
     checkpoints=CheckpointSettings(interval="3ba"),
 )
+NO_DROPOUT = replace(SHORT_RUN, model=replace(SHORT_RUN.model, dropout=0.0))
+
+
+def counting_rows(spark, count, last="id"):
+    """Make train rows whose ids count upwards; the last row starts from ``last``."""
+    start = f"4 + IF(id = {count - 1}, {last}, id) % 10"
+    return spark.range(count).selectExpr(
+        *("id AS sample_id", "'train' AS split", "0L AS shard", "int(id) AS shard_row"),
+        f"sequence(int({start}), int({start}) + 39) AS input_ids",
+    )
+
+
+def sharded_checkpoints(spark, output):
+    kept = CheckpointStore(spark, f"{output}/checkpoints").kept()
+    return [load_sharded_checkpoint(spark.read.parquet(each.path), VOCAB) for each in reversed(kept)]
 
 
 def serial_gradient(model, rows):
@@ -85,8 +113,8 @@ def test_gradient_norms_are_those_of_the_whole_dataset(spark, odd, odd_dir):
 
 
 def test_summing_by_shuffles_gives_the_same_gradient(spark, odd, odd_dir, monkeypatch):
-    monkeypatch.setattr(gradients, "_MAX_FETCH_BYTES", 0)
-    monkeypatch.setattr(gradients, "_FAN_IN", 2)
+    monkeypatch.setattr(vectors, "_MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(vectors, "_FAN_IN", 2)
     model = Model.random(Architecture(VOCAB.size, 128, 1, 8), VOCAB.pad_id).astype("float64")
     gradient = gradients.loss_gradient(answerable(spark, odd_dir, VOCAB).repartition(5), model, 5)
     n_targets, loss, values = serial_gradient(model, well_formed(odd["score_requests"]))
@@ -115,7 +143,7 @@ def test_without_targets_no_step_is_taken(spark, odd_dir, tmp_path):
     assert continue_training(sent, odd_tables.model("ep5"), VOCAB, str(tmp_path)).collect() == []
 
 
-def test_pretraining_equals_a_serial_training_loop(spark, odd, odd_dir, tmp_path):
+def test_one_replica_equals_a_serial_training_loop(spark, odd, odd_dir, tmp_path):
     def masked_rows(split, epoch):
         rows = [r for r in in_reading_order(odd["shard_rows"], split) if is_usable(r["input_ids"])]
         return [dict(zip(("input_ids", "labels"), masked(row, epoch))) for row in rows]
@@ -136,24 +164,60 @@ def test_pretraining_equals_a_serial_training_loop(spark, odd, odd_dir, tmp_path
         }
         for epoch, rows in enumerate(epochs)
     ]
-    settings = replace(SHORT_RUN, model=replace(SHORT_RUN.model, dropout=0.0))
+    settings = replace(NO_DROPOUT, feed=FeedSettings(1, 300), averaging=AveragingSettings(1))
     curve = pretrain(stored_rows(spark, odd_dir), VOCAB, str(tmp_path), settings)
     assert_same_rows(rows_of(curve), expected, 1e-5)
 
 
+def test_replicas_learn_apart_and_are_averaged(spark, tmp_path):
+    rows, start = counting_rows(spark, 6), Model.random(Architecture(VOCAB.size, 8, 1, 8), VOCAB.pad_id)
+    inputs = [dict(zip(("input_ids", "labels"), masked(row))) for row in rows_of(rows)]
+    replicas = [next(serial_adamw(start, [inputs[rank::3]], [0.01], 0.01))[3] for rank in range(3)]
+    pretrain(rows, VOCAB, str(tmp_path), replace(NO_DROPOUT, max_duration="1ep"))
+    expected = np.mean([replica.values for replica in replicas], axis=0)
+    np.testing.assert_allclose(final_weights(spark, tmp_path, "ep1"), expected, atol=1e-5)
+
+
+def test_a_long_run_learns_until_its_last_row_in_no_more_jobs_than_a_short_one(spark, tmp_path):
+    def run(name, rows):
+        spark.sparkContext.setJobGroup(name, name)
+        curve = pretrain(rows, VOCAB, f"{tmp_path}/{name}", settings)
+        n_jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        return sorted(curve.collect()), sharded_checkpoints(spark, f"{tmp_path}/{name}"), n_jobs
+
+    settings = replace(SHARDED_TRIAL, model=SHORT_RUN.model, feed=FeedSettings(2, 1))
+    assert SHARDED_TRIAL.feed.max_rows("train") is None
+    curve, (ep5, ep10), _ = run("long", counting_rows(spark, 320))
+    assert [(row.n_steps, row.n_samples) for row in curve] == [(160, 320)] * 10
+    assert curve[9].train_loss < curve[4].train_loss < curve[0].train_loss
+    assert np.abs(ep10.values - ep5.values).max() > 1e-3
+
+    settings = replace(settings, max_duration="1ep")
+    (_, (plain,), n_jobs), (_, (changed,), _), (*_, n_short_jobs) = (
+        run(f"{count}-{last}", counting_rows(spark, count, last))
+        for count, last in ((320, "id"), (320, "0"), (8, "id"))
+    )
+    assert not np.array_equal(plain.values, changed.values)
+    assert n_jobs == n_short_jobs
+
+
 def test_a_crashed_run_resumes_to_the_same_bits(spark, odd_dir, tmp_path, monkeypatch):
     rows, calm, crashed = stored_rows(spark, odd_dir), f"{tmp_path}/calm", f"{tmp_path}/crashed"
     expected = rows_of(pretrain(rows, VOCAB, calm, SHORT_RUN))
-    update = Optimizer.update
+    log = Monitor.log
 
-    def crash_in_step_4(optimizer, state, *arguments):
-        if state.step == 4:
+    def crash_in_step_4(monitor, leg, *arguments):
+        if 4 in leg:
             raise InterruptedError
-        return update(optimizer, state, *arguments)
+        log(monitor, leg, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Optimizer, "update", crash_in_step_4)
+        patch.setattr(Monitor, "log", crash_in_step_4)
         pretrain(rows, VOCAB, crashed, SHORT_RUN)
+    with pytest.raises(ValueError, match="seed was 42, not 7"):
+        pretrain(rows, VOCAB, crashed, replace(SHORT_RUN, seed=7))
+    with pytest.raises(ValueError, match="train_rows was"):
+        pretrain(rows.where("shard = 2"), VOCAB, crashed, SHORT_RUN)
     assert_same_rows(rows_of(pretrain(rows.repartition(4), VOCAB, crashed, SHORT_RUN)), expected)
     np.testing.assert_array_equal(*(final_weights(spark, run, "ep3") for run in (calm, crashed)))
 
@@ -174,21 +238,27 @@ def test_a_stop_before_epoch_7_resumes_from_the_checkpoint_of_epoch_5(spark, odd
     repeated = read_training_log(spark, output).where("attempt = 1")
     assert sorted(row.epoch for row in repeated.collect()) == [5, 6, 7, 8, 9]
 
+    kept = read_full_checkpoints(spark, f"{output}/checkpoints").select("checkpoint_name")
+    assert kept.distinct().collect() == [("ep10",)]
+    (expired,) = CheckpointStore(spark, f"{output}/checkpoints").expired()
+    assert spark.read.parquet(expired).first().checkpoint_name == "ep5"
+
 
-def test_the_sharded_trial_sees_every_usable_row_in_each_epoch(spark, odd, tmp_path):
-    rows = [row for row in odd["shard_rows"] if row["shard"] == 2]
+def test_the_full_size_model_learns_from_every_usable_row_in_each_epoch(spark, odd, tmp_path):
+    rows = rows_of(counting_rows(spark, 60))
+    rows[0]["input_ids"], rows[1]["input_ids"] = [], [VOCAB.size]
     odd_tables.write("shard_rows", rows, tmp_path / "shard_rows.parquet")
     dictionary = tmp_path / "token_dictionary.parquet"
     odd_tables.write("token_dictionary", odd["token_dictionary"], dictionary)
-    train = [row["input_ids"] for row in rows if row["split"] == "train"]
-    sizes = [len(ids) for ids in train if is_usable(ids)]
-    chance = pytest.approx(math.log(VOCAB.size), abs=0.05)
     curve = sorted(training.pretrain_sharded_model(spark, str(tmp_path)).collect())
-    assert curve == [(epoch, 1, len(sizes), sum(sizes), chance) for epoch in range(10)]
+    assert [row[:4] for row in curve] == [(epoch, 1, 58, 58 * 40) for epoch in range(10)]
+    assert curve[9].train_loss < min(curve[0].train_loss, math.log(VOCAB.size)) - 0.1
 
 
-def test_pretraining_beats_chance_on_held_out_cells(spark, data_dir):
-    curve = sorted(training.pretrain_masked_model(spark, data_dir).collect())
+def test_pretraining_beats_chance_on_held_out_cells(spark, data_dir, tmp_path):
+    rows, small = stored_rows(spark, data_dir), ModelSettings(width=16, layers=1, feed_forward=32)
+    curve = pretrain(rows, vocabulary(spark, data_dir), str(tmp_path), Settings(model=small))
+    curve = sorted(curve.collect())
     assert [row.epoch for row in curve if row.eval_loss is not None] == [4, 9]
     chance = min(math.log(vocabulary(spark, data_dir).size), curve[0].train_loss)
     assert max(curve[9].train_loss, curve[9].eval_loss) < chance
