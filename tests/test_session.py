@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from seqfeed.session import materialize, shared_folder, work_folder
+from seqfeed.session import materialize, session_options, shared_folder, spread, store, work_folder
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -21,3 +21,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_stored_table_of_one_file_is_spread_over_all_cores(spark):
+    stored = store(spark.range(100, numPartitions=1), "numbers")
+    (file,) = stored.inputFiles()
+    assert spark.conf.get("spark.checkpoint.dir") in file
+    tasks = spread(stored).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
+def test_options_are_put_back_after_a_failure(spark):
+    options = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}
+    before = {name: spark.conf.get(name, None) for name in options}
+    with pytest.raises(InterruptedError), session_options(spark, options):
+        assert {name: spark.conf.get(name) for name in options} == options
+        raise InterruptedError
+    assert {name: spark.conf.get(name, None) for name in options} == before
