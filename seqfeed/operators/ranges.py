@@ -1,5 +1,7 @@
 """Cut an integer key into numbered ranges of even weight, however its values are spread."""
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 MAX_RANGES = 1 << 24
 
 _DRAWS_PER_RANGE = 8
+_DRAWS_PER_TASK = 1 << 20
 _MAX_LITERAL_POINTS = 1 << 15
 
 
@@ -24,10 +27,13 @@ def cut_points(ledger: DataFrame, key: str, target: int, weight: str = "1") -> n
     weight_per_draw = max(target, total / MAX_RANGES) / _DRAWS_PER_RANGE
     chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
     draws = F.least(F.floor(F.expr(weight) / weight_per_draw + chance), F.lit(_DRAWS_PER_RANGE))
+    # Each partition counts from a place of its own, so that even tiny ones give their share.
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
     cuts = (
         ledger.select(F.explode(F.array_repeat(key, draws.cast("int"))).alias("point"))
-        .sort("point")
-        .where(F.monotonically_increasing_id() % _DRAWS_PER_RANGE == _DRAWS_PER_RANGE // 2)
+        .repartitionByRange(ceil(total / weight_per_draw / _DRAWS_PER_TASK), "point")
+        .sortWithinPartitions("point")
+        .where(turn % _DRAWS_PER_RANGE == 0)
     )
     return np.unique(cuts.toArrow()["point"].to_numpy()).astype(np.int64)
 

@@ -14,6 +14,11 @@ def test_ranges_are_even_however_keys_are_spread(spark, key):
     assert max(weights) < 3 * 2000
 
 
+def test_cuts_are_found_even_in_tiny_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "_DRAWS_PER_TASK", 2)
+    assert 10 < len(ranges.cut_points(spark.range(20_000), "id", 1000)) < 35
+
+
 @pytest.mark.parametrize("max_literal", [-1, 100])
 @pytest.mark.parametrize("points", [[], [0], [-(2**63), -2, 1, 2, 2**63 - 1]])
 def test_range_numbers_count_the_points_at_or_below_a_key(spark, monkeypatch, points, max_literal):
