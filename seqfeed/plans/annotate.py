@@ -46,9 +46,9 @@ def score_corpus(
         F.expr("flatten(predictions.top_ids) AS predicted_ids"),
         (-array_mean("predictions.label_logprob")).alias("loss"),
     )
-    with VersionedFolder(cells.sparkSession, output).publish(
-        model_name=name, model_version=registered.version, seed=seed, mlm_probability=mlm_probability
-    ) as written:
+    record = {"model_name": name, "model_version": registered.version}
+    record |= {"seed": seed, "mlm_probability": mlm_probability}
+    with VersionedFolder(cells.sparkSession, output).publish(**record) as written:
         scores.write.parquet(f"{written.path}/cells", compression="zstd")
     return read_annotations(cells.sparkSession, output)
 

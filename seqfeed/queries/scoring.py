@@ -100,8 +100,8 @@ def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scoring.spread(answerable(spark, data_dir, vocab), "request_id")
     full = load_full_checkpoints(read_table(spark, data_dir, "full_weights"), vocab)
     sharded = load_sharded_checkpoint(read_table(spark, data_dir, "sharded_weights"), vocab)
-    models = chain(((f"full/{name}", model) for name, model in full), [("sharded/sharded", sharded)])
-    return scoring.measure_models(rows, models).selectExpr(
+    named = ((f"full/{name}", model) for name, model in full)
+    return scoring.measure_models(rows, chain(named, [("sharded/sharded", sharded)])).selectExpr(
         "split(checkpoint_name, '/', 2)[0] AS kind",
         "split(checkpoint_name, '/', 2)[1] AS checkpoint_name",
         "* EXCEPT (checkpoint_name, n_samples, n_tokens)",

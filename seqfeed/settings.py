@@ -167,9 +167,9 @@ class Settings:
 
 def require_same(saved: Mapping[str, Any], current: Mapping[str, Any]) -> None:
     """Refuse to resume a job whose record differs from the one that it was begun with."""
-    changes = [f"{k} was {v}, not {current.get(k)}" for k, v in saved.items() if current.get(k) != v]
-    if changes:
-        raise ValueError(f"Cannot resume: {'; '.join(changes)}")
+    for name, before in saved.items():
+        if current.get(name) != before:
+            raise ValueError(f"Cannot resume: {name} was {before}, not {current.get(name)}")
 
 
 # A run on 12 devices that never evaluates and saves a checkpoint piece per device.

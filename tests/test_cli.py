@@ -95,7 +95,7 @@ def test_continued_weights_can_be_evaluated(spark, odd_dir, run):
     assert spark.read.parquet(f"{measured}/scores").first().checkpoint_name == "ba1"
 
 
-def test_a_registered_model_scores_a_corpus_without_registering_again(spark, odd, odd_dir, folder, run):
+def test_a_registered_model_alone_scores_a_corpus(spark, odd, odd_dir, folder, run):
     cells, named = f"paths.input={odd_dir}/cells.parquet", "model.registered_name=stable"
     run("infer", "stable-scores", named, *saved_model(odd_dir))
     scored = run("score", "corpus-scores", cells, named, "paths.dictionary=none", "seed=3")

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -59,6 +60,7 @@ def test_a_share_outside_the_open_unit_interval_is_refused(spark, share):
 @pytest.mark.parametrize("key", ["nullif(id, 3)", "least(id, 3)"])
 def test_a_null_or_repeated_id_is_refused(spark, tmp_path, key):
     cells = spark.range(5).selectExpr(f"{key} AS sample_id", "array(5) AS input_ids")
-    for job in (shuffle_samples, train_test_split, lambda df: prepare_cells(df, str(tmp_path), VOCAB)):
+    prepare = partial(prepare_cells, output=str(tmp_path), vocab=VOCAB)
+    for job in (shuffle_samples, train_test_split, prepare):
         with pytest.raises(ValueError, match="null or repeated"):
             job(cells)

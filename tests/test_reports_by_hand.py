@@ -110,10 +110,11 @@ def test_mlm_metrics(report):
 def test_compare_predictions(report):
     columns = "token_pos top_ids label_logprob"
     logs = {
-        "direct": [(0, [1], -1.0), (2, [1, 2], -1.0), (3, None, nan), (4, [1], -1.0), (5, [1], 0.0)],
+        "direct": [(0, [1], -1.0), (2, [1, 2], -1.0), (3, None, nan), (4, [1], -1.0)],
         "registered": [(1, [1], -1.0), (2, [2, 1], -1.5), (3, None, -1.0), (4, [1], -1.25)] * 2,
         "previous": [(6, [1], -1.0)],
     }
+    logs["direct"].append((5, [1], 0.0))
     logs["registered"].append((5, [1], -0.0001))
     log = [
         row | {"scorer": scorer, "sample_id": 9}
@@ -132,7 +133,9 @@ def test_resume_points(report):
     pieces = (".metadata", "__0_0.distcp", "__1_0.distcp")
     files = table(
         "run_id file_path size_bytes",
-        *((1, "a/ep0-ba2-rank0.pt", 5), (1, "a/ep1-ba8-rank0.pt", 0), (1, "a/ep1-ba9-rank0.pt.tmp", 5)),
+        (1, "a/ep0-ba2-rank0.pt", 5),
+        (1, "a/ep1-ba8-rank0.pt", 0),
+        (1, "a/ep1-ba9-rank0.pt.tmp", 5),
         *((1, f"a/ba4-shards/{piece}", 5) for piece in pieces),
         *((1, f"a/ba6-shards/{piece}", 5) for piece in pieces[:2]),
         *((2, f"b/ba3-shards/{piece}", 5) for piece in pieces),

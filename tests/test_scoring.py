@@ -172,7 +172,7 @@ def test_a_registered_model_is_callable_from_sql_and_dataframes(spark, odd, odd_
         registry.load("../genes")
 
 
-def test_models_are_broadcast_in_bounded_groups_over_rows_computed_once(spark, odd_dir, monkeypatch):
+def test_models_go_in_bounded_groups_over_rows_computed_once(spark, odd_dir, monkeypatch):
     broadcast, sent, most_alive = operators.broadcast_model, [], []
     passes = spark.sparkContext.accumulator(0)
 

@@ -102,7 +102,7 @@ def test_a_dataset_that_lost_a_shard_or_was_never_finished_is_refused(spark, odd
 def test_unknown_layouts_are_refused(spark, odd_dir, tmp_path):
     stored_rows(spark, odd_dir).drop("split").write.parquet(f"{tmp_path}/export/training")
     assert_unusable(spark, odd_dir, tmp_path / "export", ValueError, "known layout")
-    assert_unusable(spark, odd_dir, tmp_path / "export" / "training", ValueError, "lack the columns")
+    assert_unusable(spark, odd_dir, tmp_path / "export/training", ValueError, "lack the columns")
 
 
 def test_a_repeated_key_leaves_no_finished_dataset(spark, odd_dir, tmp_path):
@@ -122,7 +122,8 @@ def test_hashed_ids_need_one_route_per_shard(spark, tmp_path, monkeypatch):
         return route(cut, per_split)
 
     monkeypatch.setattr(shards, "_route", counted)
-    rows = spark.range(10_000).selectExpr("xxhash64(id) sample_id", "array(1) input_ids", "1L length")
+    columns = ["xxhash64(id) AS sample_id", "array(1) AS input_ids", "1L AS length"]
+    rows = spark.range(10_000).selectExpr(columns)
     shards.write_shards(rows, str(tmp_path), shard_bytes=12_000)
     written = shards.read_shards(spark, str(tmp_path)).sort("sample_id").collect()
     assert n_routes == [10]

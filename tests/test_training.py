@@ -67,7 +67,7 @@ def counting_rows(spark, count, last="id"):
 
 def sharded_checkpoints(spark, output):
     kept = CheckpointStore(spark, f"{output}/checkpoints").kept()
-    return [load_sharded_checkpoint(spark.read.parquet(each.path), VOCAB) for each in reversed(kept)]
+    return [load_sharded_checkpoint(spark.read.parquet(each.path), VOCAB) for each in kept[::-1]]
 
 
 def serial_gradient(model, rows):
@@ -170,7 +170,8 @@ def test_one_replica_equals_a_serial_training_loop(spark, odd, odd_dir, tmp_path
 
 
 def test_replicas_learn_apart_and_are_averaged(spark, tmp_path):
-    rows, start = counting_rows(spark, 6), Model.random(Architecture(VOCAB.size, 8, 1, 8), VOCAB.pad_id)
+    rows = counting_rows(spark, 6)
+    start = Model.random(Architecture(VOCAB.size, 8, 1, 8), VOCAB.pad_id)
     inputs = [dict(zip(("input_ids", "labels"), masked(row))) for row in rows_of(rows)]
     replicas = [next(serial_adamw(start, [inputs[rank::3]], [0.01], 0.01))[3] for rank in range(3)]
     pretrain(rows, VOCAB, str(tmp_path), replace(NO_DROPOUT, max_duration="1ep"))
