@@ -11,7 +11,7 @@ def odd_text_dir(tmp_path_factory):
     items = [prose(70, 1), " ".join(words(prose(400, 2))[5:12]), "SPAM spam", "one", "?!", "", None]
     tables = {
         "documents": [
-            {"doc_id": i, "text": text, "source": sources[n % 3], "n_chars": text and len(text) or 0}
+            {"doc_id": i, "text": text, "source": sources[n % 3], "n_chars": len(text or "")}
             for n, (i, text) in enumerate(texts.items())
         ],
         "labels": [{"doc_id": i, "toxic": [0, 1, None, 0][n % 4]} for n, i in enumerate(texts)],

@@ -11,6 +11,10 @@ from seqfeed.operators import joins
 from tests.llm.support import assert_matches_sql, by_id, documents_of, prose, untidy
 
 
+def distance(terms: list[str], term: str, place: int) -> int:
+    return min((abs(i - place) for i, other in enumerate(terms) if other == term), default=99)
+
+
 def test_the_query_matches_its_sql(spark, text_dir):
     found = queries.benchmark_decontamination(spark, text_dir)
     assert_matches_sql(found, queries.CONTAMINATION_SQL, text_dir)
@@ -35,10 +39,7 @@ def test_phrase_and_proximity_matches_equal_brute_force(
         rarest = min(range(len(phrase)), key=lambda i: frequency[phrase[i]], default=None)
         for doc_id, terms in docs.items() if phrase else ():
             for start in (i - rarest for i, term in enumerate(terms) if term == phrase[rarest]):
-                farthest = max(
-                    min((abs(i - start - shift) for i, t in enumerate(terms) if t == term), default=99)
-                    for shift, term in enumerate(phrase)
-                )
+                farthest = max(distance(terms, term, start + i) for i, term in enumerate(phrase))
                 if farthest <= slop:
                     expected.append((phrase_id, len(phrase), doc_id, start, farthest == 0))
 

@@ -21,7 +21,8 @@ def hosted(spark, hosts: dict[str | None, tuple[int, int]]):
 
 
 def test_signals_match_their_sql(spark, text_dir):
-    assert_matches_sql(queries.quality_rules(spark, text_dir), queries.QUALITY_SIGNALS_SQL, text_dir)
+    judged = queries.quality_rules(spark, text_dir)
+    assert_matches_sql(judged, queries.QUALITY_SIGNALS_SQL, text_dir)
 
 
 def test_signals_worked_out_by_hand(spark):

@@ -20,7 +20,8 @@ TEXTS = {i: rude(i, INSULTS) if i % 5 == 0 else prose(100, i) for i in range(200
 
 
 def test_held_out_accuracy(spark, data_dir):
-    scored, labels = by_id(queries.toxicity_scores(spark, data_dir)), read_column(data_dir, "labels", "toxic")
+    scored = by_id(queries.toxicity_scores(spark, data_dir))
+    labels = read_column(data_dir, "labels", "toxic")
     assert scored.keys() == read_column(data_dir, "documents", "text").keys()
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
@@ -66,10 +67,18 @@ def test_the_sample_is_bounded(spark, monkeypatch, bounds, n_rows):
     assert (len(labels), sum(labels)) == (n_rows, n_rows // 2)
 
 
-def test_odd_labels_and_empty_tables(spark, odd_text_dir):
-    assert all(0 <= row.score <= 1 for row in queries.toxicity_scores(spark, odd_text_dir).collect())
+def test_odd_texts_get_scores(spark, odd_text_dir):
+    scored = queries.toxicity_scores(spark, odd_text_dir).collect()
+    assert all(0 <= row.score <= 1 for row in scored)
+
+
+@pytest.mark.parametrize(
+    ("labels", "score"),
+    [([], 0.5), ([(1, 0), (1, 1), (2, None), (9, 0)], 2 / 3), ([(2, 0), (3, 1)], 0.5)],
+)
+def test_odd_labels_and_empty_tables(spark, labels, score):
     docs = documents_of(spark, {1: "a", 2: None, 3: ""})
-    for labels, score in [([], 0.5), ([(1, 0), (1, 1), (2, None), (9, 0)], 2 / 3), ([(2, 0), (3, 1)], 0.5)]:
-        model = fit_toxicity(untidy(docs), spark.createDataFrame(labels, LABELS))
-        assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([score] * 3)
+    model = fit_toxicity(untidy(docs), spark.createDataFrame(labels, LABELS))
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
+    assert scores == pytest.approx([score] * 3)
     assert score_toxicity(docs.limit(0), model).collect() == []

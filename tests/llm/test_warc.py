@@ -44,7 +44,8 @@ def test_files_start_with_a_dictionary_that_shrinks_their_records(spark, data_di
         assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
         assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
         assert b"WARC-Date: 2020-01-02T12:00:00Z" in head
-        with_dictionary, without = with_dictionary + entry.n_bytes, without + len(zstandard.compress(record))
+        with_dictionary += entry.n_bytes
+        without += len(zstandard.compress(record))
     assert with_dictionary < 0.85 * without
 
     (tmp_path / "data" / entry.file).write_bytes(stored[: entry.offset])
@@ -57,14 +58,14 @@ def test_files_start_with_a_dictionary_that_shrinks_their_records(spark, data_di
 def test_odd_pages_and_fetching_by_id(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     # Made up for the test: a URL and a page that try to pass for parts of a record.
-    tricky_url, tricky = "http://é.example/\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"
-    rows = [(1, tricky_url, tricky), (2, None, tricky), (3, "", None), (4, "a", ""), (-5, "b", tricky)]
+    url, html = "http://é.example/\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"
+    rows = [(1, url, html), (2, None, html), (3, "", None), (4, "a", ""), (-5, "b", html)]
     pages = untidy(spark.createDataFrame(rows, SCHEMAS["pages"]), "page_id", "html")
     write_warc(pages, str(tmp_path), min_revisit_bytes=1)
     records = by_id(read_warc(spark, str(tmp_path)), "page_id")
     assert {i: (r["url"], r["refers_to"], r["payload"]) for i, r in records.items()} == {
         1: ("http://%C3%A9.example/%0D%0AWARC-Type:%20x", 2, None),
-        2: ("about:blank", None, tricky.encode()),
+        2: ("about:blank", None, html.encode()),
         3: ("about:blank", None, b""),
         4: ("a", None, b""),
         -5: ("b", 2, None),
