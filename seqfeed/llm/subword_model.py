@@ -14,7 +14,7 @@ import pyarrow as pa
 from seqfeed.llm import arrays
 from seqfeed.llm.adam import Adam
 
-_BUCKET_BITS = 18
+_BUCKET_BITS = 20
 _N_BUCKETS = 1 << _BUCKET_BITS
 _SHORTEST, _LONGEST = 3, 6
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -22,6 +22,8 @@ _SIGNS = np.array([-1, 1], np.float32)
 
 # Six standard deviations, which hardly any of the buckets reaches by chance.
 _CONVINCING_G = 36
+# Embeddings that would learn more slowly than this are left at zero.
+_MIN_PACE = 0.002
 
 
 class SubwordBags:
@@ -111,19 +113,21 @@ class SubwordModel(NamedTuple):
             model.biases[:] = np.log(label_counts + 1)
             return model
         label_weights = len(batches) / (2 * label_counts)
-        pace, unpaced = _learning_pace(batches, label_counts), model.embeddings.copy()
+        pace = _learning_pace(batches, label_counts)
+        active = np.flatnonzero(pace >= _MIN_PACE)
+        unpaced = np.zeros((width, len(active)), np.float32)
         optimizer = Adam([unpaced, model.weights, model.biases])
         steps = max(steps, len(batches))
         for step, (bags, labels) in enumerate(islice(cycle(batches), steps)):
             errors = (model.probabilities(bags) - labels) * label_weights[labels]
-            by_bucket = bags.share_out(errors)
+            by_bucket = bags.share_out(errors)[active]
             gradients = [
                 np.outer(_SIGNS @ model.weights, by_bucket),
-                np.outer(_SIGNS, np.einsum("wb,b->w", model.embeddings, by_bucket)),
+                np.outer(_SIGNS, np.einsum("wb,b->w", model.embeddings[:, active], by_bucket)),
                 _SIGNS * float(errors.sum()),
             ]
             optimizer.step(gradients, rate * (1 - step / steps))
-            np.multiply(unpaced, pace, out=model.embeddings)
+            model.embeddings[:, active] = unpaced * pace[active]
         return model
 
     def probabilities(self, bags: SubwordBags) -> np.ndarray:
