@@ -49,7 +49,8 @@ def _large_star(links: DataFrame, n_links: int) -> DataFrame:
 def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     joined = links.join(_least_neighbours(links, n_links), F.expr("centre = node"))
-    return _downwards(joined.selectExpr("IF(neighbour = least, node, neighbour) AS a", "least AS b"))
+    other_end = "IF(neighbour = least, node, neighbour)"
+    return _downwards(joined.selectExpr(f"{other_end} AS a", "least AS b"))
 
 
 def _progress(links: DataFrame) -> tuple[int, bool]:

@@ -60,6 +60,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return one_per_id(docs).join(ids, "doc_id", "left_anti").select(*map(column, docs.columns))
 
 
+def hash_sample(ledger: DataFrame, key: str, size: int) -> DataFrame:
+    """Return about ``size`` rows and never more, in the order of a hash of their ``key``.
+
+    The ledger is counted first, so that only a few more rows than wanted reach the sort.
+    """
+    draw, share = F.xxhash64(F.lit("sample"), key), (2 * size + 100) / max(ledger.count(), 1)
+    return ledger.where(draw / 2.0**64 + 0.5 <= share).sort(draw).limit(size)
+
+
 def held_out(folds: int) -> Column:
     """Tell whether a document is in the one of ``folds`` folds that models do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1).alias("held_out")

@@ -142,7 +142,8 @@ KEPT_WORDS_SQL = r"""
               FROM ahead)
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), ''))
+               AS kept_sha256
     FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 

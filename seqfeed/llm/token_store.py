@@ -35,7 +35,8 @@ from seqfeed.session import materialize, task_count
 _MAGIC = b"RPG1"
 _HEADER = struct.Struct("<4sIQ")
 _SHARDS = (
-    "first_doc_id bigint, n_docs bigint, n_tokens bigint, file string, offset bigint, n_bytes bigint"
+    "first_doc_id bigint, n_docs bigint, n_tokens bigint, "
+    "file string, offset bigint, n_bytes bigint"
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 

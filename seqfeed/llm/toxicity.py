@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import hash_sample, texts
 from seqfeed.llm.subword_model import SubwordBags, SubwordModel
 from seqfeed.session import materialize, ship_package, spread
 
@@ -33,18 +33,18 @@ def fit_toxicity(
     verdicts = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     ledger = materialize(
         texts(docs)
-        .selectExpr("doc_id", "xxhash64(doc_id) AS draw", "octet_length(text) AS size")
+        .selectExpr("doc_id", "xxhash64(doc_id) AS turn", "octet_length(text) AS size")
         .join(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     )
     chosen = []
     for label in (0, 1):
-        room = max_bytes // 2
-        for row in ledger.where(F.col("toxic") == label).sort("draw").take(max_rows // 2):
+        room, labelled = max_bytes // 2, ledger.where(F.col("toxic") == label)
+        for row in hash_sample(labelled, "doc_id", max_rows // 2).collect():
             if row.size <= room:
                 room -= row.size
                 chosen.append(row)
     sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, ledger.schema))
-    rows = texts(docs).join(sample, "doc_id").toArrow().sort_by("draw").combine_chunks()
+    rows = texts(docs).join(sample, "doc_id").toArrow().sort_by("turn").combine_chunks()
     batches = arrays.chunks(rows.to_batches(), "text", _TRAINING_BATCH_BYTES)
     return SubwordModel.fit([(SubwordBags(b["text"]), b["toxic"].to_numpy()) for b in batches])
 

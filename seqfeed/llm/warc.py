@@ -1,9 +1,9 @@
 """Archive pages as ``.warc.zst`` files whose records share a Zstandard dictionary.
 
 Each record is a frame of its own, so it can be fetched alone by its offset. Small frames compress
-badly by themselves; a dictionary learnt from the archive's records gives them the markup and headers
-they have in common. Every file starts with that dictionary in a skippable frame, as the IIPC's
-"Zstandard Compression for WARC Files" specifies.
+badly by themselves; a dictionary learnt from the archive's records gives them the markup and the
+headers that they have in common. Every file starts with that dictionary in a skippable frame, as
+the IIPC's "Zstandard Compression for WARC Files" specifies.
 """
 
 import io
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
 from seqfeed.llm.containers import Container
-from seqfeed.llm.corpus import one_per_id
+from seqfeed.llm.corpus import hash_sample, one_per_id
 from seqfeed.llm.warc_records import Crawl, read_pages
 from seqfeed.operators.joins import NARROW_ROW_BYTES, broadcast_if_small
 from seqfeed.session import materialize, task_count
@@ -90,8 +90,8 @@ def write_warc(
             "page_id", "url", "length(payload) AS size", "unhex(sha2(payload, 256)) AS content"
         )
     )
-    sample = ledger.where(F.col("size") <= _MAX_SAMPLE_BYTES).select("page_id")
-    sample = sample.sort(F.xxhash64("page_id")).limit(dictionary_records)
+    small = ledger.where(F.col("size") <= _MAX_SAMPLE_BYTES).select("page_id")
+    sample = hash_sample(small, "page_id", dictionary_records)
     sampled = captures.join(F.broadcast(sample), "page_id", "left_semi")
     write = partial(
         _write_files,
