@@ -25,7 +25,7 @@ _MARKER = "_finished.json"
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{12}")
 _VERSION_COLUMN = "_version"
 _BUCKET_COLUMN = "_bucket"
-_MAX_LAYERS = 16
+_MAX_LAYERS = 64
 
 
 @dataclass(frozen=True)

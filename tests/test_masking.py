@@ -24,6 +24,15 @@ def test_masks_equal_the_token_by_token_rule(spark, odd, odd_dir):
     assert_same_rows(rows_of(feed.mask_samples(spark, odd_dir)), expected)
 
 
+def test_masks_do_not_change_between_versions(spark):
+    rows = spark.range(0, 5, 4).selectExpr("id AS sample_id", "sequence(20, 31) AS input_ids")
+    changes = [
+        {index: shown for index, shown in enumerate(row.masked_ids) if shown != 20 + index}
+        for row in mask_samples(rows, Masking(VOCAB)).collect()
+    ]
+    assert changes == [{2: VOCAB.mask_id}, {7: VOCAB.mask_id, 10: VOCAB.mask_id, 11: 105}]
+
+
 def test_labelling_and_corrupting_separately_give_the_same_masks(spark, odd, odd_dir):
     wanted = {row["sample_id"]: masked(row) for row in odd["shard_rows"]}
     labelled = {row.sample_id: row.labels for row in feed.mlm_labels(spark, odd_dir).collect()}

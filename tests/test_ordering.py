@@ -4,7 +4,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from seqfeed.operators.ordering import shuffle_samples, train_test_split
+from seqfeed.operators.ordering import shuffle_key, shuffle_samples, train_test_split
 from seqfeed.plans.prepare import prepare_cells
 from seqfeed.queries import corpus
 from tests.odd_tables import VOCAB
@@ -21,6 +21,12 @@ def test_the_shuffle_is_a_sort_by_hash(spark, odd, odd_dir):
     assert_same_rows(rows_of(corpus.shuffle_samples(spark, odd_dir)), expected)
 
 
+def test_the_shuffle_does_not_change_between_versions(spark):
+    assert samples(spark, 1).selectExpr(shuffle_key(42)).first()[0] == 9139658312196803461
+    ordered = shuffle_samples(samples(spark, 11)).sort("pos").collect()
+    assert [row.sample_id for row in ordered] == [8, 5, 10, 2, 9, 7, 6, 3, 1, 4, 0]
+
+
 def test_the_first_tenth_of_the_shuffle_is_the_test_split(spark, odd, odd_dir):
     order = shuffled(cell["sample_id"] for cell in odd["cells"])
     cut = math.ceil(len(order) / 10)
