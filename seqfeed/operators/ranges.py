@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 # The cut points go to every executor, so ranges grow once they would number more than this.
 MAX_RANGES = 1 << 24
 
-_DRAWS_PER_RANGE = 8
-_DRAWS_PER_TASK = 1 << 20
+_DRAWS_PER_RANGE = 16
 _MAX_LITERAL_POINTS = 1 << 15
 
 
@@ -27,15 +26,14 @@ def cut_points(ledger: DataFrame, key: str, target: int, weight: str = "1") -> n
     weight_per_draw = max(target, total / MAX_RANGES) / _DRAWS_PER_RANGE
     chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
     draws = F.least(F.floor(F.expr(weight) / weight_per_draw + chance), F.lit(_DRAWS_PER_RANGE))
-    # Each partition counts from a place of its own, so that even tiny ones give their share.
-    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    cuts = (
-        ledger.select(F.explode(F.array_repeat(key, draws.cast("int"))).alias("point"))
-        .repartitionByRange(ceil(total / weight_per_draw / _DRAWS_PER_TASK), "point")
-        .sortWithinPartitions("point")
-        .where(turn % _DRAWS_PER_RANGE == 0)
-    )
-    return np.unique(cuts.toArrow()["point"].to_numpy()).astype(np.int64)
+    drawn = ledger.select(F.explode(F.array_repeat(key, draws.cast("int"))).alias("point"))
+    # Draws that are too many to fetch are thinned out, in order, where they are.
+    stride = ceil(total / weight_per_draw / MAX_RANGES)
+    if stride > 1:
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        drawn = drawn.sort("point").where(turn % stride == 0)
+    step = ceil(_DRAWS_PER_RANGE / stride)
+    return np.unique(np.sort(drawn.toArrow()["point"].to_numpy())[step::step]).astype(np.int64)
 
 
 def collect_points(points: DataFrame) -> np.ndarray:

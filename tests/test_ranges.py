@@ -14,11 +14,6 @@ def test_ranges_are_even_however_keys_are_spread(spark, key):
     assert max(weights) < 3 * 2000
 
 
-def test_cuts_are_found_even_in_tiny_partitions(spark, monkeypatch):
-    monkeypatch.setattr(ranges, "_DRAWS_PER_TASK", 2)
-    assert 10 < len(ranges.cut_points(spark.range(20_000), "id", 1000)) < 35
-
-
 @pytest.mark.parametrize("max_literal", [-1, 100])
 @pytest.mark.parametrize("points", [[], [0], [-(2**63), -2, 1, 2, 2**63 - 1]])
 def test_range_numbers_count_the_points_at_or_below_a_key(spark, monkeypatch, points, max_literal):
@@ -30,7 +25,7 @@ def test_range_numbers_count_the_points_at_or_below_a_key(spark, monkeypatch, po
 
 def test_too_many_points_are_not_fetched(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_RANGES", 4)
-    assert len(ranges.cut_points(spark.range(10_000), "id", 1)) < 8
+    assert 0 < len(ranges.cut_points(spark.range(10_000), "id", 1)) < 8
     with pytest.raises(ValueError, match="More than 4"):
         ranges.collect_points(spark.range(5))
 
