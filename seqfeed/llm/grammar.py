@@ -39,8 +39,9 @@ class Grammar:
         sequence = ids.astype(np.int64)
         n_terminals = int(sequence.max(initial=0)) + 1
         rules, lengths = [np.empty((0, 2), np.int64)], np.ones(n_terminals, np.int64)
-        while len(sequence) > 1:
-            shorter, new_rules = _replace_pairs(sequence, len(lengths), min_uses)
+        places = np.arange(len(sequence) - 1)
+        while len(places):
+            shorter, places, new_rules = _replace_pairs(sequence, places, len(lengths), min_uses)
             rules.append(new_rules)
             lengths = np.append(lengths, lengths[new_rules].sum(axis=1))
             gain, sequence = 1 - len(shorter) / len(sequence), shorter
@@ -68,7 +69,8 @@ class Grammar:
 
     def to_bytes(self) -> bytes:
         """Store rules, their expansion lengths and the sequence, in no more bits than needed."""
-        symbol_bits, length_bits = len(self.lengths).bit_length(), int(self.lengths.max()).bit_length()
+        symbol_bits = len(self.lengths).bit_length()
+        length_bits = int(self.lengths.max()).bit_length()
         return (
             _HEADER.pack(self.n_terminals, len(self.rules), len(self.sequence), length_bits)
             + _pack(self.rules.ravel(), symbol_bits)
@@ -91,10 +93,13 @@ class Grammar:
 
 
 def _replace_pairs(
-    sequence: np.ndarray, n_symbols: int, min_uses: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Make one pass, overwriting ``sequence``; return the shorter sequence and the new rules."""
-    pairs, places = _sorted_pairs(sequence, n_symbols)
+    sequence: np.ndarray, places: np.ndarray, n_symbols: int, min_uses: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Make one pass over the pairs at ``places``, overwriting ``sequence``.
+
+    Returns the shorter sequence, the places of its pairs that may be frequent, and the new rules.
+    """
+    pairs, places = _sorted_pairs(sequence, places, n_symbols)
     bounds = arrays.run_bounds(pairs)
     counts = np.diff(bounds)
     frequent = np.flatnonzero(counts >= min_uses)
@@ -117,20 +122,27 @@ def _replace_pairs(
     sequence[chosen] = (n_symbols - 1 + np.cumsum(worthwhile))[ranks]
     stays = np.ones(len(sequence), bool)
     stays[1:][chosen] = False
+    kept = np.flatnonzero(stays)
+    # A rare pair stays rare, unless one of its symbols has just been replaced.
+    promising = priority > 0
+    promising[chosen] = True
     rules = np.column_stack(np.divmod(pairs[heads[worthwhile]], n_symbols))
-    return sequence[np.flatnonzero(stays)], rules
+    return sequence[kept], np.flatnonzero(promising[1:][kept[:-1]]), rules
 
 
-def _sorted_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return all adjacent pairs as ascending numbers, and where each occurs."""
-    pairs, place_bits = sequence[:-1] * n_symbols, len(sequence).bit_length()
-    pairs += sequence[1:]
+def _sorted_pairs(
+    sequence: np.ndarray, places: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the pairs at ``places`` as ascending numbers, and the places in that order."""
+    pairs, place_bits = sequence[places], len(sequence).bit_length()
+    pairs *= n_symbols
+    pairs += sequence[1:][places]
     if (n_symbols**2).bit_length() + place_bits > 63:
-        places = np.argsort(pairs)
-        return pairs[places], places
+        order = np.argsort(pairs)
+        return pairs[order], places[order]
     # A sort that carries the places in the low bits is several times faster than an argsort.
     pairs <<= place_bits
-    pairs |= np.arange(len(pairs))
+    pairs |= places
     pairs.sort()
     places = pairs & ((1 << place_bits) - 1)
     pairs >>= place_bits

@@ -20,7 +20,10 @@ MAX_TOKENIZER_BYTES = 1 << 28
 
 _MAX_CACHED_PIECES = 1 << 21
 _MAX_CACHED_BYTES = 1 << 25
-_BYTES_PER_CALL = 1 << 13
+_BYTES_PER_CALL = 1 << 12
+
+# A Unicode noncharacter. As an added token, it keeps apart the pieces that one call encodes.
+_SEPARATOR = "\uffff"
 
 # Encoding this text in pieces and whole shows whether a tokenizer respects the cuts.
 _PROBE = "It's  a test,\tisn't it?  \n\n Über 12.50 €; naïve   中文 ...\r\n'S é: x!\n"
@@ -73,16 +76,25 @@ class CachingTokenizer:
         id_bounds = arrays.bounds_of(sizes[piece_ids])[np.searchsorted(cuts, bounds)]
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _load(self, *added: str) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_special_tokens(list(added))
         return tokenizer
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _separating(self) -> Tokenizer:
+        return self._load(_SEPARATOR)
+
     @cached_property
     def _respects_cuts(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = {str(token) for token in self._separating.get_added_tokens_decoder().values()}
+        added.remove(_SEPARATOR)
         probe = pa.array([_PROBE + "".join(f"a {token} b  {token}. " for token in added)])
         data, bounds = arrays.raw_bytes(probe)
         in_pieces, _ = self._encode_pieces(arrays.as_binaries(data, _piece_bounds(data, bounds)))
@@ -115,12 +127,25 @@ class CachingTokenizer:
         ids, sizes = [np.empty(0, "<u4")], np.zeros(len(pieces), np.int64)
         calls = arrays.run_bounds(arrays.raw_bytes(pieces)[1][:-1] // _BYTES_PER_CALL)
         for low, high in pairwise(calls):
-            words = [piece.decode(errors="replace") for piece in pieces[low:high].to_pylist()]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            sizes[low:high] = np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+            some_ids, sizes[low:high] = self._encode_together(pieces[low:high])
+            ids.append(some_ids)
         return np.concatenate(ids), sizes
 
+    def _encode_together(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces as one text, since a call costs more than a word does."""
+        (joined,) = pc.binary_join(arrays.as_lists(pieces, [0, len(pieces)]), _SEPARATOR.encode())
+        ids = _ids(self._separating, joined.as_py())
+        gaps = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        if len(gaps) == len(pieces) - 1:
+            return np.delete(ids, gaps), np.diff(gaps, prepend=-1, append=len(ids)) - 1
+        apart = [_ids(self._plain, piece) for piece in pieces.to_pylist()]
+        return np.concatenate(apart), np.array([len(each) for each in apart])
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    inputs = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(inputs, add_special_tokens=False)[0].ids, "<u4")
+
 
 def _piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cut where white space starts, at the space before a word, and at punctuation after one."""

@@ -20,7 +20,8 @@ from tests.llm.support import by_id, documents_of, prose, read_column, untidy
 from tests.support import grouped, rows_of
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　́'s.,!<|a7éΣ中😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301\uffff's.,!<|a7éΣ中😀"]
+FRAGMENTS += ["  ", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -65,7 +66,8 @@ def test_a_tokenizer_that_splits_otherwise_gets_whole_texts():
     other = Tokenizer.from_str(plain(BYTE_BPE).to_str())
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     text = "One, two.\nThree"
-    assert encoded(CachingTokenizer(other.to_str()), [text, ""]) == [other.encode(text).ids + [2], [2]]
+    expected = [other.encode(text).ids + [2], [2]]
+    assert encoded(CachingTokenizer(other.to_str()), [text, ""]) == expected
 
 
 def test_packing_puts_every_id_in_one_binary_length_sequence(spark, text_dir):
@@ -76,7 +78,8 @@ def test_packing_puts_every_id_in_one_binary_length_sequence(spark, text_dir):
     assert len(by_doc) == len(texts)
     for (doc_id,), own in by_doc.items():
         ids = ids_of(texts[doc_id], WORD_BPE, 2)
-        lengths = [4096] * (len(ids) // 4096) + [2**b for b in range(11, -1, -1) if len(ids) >> b & 1]
+        lengths = [4096] * (len(ids) // 4096)
+        lengths += [1 << bit for bit in reversed(range(12)) if len(ids) >> bit & 1]
         assert [(p["start"], p["length"], p["ids_crc32"], p["doc_tokens"]) for p in own] == [
             (start, stop - start, zlib.crc32(as_bytes(ids[start:stop])), len(ids))
             for start, stop in pairwise(accumulate(lengths, initial=0))
@@ -86,7 +89,7 @@ def test_packing_puts_every_id_in_one_binary_length_sequence(spark, text_dir):
 def test_packing_of_untidy_and_empty_tables(spark):
     docs, file = documents_of(spark, {1: "a b c d e f g h i j", 2: None}), tokenizer_path(WORD_BPE)
     sequences = pack_by_powers_of_two(untidy(docs), file, 2, 4).sort("sequence_id").collect()
-    assert [(row.doc_id, row.length) for row in sequences] == [(1, 4), (1, 4), (1, 2), (1, 1), (2, 1)]
+    assert [(s.doc_id, s.length) for s in sequences] == [(1, 4), (1, 4), (1, 2), (1, 1), (2, 1)]
     expected = ids_of("a b c d e f g h i j", WORD_BPE, 2) + [2]
     assert b"".join(row.ids for row in sequences) == as_bytes(expected)
     assert pack_by_powers_of_two(docs.limit(0), file, 2).collect() == []
@@ -133,7 +136,8 @@ def test_a_store_is_ordered_seekable_and_guarded(spark, tmp_path):
     docs, file = untidy(documents_of(spark, texts)), tokenizer_path(BYTE_BPE)
     with pytest.raises(FileNotFoundError):
         read_token_store(spark, path)
-    index = write_token_store(docs, path, file, 0, shard_bytes=1000).sort("file", "offset").collect()
+    index = write_token_store(docs, path, file, 0, shard_bytes=1000)
+    index = index.sort("file", "offset").collect()
     assert len(index) > 10
     assert all(a.first_doc_id < b.first_doc_id for a, b in pairwise(index))
 
