@@ -143,3 +143,19 @@ def mix(values: np.ndarray) -> np.ndarray:
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+class RollingHash:
+    """A polynomial hash of every ``size`` consecutive values, in blocks up to ``capacity``."""
+
+    def __init__(self, size: int, capacity: int, seed: int = 0):
+        base = int(mix(np.array([seed]))[0]) | 1
+        self._size = size
+        self._powers = np.cumprod(np.full(capacity, base, np.uint64))
+        self._inverses = np.cumprod(np.full(capacity + 1, pow(base, -1, 1 << 64), np.uint64))[1:]
+
+    def __call__(self, block: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(block * self._powers[: len(block)], out=sums[1:])
+        shifted = sums[self._size :] - sums[: -self._size]
+        return shifted * self._inverses[: len(shifted)]

@@ -16,7 +16,7 @@ removed wrongly. A repeat is missed only if another window has the same 64-bit f
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 from math import isqrt
 from typing import NamedTuple
 
@@ -114,11 +114,10 @@ class _Shard:
     def different_windows(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the ascending fingerprints, with the first and last word at which each starts."""
         different, word_ids = arrays.distinct(self.words.cast(pa.binary()))
-        hashes = np.fromiter(map(xxh3_64_intdigest, different.to_pylist()), np.uint64)[word_ids]
-        n_starts = max(len(hashes) - window + 1, 0)
-        fingerprints = np.zeros(n_starts, np.uint64)
-        for offset, factor in enumerate(arrays.mix(np.arange(window)) | np.uint64(1)):
-            fingerprints += hashes[offset : offset + n_starts] * factor
+        spellings = different.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[word_ids]
+        fingerprints = arrays.RollingHash(window, len(hashes))(hashes)
+        n_starts = len(fingerprints)
         starts = np.flatnonzero(self.row_of_word[:n_starts] == self.row_of_word[window - 1 :])
         starts = starts[np.argsort(fingerprints[starts])]
         heads = arrays.run_bounds(fingerprints[starts])[:-1]
@@ -126,15 +125,30 @@ class _Shard:
         return fingerprints[firsts], firsts, lasts
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Store the gaps between fingerprints byte plane by byte plane, which a shuffle compresses."""
-    gaps = ascending.copy()
-    gaps[1:] -= ascending[:-1]
-    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(ascending: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Store each run of fingerprints as gaps, byte plane by byte plane, which compresses well."""
+    gaps = np.diff(ascending, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = ascending[bounds[:-1]]
+    packed = np.empty(8 * len(gaps), np.uint8)
+    for plane, places in zip(gaps.view(np.uint8).reshape(-1, 8).T, _plane_places(bounds)):
+        packed[places] = plane
+    return arrays.as_binaries(packed, 8 * bounds)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).cumsum()
+def _unpack(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed, byte_bounds = arrays.raw_bytes(runs)
+    bounds, gaps = byte_bounds // 8, np.empty(len(packed) // 8, np.uint64)
+    for plane, places in zip(gaps.view(np.uint8).reshape(-1, 8).T, _plane_places(bounds)):
+        plane[:] = packed[places]
+    totals = gaps.cumsum()
+    return totals - np.repeat((totals - gaps)[bounds[:-1]], np.diff(bounds)), bounds
+
+
+def _plane_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Tell, for each of the eight planes in turn, where every value's byte goes."""
+    sizes = np.diff(bounds)
+    firsts, strides = arrays.ranges(8 * bounds[:-1], sizes), np.repeat(sizes, sizes)
+    return accumulate(repeat(strides, 7), initial=firsts)
 
 
 def _send_fingerprints(rows: pa.Table, window: int, bucket_bits: int) -> pa.Table:
@@ -148,7 +162,7 @@ def _send_fingerprints(rows: pa.Table, window: int, bucket_bits: int) -> pa.Tabl
         {
             "bucket": buckets[bounds[:-1]],
             "shard": np.full(len(bounds) - 1, shard.number, np.int32),
-            "fingerprints": pa.array([_pack(sent[a:b]) for a, b in pairwise(bounds)], pa.binary()),
+            "fingerprints": _pack(sent, bounds),
         }
     )
 
@@ -164,9 +178,8 @@ class _Recurring(NamedTuple):
 
     @classmethod
     def among(cls, sent: pa.Table) -> "_Recurring":
-        blocks = [_unpack(packed) for packed in sent["fingerprints"].to_pylist()]
-        shards = np.repeat(sent["shard"].to_numpy(), [len(block) for block in blocks])
-        fingerprints = np.concatenate(blocks)
+        fingerprints, runs = _unpack(sent["fingerprints"].combine_chunks())
+        shards = np.repeat(sent["shard"].to_numpy(), np.diff(runs))
         order = np.argsort(fingerprints)
         counts = np.diff(arrays.run_bounds(fingerprints[order]))
         order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
@@ -175,8 +188,8 @@ class _Recurring(NamedTuple):
         shards = np.sort(phrases << 32 | shards[order]).astype(np.int32)
         # An audience is named by a hash of its shards. A clash only sends a passage to more shards.
         audiences = arrays.row_sums(arrays.mix(shards), bounds).astype(np.int32)
-        is_first = bounds[phrases] == np.arange(len(order))
-        return cls(fingerprints[order], shards, shards[bounds[phrases]], audiences[phrases], is_first)
+        owners, is_first = shards[bounds[phrases]], bounds[phrases] == np.arange(len(order))
+        return cls(fingerprints[order], shards, owners, audiences[phrases], is_first)
 
 
 def _orders_to_owners(sent: pa.Table) -> pa.Table:
@@ -203,8 +216,8 @@ def _audience_members(sent: pa.Table) -> pa.Table:
 def _cut_passages(rows: pa.Table, orders: pa.Table, window: int) -> pa.Table:
     shard = _Shard(rows)
     fingerprints, firsts, _ = shard.different_windows(window)
-    ordered = np.frombuffer(b"".join(orders["fingerprints"].to_pylist()), np.uint64)
-    audiences = np.frombuffer(b"".join(orders["audiences"].to_pylist()), np.int32)
+    ordered = arrays.raw_bytes(orders["fingerprints"].combine_chunks())[0].view(np.uint64)
+    audiences = arrays.raw_bytes(orders["audiences"].combine_chunks())[0].view(np.int32)
     starts = firsts[np.searchsorted(fingerprints, ordered)]
     in_text_order = np.argsort(starts)
     starts, audiences = starts[in_text_order], audiences[in_text_order]
