@@ -20,8 +20,11 @@ class Adam:
         first, second = _DECAYS
         corrected = rate * (1 - second**self._steps) ** 0.5 / (1 - first**self._steps)
         for (array, mean, square), gradient in zip(self._slots, gradients, strict=True):
+            scratch = np.empty_like(array)
             mean *= first
-            mean += (1 - first) * gradient
+            mean += np.multiply(gradient, 1 - first, out=scratch)
             square *= second
-            square += (1 - second) * gradient * gradient
-            array -= corrected * mean / (np.sqrt(square) + _EPSILON)
+            square += np.multiply(np.square(gradient, out=scratch), 1 - second, out=scratch)
+            np.sqrt(square, out=scratch)
+            scratch += _EPSILON
+            array -= np.multiply(np.divide(mean, scratch, out=scratch), corrected, out=scratch)

@@ -18,6 +18,9 @@ from seqfeed.llm.adam import Adam
 # The token that ends a document. As an input it starts the next one, from a blank state.
 END = 0
 
+# Exponentials of logits within this size neither overflow nor vanish in single precision.
+_SAFE_LOGIT = 60
+
 
 class Window(NamedTuple):
     """Some steps of all lanes: where the ``targets`` lie, and the tokens before them."""
@@ -37,16 +40,17 @@ class _Trace(NamedTuple):
 
 
 class Gru(NamedTuple):
-    """The model's weights, or their gradients. Gate rows are: update, reset, candidate."""
+    """The model's weights, or their gradients.
+
+    Gate rows are: update, reset, candidate. The two output layers have biases as their last column.
+    """
 
     embeddings: np.ndarray
     input_weights: np.ndarray
     recurrent_weights: np.ndarray
     gate_biases: np.ndarray
     class_weights: np.ndarray
-    class_biases: np.ndarray
     token_weights: np.ndarray
-    token_biases: np.ndarray
 
     @classmethod
     def initial(cls, counts: np.ndarray, width: int, seed: int) -> "Gru":
@@ -54,16 +58,18 @@ class Gru(NamedTuple):
         rng = np.random.default_rng(seed)
         bounds = class_bounds(len(counts))
         class_counts = np.add.reduceat(counts, bounds[:-1])
+
+        def only_biases(shares: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.zeros((len(shares), width)), np.log(shares)])
+
         weights = cls(
             embeddings=rng.normal(0, 0.1, (len(counts), width)),
             input_weights=rng.normal(0, width**-0.5, (3 * width, width)),
             recurrent_weights=rng.normal(0, width**-0.5, (3 * width, width)),
             # The update gate starts by keeping most of the state.
             gate_biases=np.repeat([2.0, 0.0, 0.0], width)[:, None],
-            class_weights=np.zeros((len(class_counts), width)),
-            class_biases=np.log(class_counts / counts.sum())[:, None],
-            token_weights=np.zeros((len(counts), width)),
-            token_biases=np.log(counts / np.repeat(class_counts, np.diff(bounds)))[:, None],
+            class_weights=only_biases(class_counts / counts.sum()),
+            token_weights=only_biases(counts / np.repeat(class_counts, np.diff(bounds))),
         )
         return cls(*(array.astype(np.float32) for array in weights))
 
@@ -128,8 +134,6 @@ class Gru(NamedTuple):
             slopes.embeddings[:, axis] = np.bincount(
                 inputs, to_embedded[:, axis].ravel(), len(self.embeddings)
             )
-        for slope in slopes:
-            slope /= int(np.count_nonzero(window.places >= 0))
         return slopes, states[-1]
 
     def _blank(self, lanes: int) -> np.ndarray:
@@ -155,45 +159,51 @@ class Gru(NamedTuple):
 
     def _predict(
         self, states: np.ndarray, window: Window, slopes: "Gru | None" = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """Return the targets' log probabilities and, given ``slopes``, the states' gradient."""
         n_steps, width, n_lanes = states.shape
         bounds = class_bounds(len(self.token_weights))
         real = np.flatnonzero(window.places.ravel() >= 0)
         order = real[np.argsort(window.targets.ravel()[real], kind="stable")]
         targets = window.targets.ravel()[order].astype(np.int64)
-        hidden = states.transpose(0, 2, 1).reshape(-1, width).take(order, axis=0)
         cuts = np.searchsorted(targets, bounds)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(cuts))
-        scores, to_hidden = np.zeros(len(order), states.dtype), np.zeros_like(hidden)
+        hidden = np.ones((n_steps, n_lanes, width + 1), states.dtype)
+        hidden[:, :, :width] = states.transpose(0, 2, 1)
+        hidden = hidden.reshape(-1, width + 1).take(order, axis=0)
+        # States lie between -1 and 1, which bounds the logits. The bound is rarely large.
+        ones = np.ones(width + 1, states.dtype)
+        reach = max((np.abs(w) @ ones).max() for w in (self.class_weights, self.token_weights))
+        # A spare row of zeros stands for all padding.
+        scores = np.zeros(len(order) + 1, states.dtype)
+        to_hidden = np.zeros((len(order) + 1, width), states.dtype)
 
         def apply(layer: str, rows: slice, members: slice, answers: np.ndarray) -> None:
-            weights, biases = (getattr(self, layer + part)[rows] for part in ("_weights", "_biases"))
+            weights = getattr(self, layer)[rows]
             logits = weights @ hidden[members].T
-            logits += biases
-            logits -= logits.max(axis=0)
+            if reach > _SAFE_LOGIT:
+                logits -= logits.max(axis=0)
             right = answers * len(answers) + np.arange(len(answers))
             picked = logits.ravel()[right]
             totals = np.exp(logits, out=logits).sum(axis=0)
             scores[members] += picked - np.log(totals)
             if slopes is not None:
-                errors = np.multiply(logits, 1 / totals, out=logits)
-                errors.ravel()[right] -= 1
-                getattr(slopes, layer + "_weights")[rows] = errors @ hidden[members]
-                getattr(slopes, layer + "_biases")[rows, 0] = errors.sum(axis=1)
-                to_hidden[members] += errors.T @ weights
-
-        apply("class", slice(None), slice(None), classes)
-        for (low, high), (first, last) in zip(pairwise(bounds.tolist()), pairwise(cuts.tolist())):
-            if high - low > 1 and first < last:
-                apply("token", slice(low, high), slice(first, last), targets[first:last] - low)
-
-        in_place = np.zeros(n_steps * n_lanes, states.dtype)
-        to_states = np.zeros((n_steps * n_lanes, width), states.dtype)
-        in_place[order] = scores
-        if slopes is not None:
-            to_states[order] = to_hidden
-        return in_place, to_states.reshape(n_steps, n_lanes, width).transpose(0, 2, 1)
+                errors = np.multiply(logits, 1 / len(order) / totals, out=logits)
+                errors.ravel()[right] -= 1 / len(order)
+                getattr(slopes, layer)[rows] = errors @ hidden[members]
+                to_hidden[members] += errors.T @ weights[:, :width]
+
+        apply("class_weights", slice(None), slice(len(order)), classes)
+        for (low, high), (a, b) in zip(pairwise(bounds.tolist()), pairwise(cuts.tolist())):
+            if high - low > 1 and a < b:
+                apply("token_weights", slice(low, high), slice(a, b), targets[a:b] - low)
+
+        back = np.full(n_steps * n_lanes, len(order))
+        back[order] = np.arange(len(order))
+        if slopes is None:
+            return scores[back], None
+        to_states = to_hidden.take(back, axis=0).reshape(n_steps, n_lanes, width)
+        return scores[back], np.ascontiguousarray(to_states.transpose(0, 2, 1))
 
 
 def class_bounds(n_tokens: int) -> np.ndarray:

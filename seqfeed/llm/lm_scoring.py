@@ -32,7 +32,7 @@ SMOOTHING = 0.5
 RARE = END + 1
 
 _MAX_LISTED_WORD_BYTES = 64
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 23
 _MAX_LANES = 512
 _MIN_UPDATES_PER_CHUNK = 128
 _MAX_REPLICAS = 4096
@@ -140,7 +140,7 @@ def _count_words(training: DataFrame, n_listed: int) -> tuple[DataFrame, _Lexico
     counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_docs, (n_words, n_types) = training.count(), counts.selectExpr("sum(n)", "count(*)").first()
     short = counts.where(F.octet_length("word") <= _MAX_LISTED_WORD_BYTES)
-    top = short.sort(F.desc("n"), "word").limit(n_listed).toArrow()
+    top = _most_frequent(short, n_listed)
     return counts, _Lexicon(
         words=top["word"].combine_chunks(),
         counts=top["n"].to_numpy(),
@@ -150,8 +150,17 @@ def _count_words(training: DataFrame, n_listed: int) -> tuple[DataFrame, _Lexico
     )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` words, most frequent first, and all or none of those that tie."""
+    histogram = counts.groupBy("n").count().sort(F.desc("n")).limit(limit + 1).toArrow()
+    levels, n_words = arrays.numbers(histogram, "n", "count")
+    too_many = levels[np.cumsum(n_words) > limit].max(initial=0)
+    top = counts.where(F.col("n") > int(too_many)).toArrow()
+    return top.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _count_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.chunks(batches, "text", 2 * _CHUNK_BYTES):
+    for batch in arrays.chunks(batches, "text", _CHUNK_BYTES):
         words, _ = arrays.split_words(pc.ascii_lower(batch["text"]))
         yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
@@ -167,7 +176,7 @@ def _encode(batches: Batches, lexicon: Broadcast, vocabulary: int) -> Iterator[p
     for batch in arrays.chunks(batches, "text", _CHUNK_BYTES):
         words, bounds = arrays.split_words(pc.ascii_lower(batch["text"]))
         rank = pc.index_in(words, listed.words).fill_null(n_listed).to_numpy()
-        ids, unlisted = id_of_rank[rank], np.flatnonzero(rank == n_listed)
+        ids, others = id_of_rank[rank], np.flatnonzero(rank == n_listed)
         with_ends = np.insert(ids, bounds[1:], END), bounds + np.arange(len(bounds))
         yield pa.record_batch(
             {
@@ -179,7 +188,7 @@ def _encode(batches: Batches, lexicon: Broadcast, vocabulary: int) -> Iterator[p
                 "listed_evidence": arrays.row_sums(evidence[rank], bounds)
                 + log10(listed.n_docs / SMOOTHING + 1),
                 "rare_evidence": arrays.row_sums((evidence * (id_of_rank == RARE))[rank], bounds),
-                "unlisted": arrays.as_lists(words.take(unlisted), np.searchsorted(unlisted, bounds)),
+                "unlisted": arrays.as_lists(words.take(others), np.searchsorted(others, bounds)),
             }
         )
 
@@ -214,7 +223,7 @@ def _learn(batches: Batches, start: Broadcast, rate: float, steps: int) -> Itera
     values = start.value.flat()
     model, n_tokens = start.value.with_flat(values), 0
     optimizer = Adam(model)
-    for batch in arrays.chunks(batches, "ids", 4 * _CHUNK_BYTES):
+    for batch in arrays.chunks(batches, "ids", _CHUNK_BYTES):
         ids = arrays.raw_bytes(batch["ids"])[0].view(np.uint16)
         n_tokens += len(ids)
         lanes = min(n_tokens // (steps * _MIN_UPDATES_PER_CHUNK) + 1, _MAX_LANES)
@@ -238,7 +247,7 @@ def _average(replicas: pa.Table) -> pa.Table:
 
 
 def _score(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.chunks(batches, "ids", 2 * _CHUNK_BYTES):
+    for batch in arrays.chunks(batches, "ids", _CHUNK_BYTES):
         data, byte_bounds = arrays.raw_bytes(batch["ids"])
         bounds = byte_bounds // 2
         per_token = model.value.log_probabilities(data.view(np.uint16), bounds)
