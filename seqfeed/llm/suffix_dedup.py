@@ -9,7 +9,7 @@ share theirs, so they travel together as one stretch of text, and an anchor that
 settles its stretch without moving any text. Hashes only deal; the sort compares the bytes.
 
 An anchor with too many stretches is sorted in several parts. Each part passes one copy of each of
-its windows on to another round, where longer anchors tell them apart. No task holds a large group.
+its windows on to another sweep, where longer anchors tell them apart. No task holds a large group.
 """
 
 from collections.abc import Iterator
@@ -94,7 +94,7 @@ def _as_bytes(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(corpus: DataFrame, window: int, max_bucket: int) -> DataFrame:
-    """Sort in rounds until no anchor is crowded, and merge what the rounds find."""
+    """Sort in sweeps until no anchor is crowded, and merge what the sweeps find."""
     if window < 2 or max_bucket < 2:
         raise ValueError("window and max_bucket must be at least 2")
     ship_package(corpus.sparkSession)
@@ -117,7 +117,8 @@ def _repeated_spans(corpus: DataFrame, window: int, max_bucket: int) -> DataFram
 
 def _deal(pieces: DataFrame, stretches: DataFrame, max_bucket: int) -> DataFrame:
     """Fetch the text of the stretches whose anchor recurs, and bring each part together."""
-    recurring = (
+    # Spark splits a skewed join only if no aggregate shares its stage.
+    recurring = materialize(
         stretches.groupBy("anchor")
         .agg(F.sum("weight").alias("total"))
         .where("total > 1")
@@ -141,7 +142,7 @@ def _find_stretches(
     batches: Batches, window: int, anchor_size: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """List the runs of windows that share an anchor; ``weight`` counts the anchor's places."""
-    hasher = _RollingHash(anchor_size, _HASH_BLOCK + window, seed)
+    hasher = arrays.RollingHash(anchor_size, _HASH_BLOCK + window, seed)
     for batch in batches:
         doc_ids, bases = arrays.numbers(batch, "doc_id", "base")
         data, bounds = arrays.raw_bytes(batch["bytes"])
@@ -170,22 +171,6 @@ def _find_stretches(
             )
 
 
-class _RollingHash:
-    """A polynomial hash of every ``size`` consecutive bytes, in blocks up to ``capacity``."""
-
-    def __init__(self, size: int, capacity: int, seed: int):
-        base = int(arrays.mix(np.array([seed]))[0]) | 1
-        self._size = size
-        self._powers = np.cumprod(np.full(capacity, base, np.uint64))
-        self._inverses = np.cumprod(np.full(capacity + 1, pow(base, -1, 1 << 64), np.uint64))[1:]
-
-    def __call__(self, block: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(block * self._powers[: len(block)], out=sums[1:])
-        shifted = sums[self._size :] - sums[: -self._size]
-        return shifted * self._inverses[: len(shifted)]
-
-
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """Return, for every ``width`` consecutive hashes, where their upper half is first least."""
     lower_half = np.uint64(0xFFFFFFFF)
@@ -214,7 +199,7 @@ def _cut_stretches(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _sort(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """Give the repeated ranges, without bytes, and the ranges for the next round, with them."""
+    """Give the repeated ranges, without bytes, and the ranges for the next sweep, with them."""
     chunks = arrays.chunks(batches, "bytes", _CHUNK_BYTES)
     for batch in arrays.whole_groups(chunks, "anchor", "part"):
         # Equal stretches enter the sort once. Each of their suffixes stands for a tied group.
