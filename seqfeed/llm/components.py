@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Each step is a pre-aggregated minimum per node and a join that Spark can split, so a node with a
-third of all edges is no problem. The edges never grow in number, and the rounds are logarithmic.
+third of all edges is no problem. The edges never grow in number, and few steps are needed.
 """
 
 from pyspark.sql import DataFrame
