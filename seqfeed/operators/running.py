@@ -57,13 +57,13 @@ def range_tiers(key: str, low: int, high: int) -> list[str]:
     return tiers
 
 
-def with_blocks(df: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
-    """Add a column ``block`` of key ranges with similar row counts, and return tiers based on it.
+def with_blocks(df: DataFrame, key: str, size: int = FAN_OUT) -> tuple[DataFrame, list[str]]:
+    """Add a column ``block`` of key ranges with about ``size`` rows; return tiers based on it.
 
     Use this instead of ``key_tiers`` for a key that may be sparse or clustered, such as a hashed
     id. The key column is read a few times, so ``df`` should be stored.
     """
-    points = cut_points(df, key, FAN_OUT)
+    points = cut_points(df, key, size)
     blocked = df.withColumn("block", range_number(df.sparkSession, points, key))
     return blocked, [*range_tiers("block", 0, len(points)), key]
 
