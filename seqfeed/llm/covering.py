@@ -28,9 +28,19 @@ from seqfeed.operators.joins import broadcast_if_small
 from seqfeed.session import materialize, ship_package, task_count
 
 # Shuffling one copy of a fingerprint costs about as much as this many comparisons.
-_COPY_COST = 100
+_COPY_COST = 400
 _PAIRS_AT_ONCE = 1 << 20
 
+# An ordinary anchor is one cell. In a grid, a visitor fills one column and a resident one row.
+_SEATS = """
+    IF(n_rows IS NULL, array(struct(0L AS cell, home AS resides, true AS visits)), concat(
+        transform(sequence(0, n_rows - 1), row -> struct(
+            row * n_columns + pmod(xxhash64(fingerprint), n_columns) AS cell,
+            false AS resides, true AS visits)),
+        IF(NOT home, array(), transform(sequence(0, n_columns - 1), column -> struct(
+            pmod(xxhash64(fingerprint), n_rows) * n_columns + column AS cell,
+            true AS resides, false AS visits)))))"""
+
 
 @dataclass(frozen=True)
 class CoveringCode:
@@ -71,7 +81,7 @@ class CoveringCode:
         """Copy each ``fingerprint`` to every ``anchor`` that it visits, and mark its ``home``."""
         checked = range(1, 1 << self.n_checks)
         checks = [sum(1 << (p - 1) for p in checked if p >> i & 1) for i in range(self.n_checks)]
-        syndrome = " + ".join(f"bit_count(word & {c}L) % 2 * {1 << i}" for i, c in enumerate(checks))
+        syndrome = " + ".join(f"bit_count(word & {c}L) % 2 * {2**i}" for i, c in enumerate(checks))
         flips = f"from_json('{self.flips_by_syndrome()}', 'array<array<bigint>>')"
         return (
             fingerprints.selectExpr(
@@ -91,7 +101,7 @@ class CoveringCode:
 def block_codes(n_blocks: int, max_distance: int) -> list[CoveringCode]:
     """Cut 64 bits into at least two even blocks, and give each its code."""
     edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
-    return [CoveringCode(low, high - low, max_distance // n_blocks) for low, high in pairwise(edges)]
+    return [CoveringCode(a, b - a, max_distance // n_blocks) for a, b in pairwise(edges)]
 
 
 def cheapest_codes(n_fingerprints: int, max_distance: int) -> list[CoveringCode]:
@@ -125,16 +135,9 @@ def spanning_links(
         )
         .where("n_rows * n_columns > 1")
     )
-    # In a grid, a resident sits in one row of every column and a visitor in one column of every row.
-    row, column = (f"pmod(xxhash64(fingerprint), {n})" for n in ("n_rows", "n_columns"))
-    as_resident = f"struct({row} * n_columns + i AS cell, true AS resides, false AS visits)"
-    as_visitor = f"struct(i * n_columns + {column} AS cell, false AS resides, true AS visits)"
-    seats = f"""IF(n_rows IS NULL, array(struct(0L AS cell, home AS resides, true AS visits)), concat(
-        transform(sequence(0, n_rows - 1), i -> {as_visitor}),
-        IF(home, transform(sequence(0, n_columns - 1), i -> {as_resident}), array())))"""
     return (
         visits.join(broadcast_if_small(crowded), "anchor", "left")
-        .selectExpr("anchor", "fingerprint", f"inline({seats})")
+        .selectExpr("anchor", "fingerprint", f"inline({_SEATS})")
         .repartition(task_count(spark), "anchor", "cell")
         .sortWithinPartitions("anchor", "cell")
         .mapInArrow(partial(_compare, max_distance=max_distance), "a bigint, b bigint")
