@@ -74,10 +74,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         wanted = broadcast_if_small(some_slots.select("term").distinct(), weight)
         return index.join(wanted, "term", "left_semi")
 
-    frequencies = postings_of(slots).groupBy("term").count()
+    frequencies = materialize(postings_of(slots).groupBy("term").count())
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "shift")
     ranked = materialize(
-        slots.join(frequencies, "term", "left")
+        slots.join(broadcast_if_small(frequencies, weight), "term", "left")
         .withColumn("rarity", F.row_number().over(rarest_first))
         .drop("count")
     )
