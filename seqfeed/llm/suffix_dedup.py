@@ -40,12 +40,13 @@ _RESULT = (
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 200, max_bucket: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 200, max_bucket: int = 256) -> DataFrame:
     """Cut out every byte that lies in a ``window``-byte string which also starts somewhere else.
 
     Returns ``doc_id``; ``n_bytes`` of its UTF-8 text; the removed ``spans``, in order, as ``start``
     and exclusive ``stop``; and the ``kept`` bytes, which may begin or end inside a character. All
     occurrences go, the first too, also within one document; matches never cross documents.
+    ``max_bucket``, the stretches of one anchor that are sorted together, affects only the plan.
 
     A null or empty text, like any shorter than the window, loses nothing. Rows without ``doc_id``
     are left out, a repeated row is no repeat of its text, and other columns are ignored.
