@@ -22,6 +22,8 @@ from seqfeed.operators.running import Running, with_blocks, with_running
 from seqfeed.session import spread, store
 
 _CHUNK_BYTES = 1 << 22
+# Pieces carry their ids, so they are numbered in smaller blocks than narrow rows would be.
+_PIECES_PER_BLOCK = 512
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -44,7 +46,7 @@ def pack_by_powers_of_two(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     cut = partial(_decompose, tokenizer=tokenizer, end_id=end_id, max_length=max_length)
     pieces = spread(texts(docs)).mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
-    blocked, tiers = with_blocks(store(pieces, "pieces"), "doc_id")
+    blocked, tiers = with_blocks(store(pieces, "pieces"), "doc_id", _PIECES_PER_BLOCK)
     numbered = with_running(
         blocked, ["-length", *tiers], Running("sum", "1L", "sequence_id"), tie_break=["start"]
     )
