@@ -23,7 +23,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
@@ -71,31 +71,29 @@ def remove_repeated_passages(
     size = f"octet_length(text) + {_DOCUMENT_OVERHEAD_BYTES}L AS size"
     ledger = materialize(corpus.selectExpr("doc_id", size))
     shard = range_number(spark, cut_points(ledger, "doc_id", shard_bytes, "size"), "doc_id")
-    shards = corpus.withColumn("shard", shard).repartition(task_count(spark), "shard")
+    shards = _dealt(corpus.withColumn("shard", shard), "shard")
 
     total_bytes = ledger.selectExpr("sum(size)").first()[0] or 0
     bucket_bits = max((total_bytes // _TEXT_BYTES_PER_BUCKET).bit_length(), _MIN_BUCKET_BITS)
     passages = _recurring_passages(shards, window, bucket_bits)
     schema = StructType.fromDDL(_RESULT).add(corpus.schema["rest"])
-    return (
-        shards.groupBy("shard")
-        .cogroup(passages.groupBy("shard"))
-        .applyInArrow(lambda shard, received: _clean_shard(shard, received, window), schema)
+    return shards.cogroup(_dealt(passages, "shard")).applyInArrow(
+        lambda shard, received: _clean_shard(shard, received, window), schema
     )
 
 
-def _recurring_passages(shards: DataFrame, window: int, bucket_bits: int) -> DataFrame:
+def _dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a number, and deal the groups to the tasks in turn rather than by hash."""
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
+
+
+def _recurring_passages(shards: GroupedData, window: int, bucket_bits: int) -> DataFrame:
     """List ``shard, first_doc_id, passage`` for the passages that each shard has to look for."""
-    buckets = (
-        shards.groupBy("shard")
-        .applyInArrow(lambda shard: _send_fingerprints(shard, window, bucket_bits), _SENT)
-        .repartition(task_count(shards.sparkSession), "bucket")
-        .groupBy("bucket")
-    )
-    passages = (
-        shards.groupBy("shard")
-        .cogroup(buckets.applyInArrow(_orders_to_owners, _ORDERS).groupBy("shard"))
-        .applyInArrow(lambda shard, orders: _cut_passages(shard, orders, window), _PASSAGES)
+    sent = shards.applyInArrow(lambda shard: _send_fingerprints(shard, window, bucket_bits), _SENT)
+    buckets = _dealt(sent, "bucket")
+    orders = _dealt(buckets.applyInArrow(_orders_to_owners, _ORDERS), "shard")
+    passages = shards.cogroup(orders).applyInArrow(
+        lambda shard, ordered: _cut_passages(shard, ordered, window), _PASSAGES
     )
     listeners = buckets.applyInArrow(_audience_members, _LISTENERS).distinct()
     return listeners.join(passages, ["owner", "audience"]).drop("owner", "audience")
