@@ -19,6 +19,13 @@ def chunks(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordB
         before = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for start, stop in pairwise(run_bounds(before // max_bytes)):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, as the worker may idle beside the JVM's next stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:

@@ -241,6 +241,7 @@ def _clean_shard(rows: pa.Table, passages: pa.Table, window: int) -> pa.Table:
         depth_changes[starts] += 1
         depth_changes[starts + window] -= 1
     removed = np.cumsum(depth_changes[:-1]) > 0
+    arrays.release_memory()
 
     places = np.flatnonzero(removed)
     heads, sizes = arrays.consecutive_runs(places, shard.row_of_word[places])
