@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqfeed.operators.joins import broadcast_if_small
-from seqfeed.session import materialize
+from seqfeed.session import materialize, task_count
 from seqfeed.sources.tables import table_path
 
 SCHEMAS = {
@@ -54,6 +54,17 @@ def texts(docs: DataFrame, *carried: Column) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *carried))
 
 
+def on_all_cores(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal a table over all cores if it has fewer files than that; else leave it as it is.
+
+    A Parquet row group is read by one task, so costly work on such a table would run on few cores.
+    """
+    spark = rows.sparkSession
+    if not 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(task_count(spark), key)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Return the documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
     ids = broadcast_if_small(materialize(rejected.select("doc_id")))

@@ -9,9 +9,9 @@ terms, shifted by their offsets in the phrase, so the long lists are only read w
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import on_all_cores, texts
 from seqfeed.operators.joins import NARROW_ROW_BYTES, broadcast_if_small
-from seqfeed.session import materialize, spread
+from seqfeed.session import materialize
 
 _POSTINGS = "term string, doc_id bigint, position int"
 _MATCH = ("phrase_id", "length", "doc_id", "start")
@@ -38,7 +38,7 @@ def write_index(docs: DataFrame, path: str) -> DataFrame:
     A null or empty text has none. Rows without ``doc_id`` are left out; repeated rows count once.
     """
     (
-        spread(texts(docs))
+        on_all_cores(texts(docs))
         .select("doc_id", F.posexplode(raw_terms("text")).alias("position", "term"))
         .select(fold_case(F.col("term")).alias("term"), "doc_id", "position")
         # Any order of the terms will do, and Spark sorts by one integer much faster than by text.

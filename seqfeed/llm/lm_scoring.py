@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from seqfeed.llm import arrays
 from seqfeed.llm.adam import Adam
 from seqfeed.llm.arrays import Batches
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import on_all_cores, texts
 from seqfeed.llm.gru import END, Gru
-from seqfeed.session import ship_package, spread, store, task_count
+from seqfeed.session import ship_package, store, task_count
 
 SMOOTHING = 0.5
 RARE = END + 1
@@ -97,7 +97,7 @@ def score_documents(
     """
     context = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
-    corpus = spread(texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    corpus = on_all_cores(texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")))
     counts, lexicon = _count_words(corpus.where("NOT held_out"), settings.listed_words)
     encode = partial(_encode, lexicon=context.broadcast(lexicon), vocabulary=settings.vocabulary)
     encoded = store(corpus.mapInArrow(encode, _ENCODED), "encoded-documents")

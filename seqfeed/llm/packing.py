@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import on_all_cores, texts
 from seqfeed.llm.tokenizing import broadcast_tokenizer
 from seqfeed.operators.running import Running, with_blocks, with_running
-from seqfeed.session import spread, store
+from seqfeed.session import store
 
 _CHUNK_BYTES = 1 << 22
 # Pieces carry their ids, so they are numbered in smaller blocks than narrow rows would be.
@@ -45,8 +45,9 @@ def pack_by_powers_of_two(
         raise ValueError("max_length must be a power of two")
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     cut = partial(_decompose, tokenizer=tokenizer, end_id=end_id, max_length=max_length)
-    pieces = spread(texts(docs)).mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
-    blocked, tiers = with_blocks(store(pieces, "pieces"), "doc_id", _PIECES_PER_BLOCK)
+    pieces = on_all_cores(texts(docs)).mapInArrow(cut, _PIECES)
+    stored = store(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
+    blocked, tiers = with_blocks(stored, "doc_id", _PIECES_PER_BLOCK)
     numbered = with_running(
         blocked, ["-length", *tiers], Running("sum", "1L", "sequence_id"), tie_break=["start"]
     )

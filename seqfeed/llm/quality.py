@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqfeed.llm.corpus import WORD, texts, words
+from seqfeed.llm.corpus import WORD, on_all_cores, texts, words
 from seqfeed.operators.joins import fits_broadcast, lookup
-from seqfeed.session import materialize, spread, store
+from seqfeed.session import materialize, store
 
 # However alike or unlike the hosts are, the prior counts as between this many documents.
 MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 2.0, 1000.0
@@ -90,7 +90,7 @@ def judge_quality(
     ``doc_id`` are left out, repeated rows count once, and other columns are ignored.
     """
     host = F.col(host) if isinstance(host, str) else host
-    corpus = spread(texts(docs, host.cast("string").alias("host")))
+    corpus = on_all_cores(texts(docs, host.cast("string").alias("host")))
     # A digest of the host keeps the verdicts narrow, however long the names are.
     measured = text_signals(corpus).withColumn("host_key", F.unhex(F.sha1("host")))
     flagged = store(measured, "quality-signals").withColumns(rules.failures())

@@ -13,10 +13,10 @@ from xxhash import xxh64_intdigest
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
 from seqfeed.llm.components import connected_components
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import on_all_cores, texts
 from seqfeed.llm.covering import cheapest_codes, spanning_links
 from seqfeed.operators.joins import fits_broadcast, lookup
-from seqfeed.session import materialize, ship_package, spread
+from seqfeed.session import materialize, ship_package
 
 _HASH_SEED = 42
 _CHUNK_BYTES = 1 << 21
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     ship_package(docs.sparkSession)
-    return spread(texts(docs)).mapInArrow(
+    return on_all_cores(texts(docs)).mapInArrow(
         partial(_fingerprint, shingle_words=shingle_words), "doc_id bigint, fingerprint bigint"
     )
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
-from seqfeed.llm.corpus import texts
+from seqfeed.llm.corpus import on_all_cores, texts
 from seqfeed.operators.joins import broadcast_if_small
-from seqfeed.session import materialize, ship_package, spread, store, task_count
+from seqfeed.session import materialize, ship_package, store, task_count
 
 _DIGIT_BYTES = 8
 _CHUNK_BYTES = 1 << 19
@@ -91,7 +91,7 @@ def tied_suffixes(
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
-    return spread(texts(docs)).selectExpr("doc_id", "binary(text) AS bytes")
+    return on_all_cores(texts(docs)).selectExpr("doc_id", "binary(text) AS bytes")
 
 
 def _repeated_spans(corpus: DataFrame, window: int, max_bucket: int) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
-from seqfeed.llm.corpus import hash_sample, texts
+from seqfeed.llm.corpus import hash_sample, on_all_cores, texts
 from seqfeed.llm.subword_model import SubwordBags, SubwordModel
-from seqfeed.session import materialize, ship_package, spread
+from seqfeed.session import materialize, ship_package
 
 _TRAINING_BATCH_BYTES = 1 << 20
 _SCORING_CHUNK_BYTES = 1 << 22
@@ -60,7 +60,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = 0.7)
     # The model has a fixed number of buckets, whatever it was trained on.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return (
-        spread(texts(docs))
+        on_all_cores(texts(docs))
         .mapInArrow(partial(_score, model=shared), "doc_id bigint, score double")
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     )

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from seqfeed.llm import arrays
 from seqfeed.llm.arrays import Batches
 from seqfeed.llm.containers import Container
-from seqfeed.llm.corpus import hash_sample, one_per_id
+from seqfeed.llm.corpus import hash_sample, on_all_cores, one_per_id
 from seqfeed.llm.warc_records import Crawl, read_pages
 from seqfeed.operators.joins import NARROW_ROW_BYTES, broadcast_if_small
 from seqfeed.session import materialize, task_count
@@ -102,8 +102,8 @@ def write_warc(
         max_file_bytes=max_file_bytes,
     )
     revisits = _revisits(ledger.where(F.col("size") >= min_revisit_bytes))
-    index = captures.join(revisits, "page_id", "left").mapInArrow(write, from_arrow_schema(_INDEX))
-    return container.commit(index)
+    marked = on_all_cores(captures, "page_id").join(revisits, "page_id", "left")
+    return container.commit(marked.mapInArrow(write, from_arrow_schema(_INDEX)))
 
 
 def read_warc(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from seqfeed.llm import arrays
 from seqfeed.llm.__main__ import main
-from seqfeed.llm.corpus import hash_sample, one_per_id, read_table
+from seqfeed.llm.corpus import hash_sample, on_all_cores, one_per_id, read_table
 from tests.llm.support import words
 
 
@@ -24,6 +24,12 @@ def test_a_sound_table_is_not_shuffled(spark, data_dir, capsys):
     assert not re.search("Exchange|Aggregate", capsys.readouterr().out)
 
 
+def test_a_table_of_one_file_is_dealt_over_all_cores(spark, data_dir):
+    dealt = on_all_cores(read_table(spark, data_dir, "documents"))
+    tasks = dealt.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, 0), (30, 30), (100_000, 50)])
 def test_a_sample_is_bounded_and_repeatable(spark, n_rows, expected):
     first, second = (hash_sample(spark.range(0, n_rows, 1, n), "id", 50).collect() for n in (1, 7))

@@ -12,6 +12,7 @@ from seqfeed.llm.corpus import SCHEMAS, read_table
 from seqfeed.llm.warc import read_warc, write_warc
 from seqfeed.llm.warc_records import Crawl, read_pages
 from seqfeed.operators import joins
+from seqfeed.sources.storage import Storage
 from tests.llm.support import by_id, read_column, untidy
 
 
@@ -31,9 +32,9 @@ def test_every_page_comes_back_as_response_or_revisit(spark, text_dir):
 
 def test_files_start_with_a_dictionary_that_shrinks_their_records(spark, data_dir, tmp_path):
     pages, noon = read_table(spark, data_dir, "pages"), datetime(2020, 1, 2, 12, tzinfo=UTC)
-    index = write_warc(pages, str(tmp_path), noon, dictionary_records=50, max_file_bytes=200_000)
+    index = write_warc(pages, str(tmp_path), noon, dictionary_records=50, max_file_bytes=90_000)
     entries, with_dictionary, without = index.collect(), 0, 0
-    assert len({entry.file for entry in entries}) > 1
+    assert len({entry.file for entry in entries}) > spark.sparkContext.defaultParallelism
     for entry in entries:
         stored = (tmp_path / "data" / entry.file).read_bytes()
         magic, size = struct.unpack_from("<II", stored)
@@ -75,6 +76,21 @@ def test_odd_pages_and_fetching_by_id(spark, tmp_path, monkeypatch):
     assert fetched == {i: records[i] for i in (2, -5)}
 
 
+def test_files_of_a_lost_attempt_are_ignored(spark, odd_text_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    pages = read_table(spark, odd_text_dir, "pages")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "write_json", stop)
+        write_warc(pages, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_warc(spark, str(tmp_path))
+    n_files = write_warc(pages, str(tmp_path)).select("file").distinct().count()
+    assert len(list((tmp_path / "data").iterdir())) == 2 * n_files
+    assert len(by_id(read_warc(spark, str(tmp_path)), "page_id")) == pages.count()
+
+
 def test_an_empty_archive(spark, tmp_path):
     write_warc(spark.createDataFrame([], SCHEMAS["pages"]), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
