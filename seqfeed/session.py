@@ -103,18 +103,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a table over all cores, by its first column, if it has fewer files than that.
-
-    A Parquet row group is read by one task, so costly work on a small table would run on one core.
-    Tables of many files, or that come from no file, are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(df.inputFiles()) < cores:
-        return df
-    return df.repartition(task_count(df.sparkSession), df[0])
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application.
 

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from seqfeed.session import materialize, session_options, shared_folder, spread, store, work_folder
+from seqfeed.session import materialize, session_options, shared_folder, store, work_folder
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -23,12 +23,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_a_stored_table_of_one_file_is_spread_over_all_cores(spark):
+def test_a_stored_table_lies_in_the_shared_folder(spark):
     stored = store(spark.range(100, numPartitions=1), "numbers")
     (file,) = stored.inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
-    tasks = spread(stored).selectExpr("spark_partition_id()").distinct().count()
-    assert tasks == spark.sparkContext.defaultParallelism
+    assert stored.count() == 100
 
 
 def test_options_are_put_back_after_a_failure(spark):
