@@ -24,6 +24,8 @@ SCHEMAS = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a text table from a folder that holds each table as ``<name>.parquet``."""
@@ -55,14 +57,17 @@ def texts(docs: DataFrame, *carried: Column) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal a table over all cores if it has fewer files than that; else leave it as it is.
+    """Deal a table over all cores if it is too small for its scan to fill them.
 
     A Parquet row group is read by one task, so costly work on such a table would run on few cores.
+    A table with a file, or a row group's worth of bytes, for every core is left as it is.
     """
-    spark = rows.sparkSession
-    if not 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(task_count(spark), key)
+    spark, table = rows.sparkSession, rows._jdf
+    cores = spark.sparkContext.defaultParallelism
+    n_bytes = table.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if n_bytes < cores * _ROW_GROUP_BYTES and 0 < len(table.inputFiles()) < cores:
+        return rows.repartition(task_count(spark), key)
+    return rows
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ def test_a_sound_table_is_not_shuffled(spark, data_dir, capsys):
     assert not re.search("Exchange|Aggregate", capsys.readouterr().out)
 
 
-def test_a_table_of_one_file_is_dealt_over_all_cores(spark, data_dir):
-    dealt = on_all_cores(read_table(spark, data_dir, "documents"))
-    tasks = dealt.selectExpr("spark_partition_id()").distinct().count()
+def test_a_table_of_one_file_is_dealt_over_all_cores_unless_large(spark, data_dir, monkeypatch):
+    docs = read_table(spark, data_dir, "documents")
+    tasks = on_all_cores(docs).selectExpr("spark_partition_id()").distinct().count()
     assert tasks == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("seqfeed.llm.corpus._ROW_GROUP_BYTES", 1000)
+    assert on_all_cores(docs) is docs
 
 
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, 0), (30, 30), (100_000, 50)])
