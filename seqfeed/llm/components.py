@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqfeed.operators import joins
-from seqfeed.session import materialize
+from seqfeed.session import materialize, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         n_links, settled = _progress(links)
         if settled:
             return links.toDF("node", "root")
-        links = materialize(_small_star(materialize(_large_star(links, n_links)), n_links))
+        # A checkpoint would inherit the joins' size estimate, whose digits double with each step.
+        links = store(_small_star(materialize(_large_star(links, n_links)), n_links), "links")
 
 
 def _downwards(edges: DataFrame) -> DataFrame:

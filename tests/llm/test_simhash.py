@@ -111,6 +111,12 @@ def test_components_of_chains_hubs_and_loops(spark, monkeypatch, broadcast_rows)
     assert sorted(map(tuple, found)) == sorted(roots(edges).items())
 
 
+def test_a_very_long_chain_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    found = connected_components(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert found.groupBy("root").count().collect() == [(0, 20_000)]
+
+
 def test_untidy_and_empty_tables(spark):
     docs = documents_of(spark, {1: prose(900, 1), 2: prose(901, 1), 3: "x", 4: None, 5: " "})
     found = by_id(near_duplicates(untidy(docs)))
