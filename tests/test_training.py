@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seqfeed.analysis.runs import lr_audit, restart_costs
@@ -10,6 +11,7 @@ from seqfeed.model.encoder import Encoder, Sequence
 from seqfeed.model.optimizer import Optimizer, TrainingState
 from seqfeed.model.schedule import SCHEDULERS, Clock, Schedule
 from seqfeed.operators import gradients, vectors
+from seqfeed.operators.replicas import _train_replica
 from seqfeed.plans.continuation import continue_training
 from seqfeed.plans.monitor import Monitor, read_training_log
 from seqfeed.plans.pretrain import pretrain
@@ -179,6 +181,24 @@ def test_replicas_learn_apart_and_are_averaged(spark, tmp_path):
     np.testing.assert_allclose(final_weights(spark, tmp_path, "ep1"), expected, atol=1e-5)
 
 
+def test_a_replica_takes_one_pass_per_batch_of_short_rows_and_leaves_its_start_alone(monkeypatch):
+    def logits(encoder, hidden):
+        passes.append(len(hidden))
+        return real_logits(encoder, hidden)
+
+    passes, real_logits = [], Encoder._logits
+    monkeypatch.setattr(Encoder, "_logits", logits)
+    row = {"input_ids": [4, 1, 6], "attention_mask": [1, 1, 1], "labels": [-100, 5, -100]}
+    rows = [row | {"draw_key": key} for key in range(12)]
+    batches = pa.RecordBatch.from_pylist([{"step": step, "rows": rows} for step in range(2)])
+    start = TrainingState.start(Model.random(Architecture(VOCAB.size, 8, 1, 8), VOCAB.pad_id))
+    first, retried = (
+        _train_replica([batches], start, Optimizer(), lambda step: 0.01, 0.02) for _ in range(2)
+    )
+    np.testing.assert_array_equal(retried.values, first.values)
+    assert passes == [12] * 4
+
+
 def test_a_long_run_learns_until_its_last_row_in_no_more_jobs_than_a_short_one(spark, tmp_path):
     def run(name, rows):
         spark.sparkContext.setJobGroup(name, name)
