@@ -114,6 +114,20 @@ def test_gradient_norms_are_those_of_the_whole_dataset(spark, odd, odd_dir):
     assert_same_rows(rows_of(training.loss_gradient_norms(spark, odd_dir)), expected)
 
 
+@pytest.mark.parametrize("ids", [[], [1, 2, None]])
+def test_gradient_norms_count_retries_and_requests_without_an_id_once(spark, odd, tmp_path, ids):
+    labelled = [row for row in well_formed(odd["score_requests"]) if max(row["labels"]) >= 0]
+    requests = [row | {"request_id": request_id} for row, request_id in zip(labelled, ids)]
+    tables = odd | {"score_requests": requests * 50}
+    for name in ("score_requests", "token_dictionary", "full_weights"):
+        odd_tables.write(name, tables[name], tmp_path / f"{name}.parquet")
+    model = odd_tables.model("ep10").astype("float64")
+    expected = np.linalg.norm(serial_gradient(model, requests)[-1]) if requests else 0.0
+    norms = [row.grad_norm for row in training.loss_gradient_norms(spark, str(tmp_path)).collect()]
+    assert len(norms) == len(model.tensors())
+    assert np.linalg.norm(norms) == pytest.approx(expected, rel=1e-9)
+
+
 def test_summing_by_shuffles_gives_the_same_gradient(spark, odd, odd_dir, monkeypatch):
     monkeypatch.setattr(vectors, "_MAX_FETCH_BYTES", 0)
     monkeypatch.setattr(vectors, "_FAN_IN", 2)
