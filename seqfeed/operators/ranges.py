@@ -1,11 +1,14 @@
 """Cut an integer key into numbered ranges of even weight, however its values are spread."""
 
+import json
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # The cut points go to every executor, so ranges grow once they would number more than this.
 MAX_RANGES = 1 << 24
@@ -60,3 +63,23 @@ def range_number(spark: SparkSession, points: np.ndarray, key: str) -> Column:
     steps = ", ".join(str(1 << bit) for bit in range(len(points).bit_length(), -1, -1))
     advance = f"IF(get({listed}, _found + _step - 1) <= {key}, _found + _step, _found)"
     return F.expr(f"aggregate(array({steps}), 0, (_found, _step) -> {advance})")
+
+
+def with_range_number(
+    rows: DataFrame, points: Sequence[Row], key: Sequence[str], name: str
+) -> DataFrame:
+    """Add the column ``name``, which counts the ``points`` at or below a key of several columns.
+
+    The points become literals of the plan, so there should be only a few per task.
+    """
+    ascending = [point.asDict() for point in sorted(points)]
+    schema = ArrayType(rows.select(*key).schema)
+    rows = rows.withColumns({name: F.lit(0), "_sought": F.struct(*key)})
+    # A binary search: each pass settles one bit of the number. Written as a lambda it would break
+    # a join on that number, because Spark 4.1 infers a filter from it for the wrong side.
+    for bit in reversed(range(len(points).bit_length())):
+        half = 1 << bit
+        middles = F.from_json(F.lit(json.dumps(ascending[half - 1 :: 2 * half])), schema)
+        upper = F.when(F.get(middles, name) <= F.col("_sought"), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + upper)
+    return rows.drop("_sought")

@@ -72,7 +72,8 @@ def mask_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack each batch into the id, attention and label matrices that a trainer consumes."""
     rule = standard_masking(spark, data_dir)
-    rows = batching.gather_batches(batching.assign_batches(positioned_rows(spark, data_dir)))
+    assigned = batching.assign_batches(positioned_rows(spark, data_dir))
+    rows = batching.gather_batches(assigned, batching.Layout())
     masked = masking.as_model_inputs(masking.mask_samples(batching.with_width(rows), rule))
     return batching.collate_batches(batching.pad_batches(masked, rule.vocab))
 

@@ -23,6 +23,15 @@ def test_range_numbers_count_the_points_at_or_below_a_key(spark, monkeypatch, po
     assert found == {key: sum(point <= key for point in points) for key in range(-4, 5)}
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 11])
+def test_range_numbers_follow_a_key_of_several_columns(spark, count):
+    keys = [(name, number) for name in ("é", "a", "", "Z") for number in range(-3, 3)]
+    rows = spark.createDataFrame(keys, "name string, number bigint")
+    points = rows.collect()[1::2][:count]
+    found = ranges.with_range_number(rows, points, rows.columns, "found").collect()
+    assert found == [(*key, sum(point <= key for point in points)) for key in keys]
+
+
 def test_too_many_points_are_not_fetched(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_RANGES", 4)
     assert 0 < len(ranges.cut_points(spark.range(10_000), "id", 1)) < 8
