@@ -178,7 +178,8 @@ FROM rest
 
 def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right-pad every sample to the longest in its batch and build its attention mask."""
-    rows = batching.gather_batches(batching.assign_batches(positioned_rows(spark, data_dir)))
+    assigned = batching.assign_batches(positioned_rows(spark, data_dir))
+    rows = batching.gather_batches(assigned, Layout())
     return batching.pad_batches(rows, vocabulary(spark, data_dir)).select(
         "sample_id",
         "split",
