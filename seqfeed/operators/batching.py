@@ -242,12 +242,21 @@ def _gather_stretches(df: DataFrame, slots: DataFrame, layout: Layout, tasks: in
     starts = slots.where(is_start).select(*_ROW_KEY).collect()
     ids, slots = (
         with_range_number(side, starts, _ROW_KEY, "_stretch").repartitionById(tasks, "_stretch")
-        for side in (df.select(*_ROW_KEY, "input_ids"), slots)
+        for side in (_narrow_ids(df.select(*_ROW_KEY, "input_ids")), slots)
     )
     joined = ids.join(slots.hint("shuffle_hash"), ["_stretch", *_ROW_KEY])
+    joined = joined.withColumn("input_ids", F.coalesce("input_ids", "_small_ids"))
     return joined.select(*(f"`{name}`" for name in df.columns), "_stretch")
 
 
+def _narrow_ids(rows: DataFrame) -> DataFrame:
+    """Move ``input_ids`` to ``_small_ids``, at half the size, in rows where all fit 16 bits."""
+    fits = f"forall(input_ids, id -> id BETWEEN {-(2**15)} AND {2**15 - 1})"
+    small = f"IF({fits}, CAST(input_ids AS array<smallint>), NULL) AS _small_ids"
+    others = F.expr("IF(_small_ids IS NULL, input_ids, NULL)")
+    return rows.selectExpr("*", small).withColumn("input_ids", others)
+
+
 def _gathered_key(df: DataFrame) -> list[str]:
     """Name a batch together with its stretch, if any, so that grouping by it moves no rows."""
     return [name for name in ("_stretch", *batch_key(df)) if name in df.columns]
